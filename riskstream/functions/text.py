@@ -14,14 +14,21 @@ EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_TEXT_REGEX = r"^[+-]?[0-9]+$"
 
 
+# Unicode white space: ASCII controls TAB..CR and FS..US, space, NEL, no-break
+# space, Ogham space, the general-punctuation spaces U+2000..U+200A, line and
+# paragraph separators, narrow no-break space, math space, ideographic space.
+WHITE_SPACE_CLASS = (r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A"
+                     r"\u2028\u2029\u202F\u205F\u3000]")
+
+
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, newlines, no-break spaces).
 
     ``trim`` only removes the ASCII space, so a user id typed with a tab or a
-    no-break space would never match.  ``(?U)`` makes ``\\s`` Unicode-aware.
+    no-break space would never match.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(c, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators import alerts as alert_ops
 from riskstream.operators import features as feature_ops
-from riskstream.plans.common import prepare
+from riskstream.plans.common import WHITE_SPACE_RE2, prepare, with_ctes
 from riskstream.session import run_folder
 from riskstream.sources import sinks, tables
 
@@ -70,3 +70,51 @@ def alert_feature_rows(spark: SparkSession, base_dir: str,
     prepare(spark)
     stamp = F.current_timestamp() if run_time is None else run_time
     return feature_ops.alert_feature_rows(tables.read_alert_archive(spark, base_dir), stamp)
+
+
+# Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.
+PARSED_ALERTS_CTE = r"""
+alert_parts AS (
+    SELECT list_pos, string_split(line, '|') AS parts FROM alert_log
+),
+alert_counts AS (
+    SELECT list_pos, parts[1] AS alert_time, parts[2] AS user_id,
+        regexp_replace(parts[3], '^WS+|WS+$', '', 'g') AS count_text
+    FROM alert_parts WHERE len(parts) = 3
+),
+parsed AS (
+    SELECT list_pos, alert_time, user_id, TRY_CAST(count_text AS BIGINT) AS click_count
+    FROM alert_counts
+    WHERE regexp_full_match(count_text, '[+-]?[0-9]+') AND TRY_CAST(count_text AS BIGINT) IS NOT NULL
+),
+per_user AS (
+    SELECT user_id, count(*) AS alerts FROM parsed GROUP BY user_id
+)""".replace("WS", WHITE_SPACE_RE2)
+
+PARSE_ALERT_LINES_SQL = with_ctes(PARSED_ALERTS_CTE) + """
+SELECT list_pos, alert_time, user_id, click_count FROM parsed"""
+
+ALERTS_PER_USER_SQL = with_ctes(PARSED_ALERTS_CTE) + """
+SELECT user_id, alerts FROM per_user"""
+
+TOP_SUSPECTS_SQL = with_ctes(PARSED_ALERTS_CTE) + """,
+ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY alerts DESC, user_id ASC) AS INTEGER) AS rank,
+        user_id, alerts
+    FROM per_user
+)
+SELECT rank, user_id, alerts, user_id || ' (' || alerts || 'x)' AS label
+FROM ranked WHERE rank <= 1"""
+
+ALERT_REPORT_JOB_SQL = with_ctes(PARSED_ALERTS_CTE) + """,
+top AS (SELECT user_id, alerts FROM per_user ORDER BY alerts DESC, user_id ASC LIMIT 1)
+SELECT (SELECT count(*) FROM parsed) AS total_alerts,
+    (SELECT count(*) FROM per_user) AS unique_users,
+    (SELECT user_id FROM top) AS top_user,
+    (SELECT alerts FROM top) AS top_alerts,
+    (SELECT user_id || ' (' || alerts || 'x)' FROM top) AS top_label"""
+
+ALERT_REASON_COUNTS_SQL = """
+SELECT CAST(alert_timestamp AS DATE) AS alert_date, fraud_reason, count(*) AS alerts,
+    count(DISTINCT user_id) AS users
+FROM alert_archive GROUP BY ALL"""

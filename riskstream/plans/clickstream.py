@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators import clicks as click_ops
 from riskstream.operators import quality
-from riskstream.plans.common import clicks, prepare
+from riskstream.plans.common import DECODED_CLICKS_SQL, clicks, prepare, with_ctes
 from riskstream.session import run_folder
 from riskstream.sources import messages, sinks, tables
 
@@ -112,3 +112,83 @@ def click_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three clickstream rules over the valid clicks, plus the overall verdict."""
     batch = clicks(spark, base_dir).select("user_id", "action")
     return quality.validate_clickstream(batch)
+
+
+# Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.
+PARSE_CLICK_MESSAGES_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT kafka_partition, kafka_offset, broker_ts, user_id, event_text, row_time, ip_address, action
+FROM valid_clicks"""
+
+BAD_CLICK_MESSAGES_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT kafka_partition, kafka_offset, broker_ts, payload, reason
+FROM decoded_clicks WHERE reason IS NOT NULL"""
+
+CLICK_TYPE_CONFORMITY_SQL = with_ctes(DECODED_CLICKS_SQL) + """,
+counts AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_object) AS bad_payload,
+        count(*) FILTER (WHERE is_object) AS objects,
+        count(*) FILTER (WHERE t_user_id NOT IN ('VARCHAR', 'NULL')) AS bad_user_id,
+        count(*) FILTER (WHERE t_timestamp NOT IN ('VARCHAR', 'NULL')
+            OR (t_timestamp = 'VARCHAR' AND NOT regexp_full_match(event_text,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+            OR (t_timestamp = 'VARCHAR' AND try_strptime(event_text, '%Y-%m-%d %H:%M:%S') IS NULL))
+            AS bad_timestamp,
+        count(*) FILTER (WHERE t_ip_address NOT IN ('VARCHAR', 'NULL')) AS bad_ip_address,
+        count(*) FILTER (WHERE t_action NOT IN ('VARCHAR', 'NULL')) AS bad_action
+    FROM decoded_clicks
+)
+SELECT 'payload' AS field, n AS element_count, bad_payload AS unexpected_count, bad_payload = 0 AS success FROM counts
+UNION ALL SELECT 'user_id', objects, bad_user_id, bad_user_id = 0 FROM counts
+UNION ALL SELECT 'timestamp', objects, bad_timestamp, bad_timestamp = 0 FROM counts
+UNION ALL SELECT 'ip_address', objects, bad_ip_address, bad_ip_address = 0 FROM counts
+UNION ALL SELECT 'action', objects, bad_action, bad_action = 0 FROM counts"""
+
+PUBLISH_CLEAN_CLICKS_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT kafka_partition, kafka_offset,
+    json_object('user_id', user_id, 'timestamp', event_text, 'ip_address', ip_address,
+                'action', action)::VARCHAR AS value
+FROM valid_clicks WHERE user_id IS NOT NULL AND row_time IS NOT NULL"""
+
+CLICK_WINDOW_COUNTS_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT user_id, window_start, window_end, click_count FROM click_windows"""
+
+BOT_WINDOWS_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT user_id, window_start, window_end, click_count FROM bot_windows"""
+
+LIVE_CLICK_COUNTERS_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT user_id, max(window_start) AS window_start, max(window_end) AS window_end,
+    arg_max(click_count, window_start) AS click_count
+FROM click_windows GROUP BY user_id"""
+
+BOT_ALERT_LOG_LINES_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT user_id, window_end, click_count,
+    strftime(window_end, '%Y-%m-%d %H:%M:%S') || '|' || user_id || '|' || click_count::VARCHAR AS line
+FROM bot_windows"""
+
+CLICK_FEATURE_ROWS_SQL = with_ctes(DECODED_CLICKS_SQL) + """
+SELECT user_id, click_count, NULL::BIGINT AS is_blocked, NULL::VARCHAR AS blocking_reason,
+    window_end AS event_timestamp
+FROM click_windows"""
+
+LATE_CLICKS_SQL = with_ctes(DECODED_CLICKS_SQL) + """,
+seen AS (
+    SELECT kafka_partition, kafka_offset, broker_ts, user_id, row_time,
+        max(row_time) OVER (ORDER BY broker_ts, kafka_partition, kafka_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM valid_clicks WHERE row_time IS NOT NULL
+)
+SELECT kafka_partition, kafka_offset, broker_ts, user_id, row_time,
+    (epoch_us(seen) - epoch_us(row_time)) / 1e6 AS behind_seconds
+FROM seen WHERE row_time < seen - INTERVAL 1 SECOND"""
+
+CLICK_QUALITY_REPORT_SQL = with_ctes(DECODED_CLICKS_SQL) + """,
+counts AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE user_id IS NULL) AS null_users,
+        count(*) FILTER (WHERE action IS NOT NULL AND action <> 'click') AS other_actions
+    FROM valid_clicks
+)
+SELECT 'user_id_not_null' AS rule, 'user_id' AS "column", n AS element_count,
+    null_users AS unexpected_count, null_users = 0 AS success FROM counts
+UNION ALL SELECT 'action_in_set', 'action', n, other_actions, other_actions = 0 FROM counts
+UNION ALL SELECT 'columns_match_ordered', NULL, NULL, NULL, true FROM counts
+UNION ALL SELECT 'overall', NULL, NULL, NULL, null_users = 0 AND other_actions = 0 FROM counts"""

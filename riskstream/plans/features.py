@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from riskstream.operators import clicks as click_ops
 from riskstream.operators import features as feature_ops
 from riskstream.operators.asof import asof_latest
-from riskstream.plans.common import clicks, payments, prepare
+from riskstream.plans.common import (CLEAN_REQUESTS_SQL, DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL,
+                                     SNAPSHOT_SQL, clicks, payments, prepare, with_ctes)
 from riskstream.session import run_folder
 from riskstream.sources import sinks, tables
 
@@ -159,3 +160,66 @@ def bot_payment_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def click_feature_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows from click windows, for appending to the history."""
     return click_ops.click_feature_rows(click_ops.click_window_counts(clicks(spark, base_dir)))
+
+
+# Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.
+FEATURE_MATERIALIZE_SQL = with_ctes(SNAPSHOT_SQL) + """
+SELECT user_id, click_count, is_blocked, blocking_reason, event_timestamp FROM snapshot"""
+
+FEATURE_MATERIALIZE_INCREMENTAL_SQL = FEATURE_MATERIALIZE_SQL
+
+FEATURE_LOOKUP_SQL = with_ctes(SNAPSHOT_SQL, CLEAN_REQUESTS_SQL) + """
+SELECT r.user_id, r.request_id, s.click_count, s.is_blocked, s.blocking_reason
+FROM requests r LEFT JOIN snapshot s ON r.user_id = s.user_id"""
+
+PROFILE_STATUS_CTE = """
+profiled AS (
+    SELECT *, CASE WHEN coalesce(is_blocked = 1, false) OR coalesce(click_count > 10, false)
+                   THEN 'SUSPECT' ELSE 'HEALTHY' END AS status
+    FROM snapshot
+)"""
+
+PROFILE_STATUS_SQL = with_ctes(SNAPSHOT_SQL, PROFILE_STATUS_CTE) + """
+SELECT user_id, status,
+    CASE WHEN status = 'SUSPECT' THEN
+        CASE WHEN blocking_reason IS NULL OR blocking_reason = '' THEN 'Alerte Clics'
+             ELSE blocking_reason END END AS reason
+FROM profiled"""
+
+FEATURE_REFRESH_JOB_SQL = with_ctes(SNAPSHOT_SQL, CLEAN_REQUESTS_SQL) + """,
+looked_up AS (
+    SELECT r.request_id, r.user_id, s.click_count, s.is_blocked, s.blocking_reason,
+        CASE WHEN coalesce(s.is_blocked = 1, false) OR coalesce(s.click_count > 10, false)
+             THEN 'SUSPECT' ELSE 'HEALTHY' END AS status
+    FROM requests r LEFT JOIN snapshot s ON r.user_id = s.user_id
+)
+SELECT *, CASE WHEN status = 'SUSPECT' THEN
+        CASE WHEN blocking_reason IS NULL OR blocking_reason = '' THEN 'Alerte Clics'
+             ELSE blocking_reason END END AS reason
+FROM looked_up"""
+
+POINT_IN_TIME_FEATURES_SQL = with_ctes(CLEAN_REQUESTS_SQL) + """,
+candidates AS (
+    SELECT r.request_id, f.click_count, f.is_blocked, f.blocking_reason, f.event_timestamp,
+        row_number() OVER (PARTITION BY r.request_id ORDER BY f.event_timestamp DESC,
+            f.click_count DESC NULLS LAST, f.is_blocked DESC NULLS LAST,
+            f.blocking_reason DESC NULLS LAST) AS rn
+    FROM requests r JOIN user_features f ON f.user_id = r.user_id
+     AND f.event_timestamp BETWEEN r.requested_at - INTERVAL 1 DAY AND r.requested_at
+)
+SELECT r.request_id, r.user_id, r.requested_at, c.click_count, c.is_blocked, c.blocking_reason,
+    c.event_timestamp AS feature_time
+FROM requests r LEFT JOIN (SELECT * FROM candidates WHERE rn = 1) c USING (request_id)"""
+
+BOT_PAYMENT_TRAINING_ROWS_SQL = with_ctes(DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL) + """,
+candidates AS (
+    SELECT p.kafka_partition, p.kafka_offset, b.window_end, b.click_count,
+        row_number() OVER (PARTITION BY p.kafka_partition, p.kafka_offset
+                           ORDER BY b.window_end DESC) AS rn
+    FROM valid_payments p JOIN bot_windows b ON b.user_id = p.user_id
+     AND b.window_end BETWEEN p.event_time - INTERVAL 1 DAY AND p.event_time
+)
+SELECT p.kafka_partition, p.kafka_offset, p.transaction_id, p.user_id, p.event_time, p.amount,
+    c.window_end AS bot_window_end, c.click_count AS bot_click_count
+FROM valid_payments p LEFT JOIN (SELECT * FROM candidates WHERE rn = 1) c
+  ON p.kafka_partition = c.kafka_partition AND p.kafka_offset = c.kafka_offset"""

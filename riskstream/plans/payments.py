@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskstream.operators import catalog as catalog_ops
 from riskstream.operators import payments as payment_ops
 from riskstream.functions import rules
-from riskstream.plans.common import latest_time, payments, prepare
+from riskstream.plans.catalog import CATALOG_VERSIONS_CTE
+from riskstream.plans.common import DECODED_PAYMENTS_SQL, latest_time, payments, prepare, with_ctes
 from riskstream.session import run_folder
 from riskstream.sources import messages, sinks, tables
 
@@ -108,3 +109,75 @@ def fraud_alerts_asof_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "transaction_id", "user_id", "event_time", "amount",
         F.col("p_name").alias("product_name"), F.col("p_risk_score").alias("risk_score"),
         rules.fraud_reason(F.col("amount"), F.col("p_risk_score")).alias("fraud_reason"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.
+PARSE_PAYMENT_MESSAGES_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT kafka_partition, kafka_offset, broker_ts, transaction_id, user_id, product_id, amount,
+    event_time
+FROM valid_payments"""
+
+BAD_PAYMENT_MESSAGES_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT kafka_partition, kafka_offset, broker_ts, payload, reason
+FROM decoded_payments WHERE reason IS NOT NULL"""
+
+PUBLISH_CLEAN_PAYMENTS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT kafka_partition, kafka_offset,
+    json_object('transaction_id', transaction_id, 'user_id', user_id, 'product_id', product_id,
+                'amount', amount, 'timestamp', "timestamp")::VARCHAR AS value
+FROM valid_payments"""
+
+ENRICH_TRANSACTIONS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT kafka_partition, kafka_offset, transaction_id, user_id, product_id, amount, event_time,
+    product_name, category, price, risk_score
+FROM enriched"""
+
+FRAUD_ALERTS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT transaction_id, user_id, amount, product_name, risk_score, fraud_reason FROM alerting"""
+
+ORPHAN_PAYMENTS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT kafka_partition, kafka_offset, transaction_id, user_id, product_id, amount,
+    coalesce(amount > 5000 AND NOT isnan(amount), false) AS over_5000
+FROM valid_payments p
+WHERE product_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product_id = p.product_id)"""
+
+TRANSACTION_ID_CONFLICTS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
+SELECT transaction_id, count(*) AS messages,
+    count(DISTINCT struct_pack(user_id, product_id, amount, "timestamp")) AS variants
+FROM valid_payments WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id
+HAVING count(DISTINCT struct_pack(user_id, product_id, amount, "timestamp")) >= 2"""
+
+FRAUD_ALERT_BACKFILL_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+        ORDER BY broker_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+    FROM alerting WHERE transaction_id IS NOT NULL
+),
+incoming AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT coalesce(i.transaction_id, s.transaction_id) AS transaction_id,
+    CASE WHEN i.transaction_id IS NOT NULL THEN i.user_id ELSE s.user_id END AS user_id,
+    CASE WHEN i.transaction_id IS NOT NULL THEN i.amount ELSE s.amount END AS amount,
+    CASE WHEN i.transaction_id IS NOT NULL THEN i.product_name ELSE s.product_name END AS product_name,
+    CASE WHEN i.transaction_id IS NOT NULL THEN i.risk_score ELSE s.risk_score END AS risk_score,
+    CASE WHEN i.transaction_id IS NOT NULL THEN i.fraud_reason ELSE s.fraud_reason END AS fraud_reason,
+    CASE WHEN s.transaction_id IS NOT NULL THEN s.alert_timestamp
+         ELSE (SELECT max(broker_ts) FROM payment_messages) END AS alert_timestamp
+FROM alert_archive s FULL OUTER JOIN incoming i ON s.transaction_id = i.transaction_id"""
+
+FRAUD_ALERTS_ASOF_CATALOG_SQL = with_ctes(DECODED_PAYMENTS_SQL, CATALOG_VERSIONS_CTE) + """,
+stated AS (
+    SELECT p.*, v.name AS product_name, v.risk_score AS v_risk
+    FROM valid_payments p JOIN catalog_versions v ON p.product_id = v.product_id
+     AND CASE WHEN p.event_time IS NULL THEN v.valid_from IS NULL
+              ELSE (v.valid_from IS NULL OR v.valid_from <= p.event_time)
+               AND (v.valid_to IS NULL OR p.event_time < v.valid_to) END
+)
+SELECT kafka_partition, kafka_offset, transaction_id, user_id, event_time, amount, product_name,
+    v_risk AS risk_score,
+    CASE WHEN amount > 5000 AND NOT isnan(amount) THEN 'MONTANT_EXTREME'
+         ELSE 'SCORE_RISQUE_ELEVE' END AS fraud_reason
+FROM stated
+WHERE (amount > 5000 AND NOT isnan(amount))
+   OR (amount > 1000 AND NOT isnan(amount) AND v_risk > 0.5 AND NOT isnan(v_risk))"""
