@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,9 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        # A single-machine session (tests, a laptop) may use a fresh local folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskstream-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
