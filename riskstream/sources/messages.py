@@ -146,14 +146,15 @@ def valid_clicks(click_messages: DataFrame) -> DataFrame:
     Columns: kafka_partition, kafka_offset, broker_ts, user_id, event_text,
     row_time, ip_address, action.  Strings are kept exactly as sent.
 
-    Invalid rows are dropped before the deduplication shuffle (copies share
-    validity), and the payload text never crosses the shuffle.
+    Only parsed fields cross the deduplication shuffle, never the payload
+    text.  Validity is tested after deduplication: a filter on a parsed field
+    placed earlier would be pushed below a scan-spreading exchange and parse
+    every payload twice.
     """
-    decoded = (decode_messages(click_messages, CLICK_FIELDS)
-               .where(F.col("reason").isNull())
-               .select("kafka_partition", "kafka_offset", "broker_ts",
-                       *CLICK_FIELDS.keys()))
-    return _with_event_time(distinct_messages(decoded)).select(*CLICK_COLUMNS)
+    decoded = decode_messages(click_messages, CLICK_FIELDS).select(
+        "kafka_partition", "kafka_offset", "broker_ts", *CLICK_FIELDS.keys(), "reason")
+    valid = distinct_messages(decoded).where(F.col("reason").isNull())
+    return _with_event_time(valid).select(*CLICK_COLUMNS)
 
 
 def decode_payments(payment_messages: DataFrame) -> DataFrame:

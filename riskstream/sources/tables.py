@@ -88,12 +88,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
+
+
+def spread_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    Parquet splits at row-group boundaries, so a landed topic written as one
+    large row group is scanned (and its JSON parsed) by a single task.  A hash
+    repartition on the message key then lets all cores parse; unlike a
+    round-robin one it needs no sort to stay deterministic on retry, and it
+    already clusters copies of a message for deduplication.  A large landed
+    topic has many more splits than cores and is left untouched, so no
+    shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *(keys or MESSAGE_KEY))
+
+
 def read_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "click_messages")
+    return spread_scan(read_table(spark, base_dir, "click_messages"))
 
 
 def read_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "payment_messages")
+    return spread_scan(read_table(spark, base_dir, "payment_messages"))
 
 
 def read_products(spark: SparkSession, base_dir: str) -> DataFrame:
