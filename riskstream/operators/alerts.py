@@ -41,8 +41,9 @@ def alerts_per_user(alerts: DataFrame) -> DataFrame:
 
 
 def suspect_label(user_id: str = "user_id", alerts: str = "alerts"):
-    """``user (Nx)`` as shown on the dashboard."""
-    return F.format_string("%s (%dx)", F.col(user_id), F.col(alerts))
+    """``user (Nx)`` as shown on the dashboard; null when there is no user."""
+    return F.when(F.col(alerts).isNotNull(),
+                  F.format_string("%s (%dx)", F.col(user_id), F.col(alerts)))
 
 
 def top_suspects(per_user: DataFrame, k: int = 1) -> DataFrame:
