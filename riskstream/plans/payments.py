@@ -30,6 +30,33 @@ def bad_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.bad_payment_messages(tables.read_payment_messages(spark, base_dir))
 
 
+def payment_type_conformity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformity of the landed payments to the declared types, one row per field.
+
+    ``payload`` counts messages that are not JSON objects; each field counts
+    objects whose key holds a value of another JSON type (a quoted number,
+    a fraction for an integer, an integer outside the int range for the
+    product).  Absent keys and JSON nulls conform.  One pass, one aggregate.
+    """
+    prepare(spark)
+    decoded = messages.decode_payments(tables.read_payment_messages(spark, base_dir))
+    obj = F.col("is_object")
+    aggs = [F.count(F.lit(1)).alias("payload_n"), F.count_if(~obj).alias("payload_bad"),
+            F.count_if(obj).alias("objects")]
+    aggs += [F.count_if(obj & ~F.col(f"ok_{name}")).alias(f"{name}_bad")
+             for name in messages.PAYMENT_FIELDS]
+    counts = decoded.agg(*aggs)
+
+    def row(field: str, n: str, bad: str):
+        return F.struct(F.lit(field).alias("field"), F.col(n).alias("element_count"),
+                        F.col(bad).alias("unexpected_count"),
+                        (F.col(bad) == 0).alias("success"))
+
+    rows = [row("payload", "payload_n", "payload_bad")]
+    rows += [row(name, "objects", f"{name}_bad") for name in messages.PAYMENT_FIELDS]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def clean_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS])
     return payments(spark, base_dir).select("kafka_partition", "kafka_offset",
@@ -127,6 +154,39 @@ SELECT kafka_partition, kafka_offset,
                 'amount', amount, 'timestamp', "timestamp")::VARCHAR AS value
 FROM valid_payments"""
 
+PAYMENT_TYPE_CONFORMITY_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+flags AS (
+    SELECT is_object,
+        CASE WHEN is_object THEN t_tx NOT IN ('VARCHAR', 'NULL') ELSE false END AS bad_tx,
+        CASE WHEN is_object THEN t_user NOT IN ('VARCHAR', 'NULL') ELSE false END AS bad_user,
+        CASE WHEN NOT is_object THEN false
+             WHEN t_product = 'NULL' THEN false
+             WHEN t_product NOT IN ('BIGINT', 'UBIGINT') THEN true
+             ELSE coalesce(NOT (TRY_CAST(payload ->> '$.product_id' AS HUGEINT)
+                                BETWEEN -2147483648 AND 2147483647), true) END AS bad_product,
+        CASE WHEN is_object THEN t_amount NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+             ELSE false END AS bad_amount,
+        CASE WHEN NOT is_object THEN false
+             WHEN t_ts = 'NULL' THEN false
+             WHEN t_ts NOT IN ('BIGINT', 'UBIGINT') THEN true
+             ELSE TRY_CAST(payload ->> '$.timestamp' AS BIGINT) IS NULL END AS bad_ts
+    FROM decoded_payments
+),
+counts AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_object) AS bad_payload,
+        count(*) FILTER (WHERE is_object) AS objects,
+        count(*) FILTER (WHERE bad_tx) AS bad_tx, count(*) FILTER (WHERE bad_user) AS bad_user,
+        count(*) FILTER (WHERE bad_product) AS bad_product,
+        count(*) FILTER (WHERE bad_amount) AS bad_amount, count(*) FILTER (WHERE bad_ts) AS bad_ts
+    FROM flags
+)
+SELECT 'payload' AS field, n AS element_count, bad_payload AS unexpected_count, bad_payload = 0 AS success FROM counts
+UNION ALL SELECT 'transaction_id', objects, bad_tx, bad_tx = 0 FROM counts
+UNION ALL SELECT 'user_id', objects, bad_user, bad_user = 0 FROM counts
+UNION ALL SELECT 'product_id', objects, bad_product, bad_product = 0 FROM counts
+UNION ALL SELECT 'amount', objects, bad_amount, bad_amount = 0 FROM counts
+UNION ALL SELECT 'timestamp', objects, bad_ts, bad_ts = 0 FROM counts"""
+
 ENRICH_TRANSACTIONS_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """
 SELECT kafka_partition, kafka_offset, transaction_id, user_id, product_id, amount, event_time,
     product_name, category, price, risk_score

@@ -26,6 +26,7 @@ JOBS = {
     "parse_payment_messages": (payments.parse_payment_messages, payments.PARSE_PAYMENT_MESSAGES_SQL),
     "bad_payment_messages": (payments.bad_payment_messages, payments.BAD_PAYMENT_MESSAGES_SQL),
     "publish_clean_payments": (payments.publish_clean_payments, payments.PUBLISH_CLEAN_PAYMENTS_SQL),
+    "payment_type_conformity": (payments.payment_type_conformity, payments.PAYMENT_TYPE_CONFORMITY_SQL),
     "enrich_transactions": (payments.enrich_transactions, payments.ENRICH_TRANSACTIONS_SQL),
     "fraud_alerts": (payments.fraud_alerts, payments.FRAUD_ALERTS_SQL),
     "orphan_payments": (payments.orphan_payments, payments.ORPHAN_PAYMENTS_SQL),
