@@ -15,9 +15,13 @@ splits each key's timeline into fixed time buckets:
 3. The two candidates are combined with ``greatest`` after an equi-join on
    (key, bucket), which matches at most one row per left row.
 
+With a time-to-live the carry step is not needed: with buckets exactly one
+TTL wide, a right row can only match left rows in its own bucket or the next
+one, so each right row is also placed in the next bucket and one window per
+(key, bucket) answers every left row in a single exchange.
+
 "Latest" is decided by comparing structs: the right time first, then the
-tie-break columns in the order given, nulls lowest, text by code point.  An
-optional time-to-live nulls matches older than ``time - ttl``.
+tie-break columns in the order given, nulls lowest, text by code point.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskstream.session import materialize
+
 _SIDE = "_asof_side"
 _BUCKET = "_asof_bucket"
 _TIME = "_asof_time"
@@ -57,7 +63,8 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str
         When given, a match older than ``left_time - ttl`` is dropped; the
         window ``[t - ttl, t]`` includes both ends.
     bucket_seconds:
-        Width of the time buckets that bound one task's share of a hot key.
+        Without a TTL, the width of the time buckets that bound one task's
+        share of a hot key.  With a TTL the buckets are one TTL wide.
 
     Every left row is returned once, with nulls when nothing matches (or its
     time or key is null).  Right rows with a null time are never used.
@@ -66,52 +73,82 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str
     for name in values + [match_time]:
         if name in left_cols:
             raise ValueError(f"column {name!r} exists on the left side")
+    if ttl_seconds is not None:
+        return _asof_within_ttl(left, right, by, left_time, right_time, values, match_time,
+                                ttl_seconds)
+    return _asof_unbounded(left, right, by, left_time, right_time, values, match_time,
+                           bucket_seconds)
 
-    match_struct = F.struct(F.col(right_time).alias(_TIME),
-                            *[F.col(v) for v in values])
+
+def _tagged(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,
+            values: list[str], left_bucket: Column, right_bucket: Column) -> DataFrame:
+    """Union of left rows (side 1) and right rows (side 0) with a bucket and a match struct."""
+    left_cols = left.columns
+    match_struct = F.struct(F.col(right_time).alias(_TIME), *[F.col(v) for v in values])
     right_rows = (right.where(F.col(right_time).isNotNull())
-                  .select(*by, _bucket_of(F.col(right_time), bucket_seconds).alias(_BUCKET),
-                          F.col(right_time).alias(_TIME), match_struct.alias(_MATCH)))
+                  .select(*by, right_bucket.alias(_BUCKET), F.col(right_time).alias(_TIME),
+                          match_struct.alias(_MATCH)))
     match_type = right_rows.schema[_MATCH].dataType
-
-    # Step 1: best right row at or before each left row within its bucket.
     left_tagged = left.select(
-        *[F.col(c) for c in left_cols],
-        _bucket_of(F.col(left_time), bucket_seconds).alias(_BUCKET),
-        F.col(left_time).alias(_TIME),
-        F.lit(1).alias(_SIDE),
+        *[F.col(c) for c in left_cols], left_bucket.alias(_BUCKET),
+        F.col(left_time).alias(_TIME), F.lit(1).alias(_SIDE),
         F.lit(None).cast(match_type).alias(_MATCH))
     right_tagged = right_rows.select(
         *[F.lit(None).cast(left.schema[c].dataType).alias(c) if c not in by else F.col(c)
           for c in left_cols],
         F.col(_BUCKET), F.col(_TIME), F.lit(0).alias(_SIDE), F.col(_MATCH))
+    return left_tagged.unionByName(right_tagged)
+
+
+def _running_best(both: DataFrame, by: list[str]) -> DataFrame:
+    """Left rows with the best right row at or before them in their (key, bucket)."""
     running = (Window.partitionBy(*by, _BUCKET).orderBy(_TIME, _SIDE)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (left_tagged.unionByName(right_tagged)
-              .withColumn(_WITHIN, F.max(_MATCH).over(running))
-              .where(F.col(_SIDE) == 1)
-              .drop(_SIDE, _MATCH))
-
-    # Step 2: best right row of all earlier buckets of the same key.
-    bucket_best = right_rows.groupBy(*by, _BUCKET).agg(F.max(_MATCH).alias(_LAST))
-    left_buckets = (left_tagged.where(F.col(_BUCKET).isNotNull())
-                    .select(*by, _BUCKET).distinct()
-                    .withColumn(_LAST, F.lit(None).cast(match_type)))
+    return (both.withColumn(_WITHIN, F.max(_MATCH).over(running))
+            .where(F.col(_SIDE) == 1)
+            .drop(_SIDE, _MATCH))
+
+
+def _expand(df: DataFrame, left_cols: list[str], best: Column, values: list[str],
+            match_time: str) -> DataFrame:
+    out = df.withColumn(_MATCH, best)
+    return out.select(*[F.col(c) for c in left_cols],
+                      *[F.col(_MATCH)[v].alias(v) for v in values],
+                      F.col(_MATCH)[_TIME].alias(match_time))
+
+
+def _asof_within_ttl(left, right, by, left_time, right_time, values, match_time, ttl_seconds):
+    width = int(ttl_seconds * 1_000_000)
+    if width <= 0:
+        raise ValueError("ttl_seconds must be positive")
+    own = F.floor(F.unix_micros(F.col(right_time)) / F.lit(width))
+    # Each right row also serves the next bucket (one TTL later).
+    right_twice = right.withColumn("_asof_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+    both = _tagged(left, right_twice, by, left_time, right_time, values,
+                   F.floor(F.unix_micros(F.col(left_time)) / F.lit(width)),
+                   own + F.col("_asof_shift"))
+    within = _running_best(both, by)
+    oldest = F.unix_micros(F.col(_TIME)) - F.lit(width)
+    best = F.when(F.unix_micros(F.col(_WITHIN)[_TIME]) >= oldest, F.col(_WITHIN))
+    return _expand(within, left.columns, best, values, match_time)
+
+
+def _asof_unbounded(left, right, by, left_time, right_time, values, match_time, bucket_seconds):
+    bucket_l = _bucket_of(F.col(left_time), bucket_seconds)
+    bucket_r = _bucket_of(F.col(right_time), bucket_seconds)
+    # Both branches below read the union, so it is written once as a table in
+    # the shared checkpoint folder rather than computed twice.
+    both = materialize(_tagged(left, right, by, left_time, right_time, values, bucket_l, bucket_r),
+                       "asof_input")
+    within = _running_best(both, by)
+    # Best right row of all earlier buckets of the same key; the summary has
+    # one row per (key, bucket) present on either side.
     earlier = (Window.partitionBy(*by).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (bucket_best.unionByName(left_buckets)
-             .groupBy(*by, _BUCKET).agg(F.max(_LAST).alias(_LAST))
+    carry = (both.groupBy(*by, _BUCKET).agg(F.max(_MATCH).alias(_LAST))
              .withColumn(_CARRY, F.max(_LAST).over(earlier))
              .where(F.col(_CARRY).isNotNull())
              .select(*by, _BUCKET, _CARRY))
-
-    # Step 3: combine, apply the time-to-live, expand the struct.
     joined = within.join(carry, on=[*by, _BUCKET], how="left")
-    best = F.greatest(F.col(_WITHIN), F.col(_CARRY))
-    if ttl_seconds is not None:
-        oldest = F.unix_micros(F.col(_TIME)) - F.lit(int(ttl_seconds * 1_000_000))
-        best = F.when(F.unix_micros(best[_TIME]) >= oldest, best)
-    out = joined.withColumn(_MATCH, best)
-    return out.select(*[F.col(c) for c in left_cols],
-                      *[F.col(_MATCH)[v].alias(v) for v in values],
-                      F.col(_MATCH)[_TIME].alias(match_time))
+    return _expand(joined, left.columns, F.greatest(F.col(_WITHIN), F.col(_CARRY)), values,
+                   match_time)

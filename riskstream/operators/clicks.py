@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.functions.text import format_event_time
+from riskstream.session import materialize
 
 WINDOW_SECONDS = 10
 MAX_CLICKS = 10
@@ -96,10 +97,14 @@ def late_clicks(clicks: DataFrame, allowance_seconds: float = 1.0,
     maximum over the per-bucket maxima (one row per bucket) carries the
     earlier buckets in.
     """
+    # The clicks are written once as a table in the shared checkpoint folder;
+    # the per-bucket window and the per-bucket maxima both read that copy, so
+    # the topic is decoded once.
     timed = (clicks.where(F.col("row_time").isNotNull())
              .select("kafka_partition", "kafka_offset", "broker_ts", "user_id", "row_time")
              .withColumn("_bucket", F.floor(F.unix_micros("broker_ts")
                                             / F.lit(bucket_seconds * 1_000_000))))
+    timed = materialize(timed, "late_clicks_input")
     arrival = (Window.partitionBy("_bucket")
                .orderBy("broker_ts", "kafka_partition", "kafka_offset")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/riskstream/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
+
+    Used where a plan reads one expensive input in two branches: the input is
+    computed a single time, the copy lives on the shared checkpoint folder (so
+    it survives the loss of an executor), and lineage is cut there.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
