@@ -29,7 +29,7 @@ def payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_time(df: DataFrame, column: str) -> datetime | None:
-    """The greatest value of a timestamp column (one scalar to the driver)."""
+    """The greatest value of a timestamp column (a single value is collected)."""
     return df.agg(F.max(column)).first()[0]
 
 

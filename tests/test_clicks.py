@@ -1,9 +1,7 @@
-"""Click windows and bot detection, including the reference's burst case."""
+"""Click windows, bot detection, live counters and late clicks."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from riskstream.operators import clicks as click_ops
 
 SCHEMA = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, user_id string, action string, row_time timestamp"
@@ -21,12 +19,12 @@ def clicks_df(spark, rows):
 
 # Two users: user_A bursts 11 clicks inside one 10-second window (repeated
 # seconds included); user_B clicks at 10:00:01 and 10:00:12.
-REFERENCE_BURST = ([("user_A", "click", s) for s in [1, 2, 2, 3, 4, 5, 5, 6, 7, 7, 8]]
+BURST_AND_QUIET_USER = ([("user_A", "click", s) for s in [1, 2, 2, 3, 4, 5, 5, 6, 7, 7, 8]]
                    + [("user_B", "click", 1), ("user_B", "click", 12)])
 
 
-def test_reference_burst_is_one_bot(spark):
-    bots = click_ops.bot_windows(clicks_df(spark, REFERENCE_BURST)).collect()
+def test_burst_is_one_bot(spark):
+    bots = click_ops.bot_windows(clicks_df(spark, BURST_AND_QUIET_USER)).collect()
     assert [(r.user_id, r.click_count) for r in bots] == [("user_A", 11)]
     assert bots[0].window_start == _at(0) and bots[0].window_end == _at(10)
 

@@ -1,7 +1,6 @@
 """Fraud rules at their boundaries, the catalog join and keyed alert upserts."""
 
 import datetime as dt
-import math
 
 from riskstream.operators import payments as payment_ops
 

@@ -8,11 +8,11 @@ def report(spark, rows, schema="user_id string, action string"):
     return {r.rule: r for r in quality.validate_clickstream(df).collect()}
 
 
-def test_reference_good_batch(spark):
+def test_good_batch(spark):
     assert report(spark, [("user_A", "click")])["overall"].success is True
 
 
-def test_reference_bad_batch(spark):
+def test_bad_batch(spark):
     got = report(spark, [(None, "purchase"), ("user_C", "scroll")])
     assert got["overall"].success is False
     assert got["user_id_not_null"].unexpected_count == 1
