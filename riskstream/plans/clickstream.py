@@ -69,9 +69,8 @@ def publish_clean_clicks(spark: SparkSession, base_dir: str,
 
     Without a target the text goes to a fresh folder below the checkpoint root.
     """
-    out = clean_click_messages(spark, base_dir)
-    sinks.publish_text(out, target or run_folder(spark, "clean_clicks"))
-    return out
+    return sinks.publish_keyed(clean_click_messages(spark, base_dir),
+                               target or run_folder(spark, "clean_clicks"))
 
 
 def click_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def feature_refresh_job(spark: SparkSession, base_dir: str, start: datetime | No
     stored = spark.read.schema(tables.USER_FEATURE_SCHEMA).parquet(history_path)
     snapshot = feature_ops.latest_features(stored, view, start=start, end=end)
     snapshot_path = f"{target}/snapshot"
-    sinks.write_table(snapshot.repartition(*view.keys), snapshot_path)
+    sinks.write_table(snapshot, snapshot_path)
     published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
     reqs = requests(spark, base_dir).select("request_id", "user_id")
     profiled = feature_ops.with_profile_status(feature_ops.lookup_features(reqs, published, view))

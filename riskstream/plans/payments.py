@@ -66,9 +66,8 @@ def clean_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_clean_payments(spark: SparkSession, base_dir: str,
                            target: str | None = None) -> DataFrame:
     """Re-publish every valid payment as canonical keyless JSON text; returns the messages."""
-    out = clean_payment_messages(spark, base_dir)
-    sinks.publish_text(out, target or run_folder(spark, "clean_payments"))
-    return out
+    return sinks.publish_keyed(clean_payment_messages(spark, base_dir),
+                               target or run_folder(spark, "clean_payments"))
 
 
 def enrich_transactions(spark: SparkSession, base_dir: str) -> DataFrame:

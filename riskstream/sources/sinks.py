@@ -44,6 +44,21 @@ def publish_text(messages: DataFrame, target: str, value_col: str = "value",
         values.write.mode("overwrite").text(target)
 
 
+def publish_keyed(messages: DataFrame, target: str, value_col: str = "value",
+                  kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish messages once and return them with their source keys.
+
+    The messages are written a single time as a Parquet table next to the
+    topic folder (``<target>/messages``); the keyless text is published from
+    that table, so the messages are computed once whatever reads them next.
+    """
+    ledger = f"{target}/messages"
+    messages.write.mode("overwrite").parquet(ledger)
+    written = messages.sparkSession.read.schema(messages.schema).parquet(ledger)
+    publish_text(written, f"{target}/topic", value_col, kafka_options)
+    return written
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -73,3 +73,31 @@ def test_payment_types(spark):
     assert first.event_time == dt.datetime(2026, 3, 2, 10, 0, 0)
     assert decoded[1].amount == 5000.0 and decoded[1].event_time is None
     assert decoded[2].amount == 12.5 and decoded[2].product_id is None
+
+
+def test_published_payments_decode_to_the_same_values(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from riskstream.sources import sinks
+
+    payloads = [
+        '{"transaction_id": "t1", "user_id": "u\\u00e9", "product_id": 7, "amount": NaN, "timestamp": 1772445600000, "currency": "EUR"}',
+        '{"transaction_id": "t2", "user_id": null, "amount": 5000, "timestamp": 1}',
+        '{"transaction_id": "t3 \\"q\\"", "user_id": "u", "product_id": -3, "amount": -1.25, "timestamp": 17}',
+    ]
+    valid = messages.valid_payments(_messages(spark, payloads))
+    value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS])
+    out = sinks.publish_keyed(valid.select("kafka_partition", "kafka_offset", value.alias("value")),
+                              scratch)
+    assert out.count() == 3
+    text = spark.read.text(f"{scratch}/topic")
+    again = messages.valid_payments(text.select(
+        F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
+        F.lit(T0).cast("timestamp").alias("broker_ts"), F.col("value").alias("payload")))
+    cols = list(messages.PAYMENT_FIELDS)
+
+    def key(r):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+
+    assert sorted(map(key, again.select(*cols).collect())) == \
+        sorted(map(key, valid.select(*cols).collect()))
