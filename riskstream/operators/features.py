@@ -8,6 +8,7 @@ text compared by code point; rows equal in all of these are interchangeable.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -40,6 +41,32 @@ class FeatureView:
     def columns(self) -> list[str]:
         return [*self.keys, *self.features, self.timestamp_col]
 
+    def to_json(self) -> str:
+        return json.dumps({"name": self.name, "keys": list(self.keys),
+                           "features": list(self.features),
+                           "timestamp_col": self.timestamp_col,
+                           "ttl_seconds": self.ttl_seconds, "tags": self.tags})
+
+    def check(self, df: DataFrame) -> None:
+        """Fail when ``df`` lacks a column of the view."""
+        missing = [c for c in self.columns() if c not in df.columns]
+        if missing:
+            raise ValueError(f"feature view {self.name!r}: missing columns {missing}")
+
+
+def register_view(spark, view: FeatureView, registry: str) -> None:
+    """Record the view's declaration in a registry folder (one JSON document per view)."""
+    spark.createDataFrame([(view.name, view.to_json())], "name string, definition string") \
+        .write.mode("overwrite").json(f"{registry}/{view.name}")
+
+
+def feature_source(spark, query: str, view: FeatureView = None) -> DataFrame:
+    """Feature history defined by a SQL query over registered tables or views."""
+    view = view or USER_FRAUD_FEATURES
+    df = spark.sql(query)
+    view.check(df)
+    return df
+
 
 # The fraud feature view served to the scoring service.
 USER_FRAUD_FEATURES = FeatureView(

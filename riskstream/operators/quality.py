@@ -45,6 +45,14 @@ class ColumnsRule:
     columns: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class SchemaRule:
+    """Fails unless every named column exists with the given Spark type."""
+
+    name: str
+    types: tuple[tuple[str, T.DataType], ...]
+
+
 def not_null(column: str, name: str | None = None) -> RowRule:
     return RowRule(name or f"{column}_not_null", column, lambda c: c.isNull())
 
@@ -59,6 +67,10 @@ def columns_match(columns: list[str], name: str = "columns_match_ordered") -> Co
     return ColumnsRule(name, tuple(columns))
 
 
+def types_match(schema: T.StructType, name: str = "types_match") -> SchemaRule:
+    return SchemaRule(name, tuple((f.name, f.dataType) for f in schema.fields))
+
+
 # The clickstream suite: user present, action exactly "click", columns (user_id, action).
 CLICK_RULES = [
     not_null("user_id"),
@@ -75,7 +87,8 @@ def _rule_row(rule: str, column: str | None, element: Column, unexpected: Column
                     success.alias("success"))
 
 
-def validate(df: DataFrame, rules: list[RowRule | ColumnsRule] = CLICK_RULES) -> DataFrame:
+def validate(df: DataFrame,
+             rules: list[RowRule | ColumnsRule | SchemaRule] = CLICK_RULES) -> DataFrame:
     """One report row per rule, then an ``overall`` row true only when every rule passed."""
     present = set(df.columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -89,6 +102,10 @@ def validate(df: DataFrame, rules: list[RowRule | ColumnsRule] = CLICK_RULES) ->
         if isinstance(rule, ColumnsRule):
             ok = F.lit(tuple(df.columns) == rule.columns)
             rows.append(_rule_row(rule.name, None, F.lit(None), F.lit(None), ok))
+        elif isinstance(rule, SchemaRule):
+            actual = {f.name: f.dataType for f in df.schema.fields}
+            ok = F.lit(all(actual.get(n) == t for n, t in rule.types))
+            rows.append(_rule_row(rule.name, None, F.lit(None), F.lit(None), ok))
         elif rule.column in present:
             bad = F.col(f"_bad{i}")
             rows.append(_rule_row(rule.name, rule.column, F.col("_rows"), bad, bad == 0))

@@ -95,11 +95,15 @@ def bot_alert_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def click_feature_rows(spark: SparkSession, base_dir: str,
                        history_target: str | None = None) -> DataFrame:
-    """Feature rows from real click counts; appended to the history when a target is given."""
+    """Feature rows from real click counts, appended to the feature history as one load.
+
+    The history (``history_target``, or a fresh folder below the checkpoint
+    root) gains a ``load_id=<id>`` folder; readers of the history see every
+    load, and the rows of this load are returned as written.
+    """
     rows = click_ops.click_feature_rows(click_ops.click_window_counts(clicks(spark, base_dir)))
-    if history_target is not None:
-        sinks.append_table(rows, history_target)
-    return rows
+    history = history_target or run_folder(spark, "feature_history")
+    return sinks.append_load(rows, history)
 
 
 def late_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,10 +111,19 @@ def late_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_ops.late_clicks(clicks(spark, base_dir))
 
 
-def click_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three clickstream rules over the valid clicks, plus the overall verdict."""
+def click_quality_report(spark: SparkSession, base_dir: str,
+                         target: str | None = None) -> DataFrame:
+    """The three clickstream rules over the valid clicks, plus the overall verdict.
+
+    The report is kept with the time of the run (``run_at``) in ``target``
+    (a fresh folder below the checkpoint root when not given) and returned
+    as written, without that column.
+    """
     batch = clicks(spark, base_dir).select("user_id", "action")
-    return quality.validate_clickstream(batch)
+    report = quality.validate_clickstream(batch).withColumn("run_at", F.current_timestamp())
+    target = target or run_folder(spark, "click_quality_report")
+    sinks.write_table(report, target)
+    return spark.read.parquet(target).drop("run_at")
 
 
 # Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.

@@ -124,6 +124,8 @@ def feature_refresh_job(spark: SparkSession, base_dir: str, start: datetime | No
     target = target or run_folder(spark, "feature_refresh")
     view = feature_ops.USER_FRAUD_FEATURES
     hist = history(spark, base_dir)
+    view.check(hist)
+    feature_ops.register_view(spark, view, f"{target}/registry")
     history_path = f"{target}/history"
     hist.write.mode("ignore").parquet(history_path)
     stored = spark.read.schema(tables.USER_FEATURE_SCHEMA).parquet(history_path)

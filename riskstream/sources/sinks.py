@@ -6,6 +6,8 @@ folder the caller names for that purpose, and table versions are new folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,17 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_load(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to a table as its own ``load_id=<id>`` folder and return that load.
+
+    Each load is a new folder, so an append never rewrites earlier loads and
+    a load can be read back (or removed) on its own.
+    """
+    load = f"{table}/load_id={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(load)
+    return df.sparkSession.read.schema(df.schema).parquet(load)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table at ``path`` unless one is already there."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)

@@ -42,3 +42,15 @@ def test_report_has_four_rows_in_order(spark):
     df = spark.createDataFrame([("u", "click")], "user_id string, action string")
     rules = [r.rule for r in quality.validate_clickstream(df).collect()]
     assert rules == ["user_id_not_null", "action_in_set", "columns_match_ordered", "overall"]
+
+
+def test_types_rule(spark):
+    from pyspark.sql import types as T
+
+    expected = T.StructType([T.StructField("user_id", T.StringType()),
+                             T.StructField("action", T.StringType())])
+    good = spark.createDataFrame([("u", "click")], "user_id string, action string")
+    bad = spark.createDataFrame([(1, "click")], "user_id bigint, action string")
+    for df, want in [(good, True), (bad, False)]:
+        rows = {r.rule: r.success for r in quality.validate(df, [quality.types_match(expected)]).collect()}
+        assert rows == {"types_match": want, "overall": want}
