@@ -87,35 +87,38 @@ def click_feature_rows(window_counts: DataFrame) -> DataFrame:
 
 
 def late_clicks(clicks: DataFrame, allowance_seconds: float = 1.0,
-                bucket_seconds: int = 60) -> DataFrame:
+                chunks: int | None = None) -> DataFrame:
     """Clicks that arrive more than ``allowance_seconds`` behind event time already seen.
 
     Arrival order is (broker_ts, kafka_partition, kafka_offset).  ``seen`` is
     the greatest row_time among earlier arrivals.  A running maximum over the
-    whole topic would run in one task, so arrivals are cut into broker-time
-    buckets: a window per bucket gives the maximum within it, and a running
-    maximum over the per-bucket maxima (one row per bucket) carries the
-    earlier buckets in.
+    whole topic would run in one task, so the arrivals are range-partitioned
+    on that order into ``chunks`` contiguous pieces of balanced size (a burst
+    landing in one second is split like any other stretch).  A window per
+    chunk gives the running maximum inside it, and a running maximum over the
+    per-chunk maxima (one row per chunk) carries the earlier chunks in.
     """
-    # The clicks are written once as a table in the shared checkpoint folder;
-    # the per-bucket window and the per-bucket maxima both read that copy, so
-    # the topic is decoded once.
-    timed = (clicks.where(F.col("row_time").isNotNull())
-             .select("kafka_partition", "kafka_offset", "broker_ts", "user_id", "row_time")
-             .withColumn("_bucket", F.floor(F.unix_micros("broker_ts")
-                                            / F.lit(bucket_seconds * 1_000_000))))
-    timed = materialize(timed, "late_clicks_input")
-    arrival = (Window.partitionBy("_bucket")
-               .orderBy("broker_ts", "kafka_partition", "kafka_offset")
+    spark = clicks.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["broker_ts", "kafka_partition", "kafka_offset"]
+    # The decoded clicks are written once (the range sampling reads them
+    # again), and so are the chunks, so both passes below see the same ones.
+    timed = materialize(clicks.where(F.col("row_time").isNotNull())
+                        .select("kafka_partition", "kafka_offset", "broker_ts", "user_id",
+                                "row_time"), "late_clicks_input")
+    chunked = materialize(timed.repartitionByRange(n, *order)
+                          .withColumn("_chunk", F.spark_partition_id()), "late_clicks_chunks")
+    arrival = (Window.partitionBy("_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    within = timed.withColumn("_seen_here", F.max("row_time").over(arrival))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (timed.groupBy("_bucket").agg(F.max("row_time").alias("_bucket_max"))
-             .withColumn("_seen_before", F.max("_bucket_max").over(earlier_buckets))
-             .select("_bucket", "_seen_before"))
+    within = chunked.withColumn("_seen_here", F.max("row_time").over(arrival))
+    earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (chunked.groupBy("_chunk").agg(F.max("row_time").alias("_chunk_max"))
+             .withColumn("_seen_before", F.max("_chunk_max").over(earlier_chunks))
+             .select("_chunk", "_seen_before"))
     seen = F.greatest("_seen_here", "_seen_before")
     behind = (F.unix_micros(seen) - F.unix_micros("row_time")) / F.lit(1_000_000.0)
-    return (within.join(carry, "_bucket", "left")
+    # ``carry`` has one row per chunk, a number fixed by the caller.
+    return (within.join(F.broadcast(carry), "_chunk", "left")
             .withColumn("behind_seconds", behind)
             .where(F.col("behind_seconds") > allowance_seconds)
             .select("kafka_partition", "kafka_offset", "broker_ts", "user_id",

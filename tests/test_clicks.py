@@ -75,7 +75,7 @@ def test_late_clicks_match_brute_force(spark):
         data.append((i % 3, i, broker, f"u{i % 5}", "click", event))
     df = spark.createDataFrame(data, SCHEMA)
     got = {(r.kafka_partition, r.kafka_offset): r.behind_seconds
-           for r in click_ops.late_clicks(df, bucket_seconds=17).collect()}
+           for r in click_ops.late_clicks(df, chunks=7).collect()}
     want, seen = {}, None
     for p, o, b, u, a, e in sorted(data, key=lambda r: (r[2], r[0], r[1])):
         if seen is not None and e < seen - dt.timedelta(seconds=1):
@@ -84,6 +84,21 @@ def test_late_clicks_match_brute_force(spark):
     assert got == want and want
 
 
+def test_late_clicks_with_one_hot_second(spark):
+    # Most arrivals share one broker second; chunks still split them.
+    data = [(0, i, _at(100), "u", "click", _at(100 - (i % 7) * 3)) for i in range(500)]
+    data += [(1, i, _at(200 + i), "v", "click", _at(50)) for i in range(5)]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {(r.kafka_partition, r.kafka_offset): r.behind_seconds
+           for r in click_ops.late_clicks(df, chunks=9).collect()}
+    want, seen = {}, None
+    for p, o, b, u, a, e in sorted(data, key=lambda r: (r[2], r[0], r[1])):
+        if seen is not None and e < seen - dt.timedelta(seconds=1):
+            want[(p, o)] = (seen - e).total_seconds()
+        seen = e if seen is None else max(seen, e)
+    assert got == want and len(want) > 400
+
+
 def test_bot_windows_skewed_user(spark):
     # One user holding most rows still aggregates correctly.
     rows = [("hot", "click", s % 50) for s in range(3000)] + [("cold", "click", 1)]
