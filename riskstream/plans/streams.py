@@ -23,6 +23,11 @@ from riskstream.streaming.schemas import WINDOW_COUNT_SCHEMA
 from riskstream.streaming.sources import stream_table
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a run over one table folder: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -34,7 +39,8 @@ def bot_detection_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "bot_detection")
     q = click_stream.start_bot_detection(stream_table(spark, base_dir, "click_messages"),
-                                         f"{folder}/bots", f"{folder}/checkpoint")
+                                         f"{folder}/bots", f"{folder}/checkpoint",
+                                         partitions=_state_partitions(spark))
     _finish(q)
     return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(f"{folder}/bots")
 
@@ -45,7 +51,7 @@ def live_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "live_feed")
     q = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages"),
                                      f"{folder}/counters", f"{folder}/alert_log",
-                                     f"{folder}/checkpoint")
+                                     f"{folder}/checkpoint", partitions=_state_partitions(spark))
     _finish(q)
     return click_stream.read_counters(spark, f"{folder}/counters")
 
@@ -55,7 +61,8 @@ def click_quality_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "click_quality")
     q = click_stream.start_click_quality(stream_table(spark, base_dir, "click_messages"),
-                                         f"{folder}/reports", f"{folder}/checkpoint")
+                                         f"{folder}/reports", f"{folder}/checkpoint",
+                                         partitions=_state_partitions(spark))
     _finish(q)
     return click_stream.read_quality_reports(spark, f"{folder}/reports")
 
@@ -66,7 +73,7 @@ def alert_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "alert_summary")
     q = alert_stream.start_alert_summary(stream_table(spark, base_dir, "alert_log"),
                                          f"{folder}/per_user", f"{folder}/figures",
-                                         f"{folder}/checkpoint")
+                                         f"{folder}/checkpoint", partitions=_state_partitions(spark))
     q.processAllAvailable()
     q.stop()
     return alert_stream.read_per_user(spark, f"{folder}/per_user")
@@ -119,7 +126,8 @@ def transaction_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     counters, snapshot = f"{folder}/counters", f"{folder}/snapshot"
     feed = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages"),
                                         counters, f"{folder}/alert_log",
-                                        f"{folder}/feed_checkpoint")
+                                        f"{folder}/feed_checkpoint",
+                                        partitions=_state_partitions(spark))
     snap = feature_stream.start_feature_snapshot(stream_table(spark, base_dir, "user_features"),
                                                  snapshot, f"{folder}/snapshot_checkpoint")
     _finish(feed)

@@ -14,7 +14,8 @@ REFRESH = {"processingTime": "2 seconds"}
 
 
 def start_alert_summary(alert_lines: DataFrame, per_user: str, figures: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
     """Count parsed alerts per user in complete mode and store the dashboard figures.
 
     The state store holds one count per user, so the complete table is
@@ -32,7 +33,7 @@ def start_alert_summary(alert_lines: DataFrame, per_user: str, figures: str, che
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(refresh)
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or REFRESH)).start()
+    return delta.start(writer, alert_lines.sparkSession, trigger, partitions, REFRESH)
 
 
 def _last_batch(rows: DataFrame) -> DataFrame:

@@ -26,10 +26,6 @@ LATENESS = "1 second"
 BROKER_LATENESS = "1 hour"
 
 
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
-
-
 def event_time_clicks(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Valid clicks with ``row_time``, a watermark ``lateness`` behind it, and copies removed.
 
@@ -55,7 +51,8 @@ def windowed_counts(clicks: DataFrame, window_seconds: int = click_ops.WINDOW_SE
 
 def start_bot_detection(messages: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None, max_clicks: int = click_ops.MAX_CLICKS,
-                        lateness: str = LATENESS) -> StreamingQuery:
+                        lateness: str = LATENESS,
+                        partitions: int | None = None) -> StreamingQuery:
     """Emit each user window with more than ``max_clicks`` clicks once, after it closes.
 
     Append mode emits a window when the watermark passes its end and never
@@ -65,7 +62,7 @@ def start_bot_detection(messages: DataFrame, output: str, checkpoint: str,
             .where(F.col("click_count") > max_clicks))
     writer = (bots.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return delta.start(writer, messages.sparkSession, trigger, partitions)
 
 
 COUNTER_KEYS = ["user_id"]
@@ -74,7 +71,7 @@ ALERT_KEYS = ["user_id", "window_end"]
 
 def start_live_feed(messages: DataFrame, counters: str, alert_log: str, checkpoint: str,
                     trigger: dict | None = None, max_clicks: int = click_ops.MAX_CLICKS,
-                    lateness: str = LATENESS) -> StreamingQuery:
+                    lateness: str = LATENESS, partitions: int | None = None) -> StreamingQuery:
     """Keep per-user live counters and the bot-alert log current, open windows included.
 
     Update mode emits every window whose count changed in the batch.  The
@@ -96,7 +93,7 @@ def start_live_feed(messages: DataFrame, counters: str, alert_log: str, checkpoi
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return delta.start(writer, messages.sparkSession, trigger, partitions)
 
 
 def read_counters(spark, counters: str) -> DataFrame:
@@ -114,7 +111,8 @@ def read_alert_log(spark, alert_log: str) -> DataFrame:
 
 def start_click_quality(messages: DataFrame, reports: str, checkpoint: str,
                         trigger: dict | None = None,
-                        broker_lateness: str = BROKER_LATENESS) -> StreamingQuery:
+                        broker_lateness: str = BROKER_LATENESS,
+                        partitions: int | None = None) -> StreamingQuery:
     """One quality report (four rows) per micro-batch of distinct valid clicks.
 
     Copies of a landed message are removed with state kept for
@@ -131,7 +129,7 @@ def start_click_quality(messages: DataFrame, reports: str, checkpoint: str,
 
     writer = (clicks.writeStream.outputMode("append").foreachBatch(report)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return delta.start(writer, messages.sparkSession, trigger, partitions)
 
 
 def read_quality_reports(spark, reports: str) -> DataFrame:

@@ -10,6 +10,8 @@ folds everything into a new base folder for later readers.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +46,31 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str])
     best = F.max_by(F.struct(*value_cols), F.struct(*order_cols))
     return rows.groupBy(*keys).agg(best.alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state-store partitions.
+
+    A streaming query fixes its state partitioning when it first starts (from
+    ``spark.sql.shuffle.partitions``) and keeps it in the checkpoint; size it
+    for the state the query will hold, not for one micro-batch.  The session
+    setting is restored once the query has started.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def start(writer, spark: SparkSession, trigger: dict | None, partitions: int | None,
+          default_trigger: dict | None = None):
+    """Apply the trigger and start the query with the given state partitioning."""
+    with state_partitions(spark, partitions):
+        return writer.trigger(**(trigger or default_trigger or {"availableNow": True})).start()
