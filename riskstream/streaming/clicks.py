@@ -26,23 +26,41 @@ LATENESS = "1 second"
 BROKER_LATENESS = "1 hour"
 
 
-def event_time_clicks(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Valid clicks with ``row_time``, a watermark ``lateness`` behind it, and copies removed.
+_EVENT = "_event_time"
+
+
+def event_time_clicks(messages: DataFrame, lateness: str = LATENESS,
+                      spread: int | None = None) -> DataFrame:
+    """Valid clicks with an event time, a watermark ``lateness`` behind it, and copies removed.
 
     Copies of one message share partition, offset and event time, so
     deduplication within the watermark removes every copy that is not
-    already too late to count.
+    already too late to count.  ``spread`` hash-partitions each micro-batch on
+    the message key first so that decoding runs on that many tasks.  Validity
+    is tested after deduplication (invalid messages carry the epoch as event
+    time, so they leave the state at once): a filter on decoded fields placed
+    before it would be pushed below the exchange and decode every payload in
+    the scanning task.
+
+    The event time is the column ``_event_time``; windows must be built on it
+    for the watermark to close them.
     """
-    decoded = (decode_messages(messages, CLICK_FIELDS).where(F.col("reason").isNull())
-               .withColumnRenamed("timestamp", "event_text")
+    if spread:
+        messages = messages.repartition(spread, *MESSAGE_KEY)
+    decoded = (decode_messages(messages, CLICK_FIELDS)
+               .select(*MESSAGE_KEY, "user_id", F.col("timestamp").alias("event_text"),
+                       "action", "reason")
                .withColumn("row_time", parse_event_time("event_text")))
-    return (decoded.where(F.col("user_id").isNotNull() & F.col("row_time").isNotNull())
-            .withWatermark("row_time", lateness)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+    usable = F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("row_time").isNotNull()
+    keyed = decoded.withColumn(
+        _EVENT, F.when(usable, F.col("row_time")).otherwise(F.timestamp_seconds(F.lit(0))))
+    return (keyed.withWatermark(_EVENT, lateness)
+            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+            .where(usable))
 
 
 def windowed_counts(clicks: DataFrame, window_seconds: int = click_ops.WINDOW_SECONDS) -> DataFrame:
-    win = F.window("row_time", click_ops.window_duration(window_seconds))
+    win = F.window(_EVENT, click_ops.window_duration(window_seconds))
     return (clicks.groupBy("user_id", win.alias("window"))
             .agg(F.count("action").alias("click_count"))
             .select("user_id", F.col("window.start").alias("window_start"),
@@ -58,7 +76,7 @@ def start_bot_detection(messages: DataFrame, output: str, checkpoint: str,
     Append mode emits a window when the watermark passes its end and never
     revises it; the Parquet file sink commits each batch exactly once.
     """
-    bots = (windowed_counts(event_time_clicks(messages, lateness))
+    bots = (windowed_counts(event_time_clicks(messages, lateness, partitions))
             .where(F.col("click_count") > max_clicks))
     writer = (bots.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
@@ -80,7 +98,7 @@ def start_live_feed(messages: DataFrame, counters: str, alert_log: str, checkpoi
     rewritten as the window grows.  Both are delta tables written per batch id,
     so a replayed batch replaces its own rows and never double counts.
     """
-    counts = windowed_counts(event_time_clicks(messages, lateness))
+    counts = windowed_counts(event_time_clicks(messages, lateness, partitions))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -119,9 +137,15 @@ def start_click_quality(messages: DataFrame, reports: str, checkpoint: str,
     ``broker_lateness`` of broker time.  Each batch's report replaces the
     folder of its batch id, so a replayed batch is not written twice.
     """
-    clicks = (decode_messages(messages, CLICK_FIELDS).where(F.col("reason").isNull())
+    if partitions:
+        messages = messages.repartition(partitions, *MESSAGE_KEY)
+    # Validity is tested after deduplication so that the decode stays after
+    # the exchange (see event_time_clicks).
+    clicks = (decode_messages(messages, CLICK_FIELDS)
+              .select(*MESSAGE_KEY, "broker_ts", "user_id", "action", "reason")
               .withWatermark("broker_ts", broker_lateness)
               .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+              .where(F.col("reason").isNull())
               .select("user_id", "action"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
