@@ -43,7 +43,9 @@ def ensure_alert_table(spark: SparkSession, table: str, seed: DataFrame | None =
 def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str) -> None:
     """Process one micro-batch of landed payment messages."""
     paths = alert_table_paths(table)
-    decoded = messages.decode_payments(batch).persist()
+    # The decoded batch is persisted, so the validity filters below stay above
+    # the spreading exchange and every payload is decoded once, in parallel.
+    decoded = messages.decode_payments(tables.spread_scan(batch)).persist()
     delta.write_batch(messages.invalid_messages(decoded), paths["quarantine"], batch_id)
     valid = decoded.where(F.col("reason").isNull())
     alerts = payment_ops.payment_alerts_with_order(valid, products)
