@@ -26,6 +26,8 @@ tie-break columns in the order given, nulls lowest, text by code point.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,21 +136,82 @@ def _asof_within_ttl(left, right, by, left_time, right_time, values, match_time,
 
 
 def _asof_unbounded(left, right, by, left_time, right_time, values, match_time, bucket_seconds):
-    bucket_l = _bucket_of(F.col(left_time), bucket_seconds)
-    bucket_r = _bucket_of(F.col(right_time), bucket_seconds)
+    side = AsofSide(right, right_time, tuple(values), match_time)
+    return asof_latest_many(left, by, left_time, [side], bucket_seconds)
+
+
+@dataclass(frozen=True)
+class AsofSide:
+    """One right side of ``asof_latest_many``: its rows, time column, values and match-time name."""
+
+    rows: DataFrame
+    time: str
+    values: tuple[str, ...]
+    match_time: str
+
+
+def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list[AsofSide],
+                     bucket_seconds: int = 3600) -> DataFrame:
+    """As-of join of one left side to several right sides in a single pass, without a TTL.
+
+    All sides are unioned into one table (each right side in its own match
+    column), written once to the checkpoint folder, and read by one
+    within-bucket window and one per-bucket summary that keep a running
+    ``max`` per side.  Joining several histories to the same requests thus
+    costs one exchange of the requests instead of one per history.
+    """
+    left_cols = left.columns
+    names = [v for side in sides for v in side.values] + [side.match_time for side in sides]
+    clash = [n for n in names if n in left_cols] + [n for n in set(names) if names.count(n) > 1]
+    if clash:
+        raise ValueError(f"output columns clash: {sorted(set(clash))}")
+    match_cols = [f"_asof_match{i}" for i in range(len(sides))]
+    structs = [side.rows.select(F.struct(F.col(side.time).alias(_TIME),
+                                         *[F.col(v) for v in side.values]).alias("m"))
+               .schema["m"].dataType for side in sides]
+
+    def null_matches(except_index: int | None = None):
+        return [F.lit(None).cast(structs[i]).alias(match_cols[i])
+                for i in range(len(sides)) if i != except_index]
+
+    parts = [left.select(*[F.col(c) for c in left_cols],
+                         _bucket_of(F.col(left_time), bucket_seconds).alias(_BUCKET),
+                         F.col(left_time).alias(_TIME), F.lit(1).alias(_SIDE),
+                         *null_matches())]
+    for i, side in enumerate(sides):
+        rows = side.rows.where(F.col(side.time).isNotNull())
+        parts.append(rows.select(
+            *[F.col(c) if c in by else F.lit(None).cast(left.schema[c].dataType).alias(c)
+              for c in left_cols],
+            _bucket_of(F.col(side.time), bucket_seconds).alias(_BUCKET),
+            F.col(side.time).alias(_TIME), F.lit(0).alias(_SIDE),
+            F.struct(F.col(side.time).alias(_TIME), *[F.col(v) for v in side.values])
+             .alias(match_cols[i]),
+            *null_matches(i)).select(*parts[0].columns))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
     # Both branches below read the union, so it is written once as a table in
     # the shared checkpoint folder rather than computed twice.
-    both = materialize(_tagged(left, right, by, left_time, right_time, values, bucket_l, bucket_r),
-                       "asof_input")
-    within = _running_best(both, by)
-    # Best right row of all earlier buckets of the same key; the summary has
-    # one row per (key, bucket) present on either side.
+    both = materialize(union, "asof_input")
+
+    running = (Window.partitionBy(*by, _BUCKET).orderBy(_TIME, _SIDE)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = both
+    for m in match_cols:
+        within = within.withColumn(f"{m}_within", F.max(m).over(running))
+    within = within.where(F.col(_SIDE) == 1).drop(_SIDE, *match_cols)
+
+    # Best right row of all earlier buckets of the same key, per side; the
+    # summary has one row per (key, bucket) present on any side.
     earlier = (Window.partitionBy(*by).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (both.groupBy(*by, _BUCKET).agg(F.max(_MATCH).alias(_LAST))
-             .withColumn(_CARRY, F.max(_LAST).over(earlier))
-             .where(F.col(_CARRY).isNotNull())
-             .select(*by, _BUCKET, _CARRY))
+    summary = both.groupBy(*by, _BUCKET).agg(*[F.max(m).alias(m) for m in match_cols])
+    carry = summary.select(*by, _BUCKET, *[F.max(m).over(earlier).alias(f"{m}_carry")
+                                           for m in match_cols])
     joined = within.join(carry, on=[*by, _BUCKET], how="left")
-    return _expand(joined, left.columns, F.greatest(F.col(_WITHIN), F.col(_CARRY)), values,
-                   match_time)
+    out = [F.col(c) for c in left_cols]
+    for m, side in zip(match_cols, sides):
+        best = F.greatest(F.col(f"{m}_within"), F.col(f"{m}_carry"))
+        out += [best[v].alias(v) for v in side.values] + [best[_TIME].alias(side.match_time)]
+    return joined.select(*out)

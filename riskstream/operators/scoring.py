@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions import rules
-from riskstream.operators.asof import asof_latest
+from riskstream.operators.asof import AsofSide, asof_latest_many
 from riskstream.operators.clicks import WINDOW_SECONDS, countable_clicks, window_duration
 
 SOURCE_LIVE = "live"
@@ -45,14 +45,13 @@ def score_transactions(requests: DataFrame, clicks: DataFrame, history: DataFram
     stored_count: greatest click_count among the user's feature rows at the
     latest event time up to the request; 0 reads as null.
     """
-    live = asof_latest(requests, click_progress(clicks, window_seconds).drop("window_start"),
-                       by=["user_id"], left_time=time_col, right_time="row_time",
-                       values=["live_count"], match_time="_live_time")
+    progress = click_progress(clicks, window_seconds).drop("window_start")
     stored_rows = history.select("user_id", "event_timestamp",
                                  F.col("click_count").alias("_stored"))
-    both = asof_latest(live, stored_rows, by=["user_id"], left_time=time_col,
-                       right_time="event_timestamp", values=["_stored"],
-                       match_time="_stored_time")
+    both = asof_latest_many(requests, ["user_id"], time_col, [
+        AsofSide(progress, "row_time", ("live_count",), "_live_time"),
+        AsofSide(stored_rows, "event_timestamp", ("_stored",), "_stored_time"),
+    ])
     stored = F.when(F.col("_stored") != 0, F.col("_stored"))
     count = F.coalesce(F.col("live_count"), stored)
     source = (F.when(F.col("live_count").isNotNull(), F.lit(SOURCE_LIVE))
