@@ -90,6 +90,7 @@ def _tagged(left: DataFrame, right: DataFrame, by: list[str], left_time: str, ri
     right_rows = (right.where(F.col(right_time).isNotNull())
                   .select(*by, right_bucket.alias(_BUCKET), F.col(right_time).alias(_TIME),
                           match_struct.alias(_MATCH)))
+    right_rows = _best_per_time(right_rows, by)
     match_type = right_rows.schema[_MATCH].dataType
     left_tagged = left.select(
         *[F.col(c) for c in left_cols], left_bucket.alias(_BUCKET),
@@ -102,6 +103,18 @@ def _tagged(left: DataFrame, right: DataFrame, by: list[str], left_time: str, ri
     return left_tagged.unionByName(right_tagged)
 
 
+def _best_per_time(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Keep one right row per (key, bucket, time): only the greatest can ever match.
+
+    An aggregate combined map-side, so rows sharing a time (a feature load
+    stamps many rows alike) shrink before the window shuffle.
+    """
+    others = [c for c in rows.columns if c not in (*by, _BUCKET, _TIME, _MATCH)]
+    return (rows.groupBy(*by, _BUCKET, _TIME)
+            .agg(F.max(_MATCH).alias(_MATCH), *[F.first(c).alias(c) for c in others])
+            .select(*rows.columns))
+
+
 def _running_best(both: DataFrame, by: list[str]) -> DataFrame:
     """Left rows with the best right row at or before them in their (key, bucket)."""
     running = (Window.partitionBy(*by, _BUCKET).orderBy(_TIME, _SIDE)
@@ -179,7 +192,11 @@ def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list
                          F.col(left_time).alias(_TIME), F.lit(1).alias(_SIDE),
                          *null_matches())]
     for i, side in enumerate(sides):
-        rows = side.rows.where(F.col(side.time).isNotNull())
+        # One row per (key, time): only the greatest can ever match.
+        best = F.max(F.struct(F.col(side.time).alias(_TIME), *[F.col(v) for v in side.values]))
+        rows = (side.rows.where(F.col(side.time).isNotNull())
+                .groupBy(*by, F.col(side.time)).agg(best.alias("_best"))
+                .select(*by, side.time, *[F.col(f"_best.{v}").alias(v) for v in side.values]))
         parts.append(rows.select(
             *[F.col(c) if c in by else F.lit(None).cast(left.schema[c].dataType).alias(c)
               for c in left_cols],
