@@ -10,6 +10,7 @@ def parsed(spark, lines):
 
 
 def test_parse_keeps_only_three_fields_and_integer_counts(spark):
+    # Made-up alert lines for the test, most deliberately malformed.
     lines = ["10:00:00|user_1|12", "t|user_1|12", "t| user_2| 12 ", "t||13", "t|user_3|+7",
              "t|user_4", "t|user_5|1|2", "t|user_6|x", "t|user_7|", "t|user_8|12.0", "",
              "t|user_9|99999999999999999999", "t|user_10|\t5 "]

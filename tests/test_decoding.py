@@ -19,6 +19,7 @@ def _click(**fields):
 
 
 def test_click_reasons(spark):
+    # Made-up payloads for the test, several deliberately broken.
     payloads = [
         _click(user_id="u1", timestamp="2026-03-02 10:00:01", ip_address="1.2.3.4", action="click"),
         _click(user_id=None, timestamp="2026-03-02 10:00:01", action="click"),  # JSON null
@@ -54,6 +55,7 @@ def test_copies_collapse_but_retries_count(spark):
 
 
 def test_payment_types(spark):
+    # Made-up payment payloads for the test, several deliberately broken.
     payloads = [
         '{"transaction_id": "t1", "user_id": "u", "product_id": 7, "amount": NaN, "timestamp": 1772445600000}',
         '{"transaction_id": "t2", "product_id": 7, "amount": 5000, "timestamp": null}',

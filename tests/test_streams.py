@@ -151,6 +151,7 @@ def test_catalog_edit_reaches_later_payments_only(spark, scratch):
     loader = payment_stream.catalog_loader(spark, catalog)
     payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck).awaitTermination()
     spark.createDataFrame([(1, "p", "c", 10.0, 0.6)], PRODUCTS).write.mode("overwrite").parquet(catalog)
+    # A made-up broken message next to a valid one.
     landing.add_rows([(0, 2, T0, pay % "t2"), (0, 3, T0, "not json")], MESSAGE_SCHEMA)
     payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck).awaitTermination()
     got = {r.transaction_id for r in payment_stream.read_alert_table(spark, table).collect()}
