@@ -15,6 +15,10 @@ splits each key's timeline into fixed time buckets:
 3. The two candidates are combined with ``greatest`` after an equi-join on
    (key, bucket), which matches at most one row per left row.
 
+Steps 1 and 2 both read the union, which is therefore written once to the
+checkpoint folder.  Several right sides can share one pass over the left side
+(``asof_latest_many``).
+
 With a time-to-live the carry step is not needed: with buckets exactly one
 TTL wide, a right row can only match left rows in its own bucket or the next
 one, so each right row is also placed in the next bucket and one window per
@@ -38,8 +42,6 @@ _BUCKET = "_asof_bucket"
 _TIME = "_asof_time"
 _MATCH = "_asof_match"
 _WITHIN = "_asof_within"
-_CARRY = "_asof_carry"
-_LAST = "_asof_last"
 
 
 def _bucket_of(time_col: Column, bucket_seconds: int) -> Column:
@@ -109,10 +111,7 @@ def _best_per_time(rows: DataFrame, by: list[str]) -> DataFrame:
     An aggregate combined map-side, so rows sharing a time (a feature load
     stamps many rows alike) shrink before the window shuffle.
     """
-    others = [c for c in rows.columns if c not in (*by, _BUCKET, _TIME, _MATCH)]
-    return (rows.groupBy(*by, _BUCKET, _TIME)
-            .agg(F.max(_MATCH).alias(_MATCH), *[F.first(c).alias(c) for c in others])
-            .select(*rows.columns))
+    return rows.groupBy(*by, _BUCKET, _TIME).agg(F.max(_MATCH).alias(_MATCH))
 
 
 def _running_best(both: DataFrame, by: list[str]) -> DataFrame:
