@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +34,10 @@ def read_deltas(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(delta_path(table))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
