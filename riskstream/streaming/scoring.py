@@ -25,9 +25,17 @@ TableLoader = Callable[[SparkSession], DataFrame]
 
 
 def score_batch(requests: DataFrame, counters: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Decisions for cleaned requests against current counters and snapshot."""
-    live = counters.select("user_id", F.col("click_count").alias("live_count"))
-    stored = snapshot.select("user_id", F.col("click_count").alias("_stored"))
+    """Decisions for cleaned requests against current counters and snapshot.
+
+    Both tables are first restricted to the users of this batch with a
+    left-semi join, which the optimizer pushes below their per-user
+    aggregation: a micro-batch reduces only the rows of the users it scores.
+    """
+    users = requests.select("user_id").distinct()
+    live = (counters.join(users, "user_id", "left_semi")
+            .select("user_id", F.col("click_count").alias("live_count")))
+    stored = (snapshot.join(users, "user_id", "left_semi")
+              .select("user_id", F.col("click_count").alias("_stored")))
     joined = requests.join(live, "user_id", "left").join(stored, "user_id", "left")
     stored_count = F.when(F.col("_stored") != 0, F.col("_stored"))
     count = F.coalesce(F.col("live_count"), stored_count)
