@@ -127,3 +127,12 @@ def test_scoring_prefers_live_count(spark):
                    6: (None, None, None, "APPROVED_NO_ACTIVITY"),
                    7: (5, None, "live", "APPROVED"), 8: (None, 3, "stored", "APPROVED"),
                    9: (None, 12, "stored", "REJECTED")}
+
+
+def test_request_ids_are_stripped_and_blank_ones_dropped(spark):
+    inputs = [(1, " user_1\t"), (2, " user_2 \n"), (3, "   "), (4, ""), (5, None),
+              (6, "user 6"), (7, "\tUSER_7")]
+    df = spark.createDataFrame([(i, T0, u) for i, u in inputs],
+                               "request_id bigint, requested_at timestamp, user_input string")
+    got = {r.request_id: r.user_id for r in feature_ops.clean_requests(df).collect()}
+    assert got == {1: "user_1", 2: "user_2", 6: "user 6", 7: "USER_7"}
