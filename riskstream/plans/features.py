@@ -104,7 +104,8 @@ def feature_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen features of each requested user from the whole-history snapshot."""
     snapshot = feature_ops.latest_features(history(spark, base_dir))
     reqs = requests(spark, base_dir).select("request_id", "user_id")
-    return feature_ops.lookup_features(reqs, snapshot)
+    return feature_ops.lookup_features(reqs, snapshot).select(
+        "request_id", "user_id", *feature_ops.FEATURE_COLUMNS)
 
 
 def profile_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ SELECT user_id, click_count, is_blocked, blocking_reason, event_timestamp FROM s
 FEATURE_MATERIALIZE_INCREMENTAL_SQL = FEATURE_MATERIALIZE_SQL
 
 FEATURE_LOOKUP_SQL = with_ctes(SNAPSHOT_SQL, CLEAN_REQUESTS_SQL) + """
-SELECT r.user_id, r.request_id, s.click_count, s.is_blocked, s.blocking_reason
+SELECT r.request_id, r.user_id, s.click_count, s.is_blocked, s.blocking_reason
 FROM requests r LEFT JOIN snapshot s ON r.user_id = s.user_id"""
 
 PROFILE_STATUS_CTE = """
