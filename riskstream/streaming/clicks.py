@@ -114,17 +114,30 @@ def start_live_feed(messages: DataFrame, counters: str, alert_log: str, checkpoi
     return delta.start(writer, messages.sparkSession, trigger, partitions)
 
 
+def _latest_counters(rows: DataFrame) -> DataFrame:
+    return delta.latest_per_key(rows, COUNTER_KEYS, ["window_start", delta.BATCH_COLUMN])
+
+
+def _latest_lines(rows: DataFrame) -> DataFrame:
+    return delta.latest_per_key(rows, ALERT_KEYS, [delta.BATCH_COLUMN])
+
+
 def read_counters(spark, counters: str) -> DataFrame:
     """The live counter table: each user's latest window and its latest count."""
-    rows = delta.read_deltas(spark, counters, WINDOW_COUNT_SCHEMA)
-    return delta.latest_per_key(rows, COUNTER_KEYS, ["window_start", delta.BATCH_COLUMN]) \
-        .drop(delta.BATCH_COLUMN)
+    rows = delta.read_rows(spark, counters, WINDOW_COUNT_SCHEMA)
+    return _latest_counters(rows).drop(delta.BATCH_COLUMN)
 
 
 def read_alert_log(spark, alert_log: str) -> DataFrame:
     """The bot-alert log: one line per (user_id, window_end), its latest count."""
-    rows = delta.read_deltas(spark, alert_log, ALERT_LINE_SCHEMA)
-    return delta.latest_per_key(rows, ALERT_KEYS, [delta.BATCH_COLUMN]).drop(delta.BATCH_COLUMN)
+    rows = delta.read_rows(spark, alert_log, ALERT_LINE_SCHEMA)
+    return _latest_lines(rows).drop(delta.BATCH_COLUMN)
+
+
+def compact_live_feed(spark, counters: str, alert_log: str) -> None:
+    """Fold the counter table and the alert log up to their latest micro-batch."""
+    delta.compact(spark, counters, WINDOW_COUNT_SCHEMA, _latest_counters)
+    delta.compact(spark, alert_log, ALERT_LINE_SCHEMA, _latest_lines)
 
 
 def start_click_quality(messages: DataFrame, reports: str, checkpoint: str,

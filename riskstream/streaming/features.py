@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import features as feature_ops
@@ -29,10 +30,16 @@ def start_feature_snapshot(feature_rows: DataFrame, snapshot: str, checkpoint: s
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """The online snapshot: best feature row per user over every batch written."""
-    rows = delta.read_deltas(spark, snapshot, FEATURE_SNAPSHOT_SCHEMA).drop(delta.BATCH_COLUMN)
+    rows = delta.read_rows(spark, snapshot, FEATURE_SNAPSHOT_SCHEMA).drop(delta.BATCH_COLUMN)
     return feature_ops.latest_features(rows)
 
 
-def compact_snapshot(spark: SparkSession, snapshot: str, target: str) -> None:
-    """Fold the snapshot's batches into one table at ``target`` for cheaper reads."""
-    read_snapshot(spark, snapshot).write.mode("overwrite").parquet(target)
+def _best_rows(rows: DataFrame) -> DataFrame:
+    best = feature_ops.latest_features(rows.drop(delta.BATCH_COLUMN))
+    last = rows.groupBy("user_id").agg(F.max(delta.BATCH_COLUMN).alias(delta.BATCH_COLUMN))
+    return best.join(last, "user_id")
+
+
+def compact_snapshot(spark: SparkSession, snapshot: str) -> None:
+    """Fold the snapshot's batches up to the latest one, for cheaper reads."""
+    delta.compact(spark, snapshot, FEATURE_SNAPSHOT_SCHEMA, _best_rows)

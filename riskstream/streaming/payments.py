@@ -73,15 +73,27 @@ def read_alert_table(spark: SparkSession, table: str) -> DataFrame:
     """The alert table: stored base upserted with the latest alert per id from every batch."""
     paths = alert_table_paths(table)
     base = spark.read.schema(tables.ALERT_SCHEMA).parquet(paths["base"])
-    rows = delta.read_deltas(spark, table, ALERT_DELTA_SCHEMA)
-    order = F.struct("broker_ts", "kafka_partition", "kafka_offset")
-    payload = F.struct(*payment_ops.ALERT_COLUMNS[1:])
-    incoming = (rows.groupBy("transaction_id")
-                .agg(F.max_by(payload, order).alias("a"), F.min("stored_at").alias("first_stored"))
-                .select("transaction_id", "a.*", "first_stored"))
+    rows = delta.read_rows(spark, table, ALERT_DELTA_SCHEMA)
+    incoming = _fold_alerts(rows).withColumnRenamed("stored_at", "first_stored")
     return _upsert_with_first_stored(base, incoming)
 
 
+def _fold_alerts(rows: DataFrame) -> DataFrame:
+    """Per transaction id: the alert of the latest payment, first time stored, last batch."""
+    order = F.struct("broker_ts", "kafka_partition", "kafka_offset")
+    payload = F.struct(*payment_ops.ALERT_COLUMNS[1:], "broker_ts", "kafka_partition",
+                       "kafka_offset")
+    return (rows.groupBy("transaction_id")
+            .agg(F.max_by(payload, order).alias("a"), F.min("stored_at").alias("stored_at"),
+                 F.max(delta.BATCH_COLUMN).alias(delta.BATCH_COLUMN))
+            .select("transaction_id", "a.*", "stored_at", delta.BATCH_COLUMN))
+
+
+def compact_alert_table(spark: SparkSession, table: str) -> None:
+    """Fold the alert table's batches up to the latest one, for cheaper reads."""
+    delta.compact(spark, table, ALERT_DELTA_SCHEMA, _fold_alerts)
+
+
 def _upsert_with_first_stored(base: DataFrame, incoming: DataFrame) -> DataFrame:
     s = base.withColumn("_stored", F.lit(True)).alias("s")
     i = incoming.withColumn("_incoming", F.lit(True)).alias("i")

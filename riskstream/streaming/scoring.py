@@ -63,5 +63,14 @@ def start_transaction_scoring(requests: DataFrame, load_counters: TableLoader,
 
 def read_decisions(spark: SparkSession, decisions: str) -> DataFrame:
     """Latest decision per request_id."""
-    rows = delta.read_deltas(spark, decisions, DECISION_SCHEMA)
-    return delta.latest_per_key(rows, ["request_id"], [delta.BATCH_COLUMN]).drop(delta.BATCH_COLUMN)
+    rows = delta.read_rows(spark, decisions, DECISION_SCHEMA)
+    return _latest_decisions(rows).drop(delta.BATCH_COLUMN)
+
+
+def _latest_decisions(rows: DataFrame) -> DataFrame:
+    return delta.latest_per_key(rows, ["request_id"], [delta.BATCH_COLUMN])
+
+
+def compact_decisions(spark: SparkSession, decisions: str) -> None:
+    """Fold the decision table up to its latest micro-batch."""
+    delta.compact(spark, decisions, DECISION_SCHEMA, _latest_decisions)

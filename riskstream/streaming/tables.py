@@ -11,6 +11,7 @@ folds everything into a new base folder for later readers.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from typing import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,51 @@ def read_deltas(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
+COMPACTED = "compacted"
+
+
+def last_compaction(spark: SparkSession, table: str) -> int | None:
+    """The batch id up to which the table was last compacted, if ever."""
+    try:
+        folds = spark.read.parquet(f"{table}/{COMPACTED}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if "upto" not in folds.columns:
+        return None
+    return folds.agg(F.max("upto")).first()[0]
+
+
+def read_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Every live row of a delta table: its newest compaction plus the deltas written after it."""
+    deltas = read_deltas(spark, table, schema)
+    upto = last_compaction(spark, table)
+    if upto is None:
+        return deltas
+    base = spark.read.schema(deltas.schema).parquet(f"{table}/{COMPACTED}/upto={upto}")
+    return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > upto))
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType,
+            reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the table's rows up to its latest batch into a new compaction folder.
+
+    ``reduce`` maps the rows (with ``batch_id``) to the rows worth keeping,
+    in the same layout; readers then read the compaction and only the deltas
+    written after it.  Earlier folders are left in place, and a batch
+    replayed after compaction rewrites the same rows, so the result of a read
+    does not change.  Returns the batch id compacted up to.
+    """
+    rows = read_rows(spark, table, schema)
+    upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    kept = reduce(rows.where(F.col(BATCH_COLUMN) <= upto)).select(*rows.columns)
+    kept.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={int(upto)}")
+    return int(upto)
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (an aggregate, skew-safe)."""
     value_cols = [c for c in rows.columns if c not in keys]

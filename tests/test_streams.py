@@ -185,3 +185,44 @@ def test_alert_stream_upserts_with_first_timestamp(spark, scratch):
     again = {r.transaction_id: (r.user_id, r.alert_timestamp) for r in
              payment_stream.read_alert_table(spark, table).collect()}
     assert again == got
+
+
+def test_compaction_keeps_reads_unchanged(spark, scratch):
+    landing = Landing(spark, scratch, "click_messages")
+    landing.add_clicks(BURST_A)
+    landing.add_clicks([("user_B", "click", 3), ("user_A", "click", 9)])
+    counters, log, ck = (os.path.join(scratch, n) for n in ("counters", "log", "ck"))
+    click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
+
+    def snapshot():
+        return (sorted(map(tuple, click_stream.read_counters(spark, counters).collect())),
+                sorted(map(tuple, click_stream.read_alert_log(spark, log).collect())))
+
+    before = snapshot()
+    click_stream.compact_live_feed(spark, counters, log)
+    assert snapshot() == before
+    landing.add_clicks([("user_A", "click", 25), ("user_C", "click", 26)])
+    click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
+    counts, lines = snapshot()
+    assert {(r[0], r[3]) for r in counts} == {("user_A", 1), ("user_B", 1), ("user_C", 1)}
+    assert [r[3] for r in lines] == ["2026-06-14 10:00:10|user_A|12"]
+    click_stream.compact_live_feed(spark, counters, log)
+    assert snapshot() == (counts, lines)
+
+
+def test_alert_table_compaction(spark, scratch):
+    catalog = os.path.join(scratch, "catalog")
+    spark.createDataFrame([(1, "p", "c", 10.0, 0.9)], PRODUCTS).write.parquet(catalog)
+    landing = Landing(spark, scratch, "payment_messages")
+    pay = '{"transaction_id": "%s", "user_id": "%s", "product_id": 1, "amount": 6000.0, "timestamp": 1}'
+    landing.add_rows([(0, 1, T0, pay % ("t1", "a"))], MESSAGE_SCHEMA)
+    table, ck = os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
+    payment_stream.ensure_alert_table(spark, table)
+    loader = payment_stream.catalog_loader(spark, catalog)
+    payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck).awaitTermination()
+    first = {r.transaction_id: tuple(r) for r in payment_stream.read_alert_table(spark, table).collect()}
+    payment_stream.compact_alert_table(spark, table)
+    landing.add_rows([(0, 2, T0 + dt.timedelta(1), pay % ("t1", "b"))], MESSAGE_SCHEMA)
+    payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck).awaitTermination()
+    got = {r.transaction_id: tuple(r) for r in payment_stream.read_alert_table(spark, table).collect()}
+    assert got["t1"][1] == "b" and got["t1"][-1] == first["t1"][-1]   # first stored time kept
