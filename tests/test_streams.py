@@ -226,3 +226,30 @@ def test_alert_table_compaction(spark, scratch):
     payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck).awaitTermination()
     got = {r.transaction_id: tuple(r) for r in payment_stream.read_alert_table(spark, table).collect()}
     assert got["t1"][1] == "b" and got["t1"][-1] == first["t1"][-1]   # first stored time kept
+
+
+def test_alert_summary_figures_follow_each_refresh(spark, scratch):
+    from riskstream.operators import alerts as alert_ops
+    from riskstream.streaming import alerts as alert_stream
+
+    landing = Landing(spark, scratch, "alert_log")
+    schema = "list_pos bigint, line string"
+    batches = [["t|b|1", "t|a|2", "x"], ["t|a|3", "t|c|1", "t|c|1"], ["t|b|1", "t|b|9", "t|d|1"], []]
+    per_user, figures, ck = (os.path.join(scratch, n) for n in ("per_user", "figures", "ck"))
+    seen = []
+    pos = 0
+    for lines in batches:
+        if lines:
+            landing.add_rows([(pos + i, line) for i, line in enumerate(lines)], schema)
+            pos += len(lines)
+        seen += lines
+        q = alert_stream.start_alert_summary(stream_table(spark, scratch, "alert_log", 1),
+                                             per_user, figures, ck)
+        q.processAllAvailable()
+        q.stop()
+        expected_users = alert_ops.alerts_per_user(alert_ops.parse_alert_lines(
+            spark.createDataFrame(list(enumerate(seen)), schema)))
+        assert sorted(map(tuple, alert_stream.read_per_user(spark, per_user).collect())) == \
+            sorted(map(tuple, expected_users.collect()))
+        expected = [tuple(r) for r in alert_ops.alert_figures(expected_users).collect()]
+        assert [tuple(r) for r in alert_stream.read_figures(spark, figures).collect()] == expected
