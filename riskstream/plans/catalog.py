@@ -7,23 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from riskstream.operators import catalog as catalog_ops
 from riskstream.plans.common import prepare, with_ctes
 from riskstream.session import run_folder
-from riskstream.sources import sinks, tables
+from riskstream.sources import tables
+from riskstream.streaming import catalog as catalog_stream
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Apply recorded edits to the product table by key and write the resulting table.
+    """Load recorded product edits into the product table and write the resulting table.
 
-    The product table is created empty if it does not exist; the current
-    products are the landed catalog.  The result is written to a new folder
-    (``target`` or a fresh folder below the checkpoint root) and read back.
+    The product table (``target``, or a fresh folder below the checkpoint
+    root) is created from the landed catalog if it does not exist; the edits
+    are added as one load, and the resolved table (each product's latest
+    edit, or its catalog row) is written to the table's ``current`` folder
+    and returned as written.  Loading the same edits again changes nothing.
     """
     prepare(spark)
-    target = target or run_folder(spark, "product_table")
-    sinks.ensure_table(spark, f"{target}/current", tables.PRODUCT_SCHEMA)
-    current = tables.read_products(spark, base_dir)
-    updated = catalog_ops.upsert_products(current, tables.read_catalog_updates(spark, base_dir))
-    sinks.write_table(updated, f"{target}/next")
-    return spark.read.schema(tables.PRODUCT_SCHEMA).parquet(f"{target}/next")
+    table = target or run_folder(spark, "product_table")
+    catalog_stream.ensure_product_table(spark, table, seed=tables.read_products(spark, base_dir))
+    catalog_stream.load_edits(spark, table, tables.read_catalog_updates(spark, base_dir))
+    return catalog_stream.publish_product_table(spark, table)
 
 
 def catalog_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from riskstream.plans.common import prepare
 from riskstream.session import run_folder
 from riskstream.sources import tables
 from riskstream.streaming import alerts as alert_stream
+from riskstream.streaming import catalog as catalog_stream
 from riskstream.streaming import clicks as click_stream
 from riskstream.streaming import features as feature_stream
 from riskstream.streaming import payments as payment_stream
@@ -89,13 +90,10 @@ def feature_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_stream.read_snapshot(spark, f"{folder}/snapshot")
 
 
-def _alert_stream(spark: SparkSession, base_dir: str, folder: str,
-                  updates_table: str | None) -> DataFrame:
+def _alert_stream(spark: SparkSession, base_dir: str, folder: str, loader) -> DataFrame:
     table = f"{folder}/alerts"
     payment_stream.ensure_alert_table(spark, table,
                                       seed=tables.read_alert_archive(spark, base_dir))
-    loader = payment_stream.catalog_loader(spark, tables.table_path(base_dir, "product_catalog"),
-                                           updates_table)
     q = payment_stream.start_fraud_alerts(stream_table(spark, base_dir, "payment_messages"),
                                           loader, table, f"{folder}/checkpoint")
     _finish(q)
@@ -105,18 +103,20 @@ def _alert_stream(spark: SparkSession, base_dir: str, folder: str,
 def fraud_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert table after the payment topic has been streamed into the stored alerts."""
     prepare(spark)
-    return _alert_stream(spark, base_dir, run_folder(spark, "fraud_alerts"), None)
+    loader = payment_stream.catalog_loader(spark, tables.table_path(base_dir, "product_catalog"))
+    return _alert_stream(spark, base_dir, run_folder(spark, "fraud_alerts"), loader)
 
 
 def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The alert table when catalog edits stream into the product lookup as they arrive."""
+    """The alert table when catalog edits stream into the product table as they arrive."""
     prepare(spark)
     folder = run_folder(spark, "fraud_alerts_live_catalog")
-    updates_table = f"{folder}/catalog_edits"
-    feed = payment_stream.start_catalog_feed(stream_table(spark, base_dir, "catalog_updates"),
-                                             updates_table, f"{folder}/catalog_checkpoint")
+    products = f"{folder}/products"
+    catalog_stream.ensure_product_table(spark, products, seed=tables.read_products(spark, base_dir))
+    feed = catalog_stream.start_catalog_feed(stream_table(spark, base_dir, "catalog_updates"),
+                                             products, f"{folder}/catalog_checkpoint")
     _finish(feed)
-    return _alert_stream(spark, base_dir, folder, updates_table)
+    return _alert_stream(spark, base_dir, folder, catalog_stream.product_table_loader(products))
 
 
 def transaction_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskstream.operators import catalog as catalog_ops
 from riskstream.operators import payments as payment_ops
 from riskstream.sources import messages, sinks, tables
 from riskstream.streaming import tables as delta
-from riskstream.streaming.schemas import ALERT_DELTA_SCHEMA, PRODUCT_DELTA_SCHEMA
+from riskstream.streaming.schemas import ALERT_DELTA_SCHEMA
 
 ProductLoader = Callable[[SparkSession], DataFrame]
 
@@ -107,26 +106,8 @@ def _upsert_with_first_stored(base: DataFrame, incoming: DataFrame) -> DataFrame
     return joined.select(*cols)
 
 
-def catalog_loader(spark: SparkSession, catalog_path: str,
-                   updates_table: str | None = None) -> ProductLoader:
-    """Load the product table as it stands now: the catalog plus every edit applied so far."""
+def catalog_loader(spark: SparkSession, catalog_path: str) -> ProductLoader:
+    """Load a plain catalog table as it stands when each micro-batch runs."""
     def load(session: SparkSession) -> DataFrame:
-        current = session.read.schema(tables.PRODUCT_SCHEMA).parquet(catalog_path)
-        if updates_table is None:
-            return current
-        edits = delta.read_deltas(session, updates_table, PRODUCT_DELTA_SCHEMA) \
-            .drop(delta.BATCH_COLUMN)
-        return catalog_ops.upsert_products(current, edits)
+        return session.read.schema(tables.PRODUCT_SCHEMA).parquet(catalog_path)
     return load
-
-
-def start_catalog_feed(updates: DataFrame, updates_table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Land catalog edits as they arrive, so the next payment batch's lookup sees them."""
-    def land(batch: DataFrame, batch_id: int) -> None:
-        delta.write_batch(batch.select(*PRODUCT_DELTA_SCHEMA.fieldNames()), updates_table,
-                          batch_id)
-
-    writer = (updates.writeStream.outputMode("append").foreachBatch(land)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()

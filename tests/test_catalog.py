@@ -41,3 +41,20 @@ def test_versions_and_state(spark):
                                  "product_id int, t timestamp")
     state = {(r.product_id, r.t): r.name for r in catalog_ops.product_state_at(rows, versions, "t").collect()}
     assert state == {(1, T[1]): "a", (1, T[2]): "y", (1, T[6]): "z", (9, T[4]): "n", (1, None): "a"}
+
+
+def test_product_table_loads_and_feed(spark, scratch):
+    from riskstream.streaming import catalog as product_table
+
+    table = f"{scratch}/products"
+    product_table.ensure_product_table(spark, table, spark.createDataFrame(
+        [(1, "a", "c", 1.0, 0.1), (2, "b", "c", 2.0, 0.2)], PROD))
+    edits = spark.createDataFrame([(7, 1, "A", "c", 1.5, 0.6, T[3]), (8, 3, "n", "c", 3.0, 0.3, T[1])], UPD)
+    assert product_table.load_edits(spark, table, edits) == 0
+    first = sorted(map(tuple, product_table.publish_product_table(spark, table).collect()))
+    assert product_table.load_edits(spark, table, edits) == 1       # the same edits again
+    assert sorted(map(tuple, product_table.read_product_table(spark, table).collect())) == first
+    older = spark.createDataFrame([(9, 1, "old", "c", 1.0, 0.1, T[2])], UPD)   # recorded late
+    product_table.load_edits(spark, table, older)
+    got = {r.product_id: r.name for r in product_table.read_product_table(spark, table).collect()}
+    assert got == {1: "A", 2: "b", 3: "n"}
