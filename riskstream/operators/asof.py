@@ -42,6 +42,11 @@ _BUCKET = "_asof_bucket"
 _TIME = "_asof_time"
 _MATCH = "_asof_match"
 _WITHIN = "_asof_within"
+_SALT = "_asof_salt"
+_SALTS = "_asof_salts"
+
+# Left rows of one (key, bucket) above which the group is split into salts.
+HOT_GROUP_ROWS = 1_000_000
 
 
 def _bucket_of(time_col: Column, bucket_seconds: int) -> Column:
@@ -50,7 +55,8 @@ def _bucket_of(time_col: Column, bucket_seconds: int) -> Column:
 
 def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
                 right_time: str, values: list[str], match_time: str,
-                ttl_seconds: float | None = None, bucket_seconds: int = 3600) -> DataFrame:
+                ttl_seconds: float | None = None, bucket_seconds: int = 3600,
+                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Attach to every left row the latest right row with the same ``by`` values.
 
     Parameters
@@ -69,6 +75,8 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str
     bucket_seconds:
         Without a TTL, the width of the time buckets that bound one task's
         share of a hot key.  With a TTL the buckets are one TTL wide.
+    hot_rows:
+        A (key, bucket) with more left rows than this is split into salts.
 
     Every left row is returned once, with nulls when nothing matches (or its
     time or key is null).  Right rows with a null time are never used.
@@ -79,9 +87,9 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str
             raise ValueError(f"column {name!r} exists on the left side")
     if ttl_seconds is not None:
         return _asof_within_ttl(left, right, by, left_time, right_time, values, match_time,
-                                ttl_seconds)
-    return _asof_unbounded(left, right, by, left_time, right_time, values, match_time,
-                           bucket_seconds)
+                                ttl_seconds, hot_rows)
+    side = AsofSide(right, right_time, tuple(values), match_time)
+    return asof_latest_many(left, by, left_time, [side], bucket_seconds, hot_rows)
 
 
 def _tagged(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,
@@ -114,13 +122,36 @@ def _best_per_time(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by, _BUCKET, _TIME).agg(F.max(_MATCH).alias(_MATCH))
 
 
-def _running_best(both: DataFrame, by: list[str]) -> DataFrame:
+def _split_hot_groups(both: DataFrame, by: list[str], hot_rows: int) -> DataFrame:
+    """Add a salt that splits (key, bucket) groups with more than ``hot_rows`` left rows.
+
+    A hot group is cut into ``ceil(rows / hot_rows)`` salts: each left row
+    goes to one salt by hash, and the group's right rows are copied to every
+    salt, so each salt still sees all the right rows it needs.  The list of
+    hot groups has at most ``left rows / hot_rows`` entries (a million left
+    rows per entry by default), which bounds its broadcast; in most data it is
+    empty.
+    """
+    left_rows = both.where(F.col(_SIDE) == 1)
+    hot = (left_rows.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows)
+           .select(*by, _BUCKET, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias(_SALTS)))
+    salts = F.coalesce(F.col(_SALTS), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in both.columns])
+    salt = F.explode(F.when(F.col(_SIDE) == 1, F.array(F.pmod(row_hash, salts).cast("int")))
+                     .otherwise(F.sequence(F.lit(0), salts - 1)))
+    return (both.join(F.broadcast(hot), [*by, _BUCKET], "left")
+            .withColumn(_SALT, salt).drop(_SALTS))
+
+
+def _running_best(both: DataFrame, by: list[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Left rows with the best right row at or before them in their (key, bucket)."""
-    running = (Window.partitionBy(*by, _BUCKET).orderBy(_TIME, _SIDE)
+    salted = _split_hot_groups(both, by, hot_rows)
+    running = (Window.partitionBy(*by, _BUCKET, _SALT).orderBy(_TIME, _SIDE)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (both.withColumn(_WITHIN, F.max(_MATCH).over(running))
+    return (salted.withColumn(_WITHIN, F.max(_MATCH).over(running))
             .where(F.col(_SIDE) == 1)
-            .drop(_SIDE, _MATCH))
+            .drop(_SIDE, _MATCH, _SALT))
 
 
 def _expand(df: DataFrame, left_cols: list[str], best: Column, values: list[str],
@@ -131,27 +162,24 @@ def _expand(df: DataFrame, left_cols: list[str], best: Column, values: list[str]
                       F.col(_MATCH)[_TIME].alias(match_time))
 
 
-def _asof_within_ttl(left, right, by, left_time, right_time, values, match_time, ttl_seconds):
+def _asof_within_ttl(left, right, by, left_time, right_time, values, match_time, ttl_seconds,
+                     hot_rows=HOT_GROUP_ROWS):
     width = int(ttl_seconds * 1_000_000)
     if width <= 0:
         raise ValueError("ttl_seconds must be positive")
     own = F.floor(F.unix_micros(F.col(right_time)) / F.lit(width))
     # Each right row also serves the next bucket (one TTL later).
     right_twice = right.withColumn("_asof_shift", F.explode(F.array(F.lit(0), F.lit(1))))
-    both = _tagged(left, right_twice, by, left_time, right_time, values,
-                   F.floor(F.unix_micros(F.col(left_time)) / F.lit(width)),
-                   own + F.col("_asof_shift"))
-    within = _running_best(both, by)
+    # The union is read twice (hot-group count, window), so it is written once.
+    both = materialize(_tagged(left, right_twice, by, left_time, right_time, values,
+                               F.floor(F.unix_micros(F.col(left_time)) / F.lit(width)),
+                               own + F.col("_asof_shift")), "asof_input")
+    within = _running_best(both, by, hot_rows)
     oldest = F.unix_micros(F.col(_TIME)) - F.lit(width)
     best = F.when(F.unix_micros(F.col(_WITHIN)[_TIME]) >= oldest, F.col(_WITHIN))
     return _expand(within, left.columns, best, values, match_time)
 
 
-def _asof_unbounded(left, right, by, left_time, right_time, values, match_time, bucket_seconds):
-    side = AsofSide(right, right_time, tuple(values), match_time)
-    return asof_latest_many(left, by, left_time, [side], bucket_seconds)
-
-
 @dataclass(frozen=True)
 class AsofSide:
     """One right side of ``asof_latest_many``: its rows, time column, values and match-time name."""
@@ -163,7 +191,7 @@ class AsofSide:
 
 
 def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list[AsofSide],
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     bucket_seconds: int = 3600, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """As-of join of one left side to several right sides in a single pass, without a TTL.
 
     All sides are unioned into one table (each right side in its own match
@@ -211,12 +239,12 @@ def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list
     # the shared checkpoint folder rather than computed twice.
     both = materialize(union, "asof_input")
 
-    running = (Window.partitionBy(*by, _BUCKET).orderBy(_TIME, _SIDE)
+    running = (Window.partitionBy(*by, _BUCKET, _SALT).orderBy(_TIME, _SIDE)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = both
+    within = _split_hot_groups(both, by, hot_rows)
     for m in match_cols:
         within = within.withColumn(f"{m}_within", F.max(m).over(running))
-    within = within.where(F.col(_SIDE) == 1).drop(_SIDE, *match_cols)
+    within = within.where(F.col(_SIDE) == 1).drop(_SIDE, _SALT, *match_cols)
 
     # Best right row of all earlier buckets of the same key, per side; the
     # summary has one row per (key, bucket) present on any side.

@@ -136,3 +136,33 @@ def test_request_ids_are_stripped_and_blank_ones_dropped(spark):
                                "request_id bigint, requested_at timestamp, user_input string")
     got = {r.request_id: r.user_id for r in feature_ops.clean_requests(df).collect()}
     assert got == {1: "user_1", 2: "user_2", 6: "user 6", 7: "USER_7"}
+
+
+def _brute_asof(rows, reqs, ttl):
+    def order(r):
+        return (r[4], *[(v is not None, v) for v in r[1:4]])
+
+    want = {}
+    for rid, user, t in reqs:
+        cands = [r for r in rows if r[0] == user and r[4] is not None and r[4] <= t
+                 and (ttl is None or t - dt.timedelta(seconds=ttl) <= r[4])]
+        best = max(cands, key=order) if cands else None
+        want[rid] = (best[1], best[2], best[3], best[4]) if best else (None, None, None, None)
+    return want
+
+
+def test_hot_groups_are_split_without_changing_results(spark):
+    hist, rows = random_history(spark, 5, n=400)
+    rng = random.Random(6)
+    reqs = [(i, "hot" if i % 2 else f"u{rng.randrange(12)}",
+             at(rng.randrange(0, 100)) + dt.timedelta(minutes=rng.randrange(60)))
+            for i in range(300)]
+    ents = spark.createDataFrame(reqs, "request_id bigint, user_id string, requested_at timestamp")
+    right = hist.select("user_id", "click_count", "is_blocked", "blocking_reason", "event_timestamp")
+    for ttl in (86400, None):
+        out = asof_latest(ents, right, ["user_id"], "requested_at", "event_timestamp",
+                          ["click_count", "is_blocked", "blocking_reason"], "feature_time",
+                          ttl_seconds=ttl, bucket_seconds=6 * 3600, hot_rows=3)
+        got = {r.request_id: (r.click_count, r.is_blocked, r.blocking_reason, r.feature_time)
+               for r in out.collect()}
+        assert got == _brute_asof(rows, reqs, ttl), ttl
