@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,15 +71,30 @@ def last_cut_point(spark: SparkSession, snapshot_path: str) -> datetime | None:
     return spark.read.parquet(snapshot_path).agg(F.max("materialized_until")).first()[0]
 
 
+def latest_step(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """The newest stored step of an incremental snapshot folder, if any."""
+    try:
+        steps = spark.read.parquet(target).select("step").distinct()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = steps.agg(F.max("step")).first()[0]
+    return None if last is None else (int(last), f"{target}/step={int(last):05d}")
+
+
 def feature_materialize_incremental(spark: SparkSession, base_dir: str,
                                     start: datetime | None = None,
                                     cut_points: list[datetime] | None = None,
                                     target: str | None = None) -> DataFrame:
     """Fold the history into the snapshot in steps; the end state equals one full run.
 
-    Without explicit cut points the history's span is split into four
-    steps ending at its latest event time.  Each step reads the stored
-    snapshot of the previous one, so lineage never grows across steps.
+    Each step writes the snapshot with the cut point it covers to
+    ``<target>/step=N``.  When ``target`` already holds steps, the job resumes
+    after the last recorded cut point and ignores cut points at or before it.
+    Without explicit cut points the history's span is split into four steps
+    ending at its latest event time.  Each step reads the stored snapshot of
+    the previous one, so lineage never grows across steps.
     """
     hist = history(spark, base_dir)
     if cut_points is None:
@@ -89,10 +105,14 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str,
             lo = start or lo
             cut_points = [lo + (hi - lo) * i / 4 for i in range(1, 4)] + [hi]
     target = target or run_folder(spark, "feature_snapshot_steps")
-    snapshot_path = None
-    since = None
-    for i, cut in enumerate(cut_points):
-        step_path = f"{target}/step={i:05d}"
+    found = latest_step(spark, target)
+    step, snapshot_path = (found if found else (-1, None))
+    since = last_cut_point(spark, snapshot_path) if snapshot_path else None
+    for cut in cut_points:
+        if since is not None and cut <= since:
+            continue
+        step += 1
+        step_path = f"{target}/step={step:05d}"
         refresh_snapshot(spark, hist, snapshot_path, since, cut, step_path, start=start)
         snapshot_path, since = step_path, last_cut_point(spark, step_path)
     if snapshot_path is None:

@@ -166,3 +166,22 @@ def test_hot_groups_are_split_without_changing_results(spark):
         got = {r.request_id: (r.click_count, r.is_blocked, r.blocking_reason, r.feature_time)
                for r in out.collect()}
         assert got == _brute_asof(rows, reqs, ttl), ttl
+
+
+def test_incremental_job_resumes_after_recorded_cut(spark, data_root, scratch):
+    import os
+
+    from riskstream.plans import features as feature_jobs
+
+    base = os.path.join(data_root, "sf0.01")
+    hist = feature_jobs.history(spark, base)
+    lo, hi = hist.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+    mid = lo + (hi - lo) / 2
+    target = f"{scratch}/snapshot"
+    feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid], target=target)
+    assert feature_jobs.last_cut_point(spark, f"{target}/step=00000") == mid
+    resumed = feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid, hi],
+                                                           target=target)
+    assert feature_jobs.latest_step(spark, target)[0] == 1        # only the new cut ran
+    full = feature_ops.latest_features(hist)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, full.collect()))
