@@ -41,11 +41,14 @@ def alert_report_job(spark: SparkSession, base_dir: str, target: str | None = No
     (a fresh folder below the checkpoint root when not given); the figures are
     returned.
     """
-    alerts = parsed_alerts(spark, base_dir)
-    figures = alert_ops.alert_figures(alert_ops.alerts_per_user(alerts))
-    target = target or run_folder(spark, "alert_report")
-    sinks.write_table(alert_ops.alert_listing(alerts), f"{target}/listing")
-    sinks.write_table(figures, f"{target}/figures")
+    alerts = parsed_alerts(spark, base_dir).persist()
+    try:
+        figures = alert_ops.alert_figures(alert_ops.alerts_per_user(alerts))
+        target = target or run_folder(spark, "alert_report")
+        sinks.write_table(alert_ops.alert_listing(alerts), f"{target}/listing")
+        sinks.write_table(figures, f"{target}/figures")
+    finally:
+        alerts.unpersist()
     return spark.read.parquet(f"{target}/figures")
 
 
