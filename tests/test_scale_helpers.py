@@ -26,3 +26,19 @@ def test_spread_only_when_the_scan_has_fewer_splits_than_cores(spark):
     many = spark.range(0, 1000, numPartitions=cores * 2).selectExpr(
         "0 AS kafka_partition", "id AS kafka_offset")
     assert spread_scan(many) is many
+
+
+def test_replayed_batch_replaces_its_rows(spark, scratch):
+    from pyspark.sql import types as T
+
+    from riskstream.streaming import tables as delta
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = f"{scratch}/t"
+    delta.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    delta.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
+    delta.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)   # the replay
+    rows = delta.read_rows(spark, table, schema)
+    assert rows.count() == 3
+    latest = delta.latest_per_key(rows, ["k"], [delta.BATCH_COLUMN])
+    assert sorted((r.k, r.v) for r in latest.collect()) == [("a", 2), ("b", 1)]
