@@ -10,6 +10,7 @@ folds everything into a new base folder for later readers.
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 from typing import Callable
 
@@ -121,3 +122,23 @@ def start(writer, spark: SparkSession, trigger: dict | None, partitions: int | N
     """Apply the trigger and start the query with the given state partitioning."""
     with state_partitions(spark, partitions):
         return writer.trigger(**(trigger or default_trigger or {"availableNow": True})).start()
+
+
+def stop_when_idle(query, timeout_seconds: float = 60.0, poll_seconds: float = 0.2) -> bool:
+    """Stop a streaming query between micro-batches rather than in the middle of one.
+
+    Waits until no trigger is running (or the timeout passes), then stops the
+    query.  A batch cut off mid-way is simply rerun after a restart, since its
+    outputs are replaced by batch id; waiting only avoids the wasted work.
+    Returns True when the query was idle when stopped.
+    """
+    deadline = time.monotonic() + timeout_seconds
+    idle = False
+    while query.isActive and time.monotonic() < deadline:
+        status = query.status
+        if not status.get("isTriggerActive", False) and not status.get("isDataAvailable", False):
+            idle = True
+            break
+        time.sleep(poll_seconds)
+    query.stop()
+    return idle

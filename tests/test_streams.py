@@ -253,3 +253,22 @@ def test_alert_summary_figures_follow_each_refresh(spark, scratch):
             sorted(map(tuple, expected_users.collect()))
         expected = [tuple(r) for r in alert_ops.alert_figures(expected_users).collect()]
         assert [tuple(r) for r in alert_stream.read_figures(spark, figures).collect()] == expected
+
+
+def test_alert_stream_stops_between_batches(spark, scratch):
+    from riskstream.streaming.tables import stop_when_idle
+
+    catalog = os.path.join(scratch, "catalog")
+    spark.createDataFrame([(1, "p", "c", 10.0, 0.9)], PRODUCTS).write.parquet(catalog)
+    landing = Landing(spark, scratch, "payment_messages")
+    pay = '{"transaction_id": "t1", "user_id": "u", "product_id": 1, "amount": 6000.0, "timestamp": 1}'
+    landing.add_rows([(0, 1, T0, pay)], MESSAGE_SCHEMA)
+    table, ck = os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
+    payment_stream.ensure_alert_table(spark, table)
+    loader = payment_stream.catalog_loader(spark, catalog)
+    q = payment_stream.start_fraud_alerts(landing.stream(), loader, table, ck,
+                                          trigger={"processingTime": "1 second"})
+    q.processAllAvailable()
+    assert stop_when_idle(q, timeout_seconds=30)
+    assert not q.isActive
+    assert [r.transaction_id for r in payment_stream.read_alert_table(spark, table).collect()] == ["t1"]
