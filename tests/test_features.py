@@ -185,3 +185,22 @@ def test_incremental_job_resumes_after_recorded_cut(spark, data_root, scratch):
     assert feature_jobs.latest_step(spark, target)[0] == 1        # only the new cut ran
     full = feature_ops.latest_features(hist)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_feature_source_query_and_view_registry(spark, scratch):
+    import json as jsonlib
+
+    import pytest
+
+    hist = spark.createDataFrame([("u", 3, 0, "r", at(1))], HIST)
+    hist.createOrReplaceTempView("feature_history_for_test")
+    rows = feature_ops.feature_source(
+        spark, "SELECT * FROM feature_history_for_test WHERE click_count > 1")
+    assert rows.count() == 1
+    with pytest.raises(ValueError):
+        feature_ops.feature_source(spark, "SELECT user_id FROM feature_history_for_test")
+    feature_ops.register_view(spark, feature_ops.USER_FRAUD_FEATURES, f"{scratch}/registry")
+    stored = spark.read.json(f"{scratch}/registry/user_fraud_features").first()
+    definition = jsonlib.loads(stored.definition)
+    assert definition["keys"] == ["user_id"] and definition["ttl_seconds"] == 86400
+    assert definition["features"] == ["click_count", "is_blocked", "blocking_reason"]
