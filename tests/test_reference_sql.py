@@ -72,3 +72,31 @@ def test_results_are_not_empty(spark, data_root, scale):
     for name in ["fraud_alerts", "bot_windows", "parse_alert_lines", "point_in_time_features",
                  "transaction_scoring_job", "fraud_alerts_asof_catalog"]:
         assert JOBS[name][0](spark, base).count() > 0, name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unique_user_estimate_within_five_percent(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    estimate = alerts.alert_unique_users_approx(spark, base).collect()
+    exact = alerts.alerts_per_user(spark, base).count()
+    assert len(estimate) == 1
+    assert abs(estimate[0].unique_users_estimate - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_alert_feature_rows_follow_the_archive(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from riskstream.sources import tables
+
+    base = os.path.join(data_root, scale)
+    rows = alerts.alert_feature_rows(spark, base)
+    archive = tables.read_alert_archive(spark, base)
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("event_timestamp").alias("stamps"),
+                     F.min("is_blocked").alias("b0"), F.max("is_blocked").alias("b1"),
+                     F.min("click_count").alias("c0"), F.max("click_count").alias("c1")).first()
+    assert stats.n == archive.count() and stats.stamps == 1
+    assert (stats.b0, stats.b1, stats.c0, stats.c1) == (1, 1, 12, 12)
+    got = sorted((r.user_id or "", r.blocking_reason or "") for r in rows.collect())
+    want = sorted((r.user_id or "", r.fraud_reason or "") for r in archive.collect())
+    assert got == want
