@@ -12,6 +12,8 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame building blocks (joins, windows, aggregates).
 * ``plans``     - named jobs that read a table folder and return a result.
 * ``streaming`` - Structured Streaming versions of the continuous jobs.
+
+``python -m riskstream <module>.<job> <table_dir> <output>`` runs one job.
 """
 
 __version__ = "0.1.0"
