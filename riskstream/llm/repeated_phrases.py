@@ -27,6 +27,7 @@ from riskstream.session import materialize
 
 WINDOW_WORDS = 13
 PHRASE_WORDS = (WINDOW_WORDS + 1) // 2
+LETTERS = 3
 # Windows compared by one task at a time (about 40 bytes each).
 GROUP_WINDOWS = 2_000_000
 # Earlier documents per automaton, and the corpus text (in bytes) for which a window may be expected.
@@ -84,23 +85,46 @@ def _deal(groups: int):
 
 
 def _link(table: pa.Table) -> pa.Table:
-    """Links of one group of windows, together with those that came along."""
+    """Links of one group of windows, together with those that came along, packed by the group of the later document."""
     rows = list(zip(table["hashes"].to_pylist(), table["ids"].to_pylist(), table["earlier"].to_pylist()))
     hashes = np.frombuffer(b"".join(h for h, _, _ in rows), np.uint64)
     ids = np.frombuffer(b"".join(i for h, i, _ in rows if h), np.int64)
     later, earlier = _links(ids, _first_holders(hashes, ids)[2])
     found = np.frombuffer(b"".join(i for h, i, _ in rows if not h), np.int64)
-    return pa.table({"later": np.concatenate([later, found]),
-                     "earlier": np.concatenate([earlier, np.frombuffer(b"".join(e for _, _, e in rows), np.int64)])})
+    later = np.concatenate([later, found])
+    earlier = np.concatenate([earlier, np.frombuffer(b"".join(e for _, _, e in rows), np.int64)])
+    groups = table["groups"][0].as_py()
+    order = np.argsort(later % groups, kind="stable")
+    later, earlier = later[order], earlier[order]
+    bounds = np.searchsorted(later % groups, np.arange(groups + 1))
+    used = np.flatnonzero(np.diff(bounds))
+    return pa.table({"group": pa.array(used, pa.int32()),
+                     "later": pa.array([later[bounds[g]:bounds[g + 1]].tobytes() for g in used], pa.binary()),
+                     "earlier": pa.array([earlier[bounds[g]:bounds[g + 1]].tobytes() for g in used], pa.binary())})
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """The distinct links of one group of later documents: copies are found once per group of windows."""
+    later, earlier = _links(*(np.frombuffer(b"".join(table[x].to_pylist()), np.int64) for x in ("later", "earlier")))
+    return pa.table({"later": later, "earlier": earlier})
+
+
+def _spelled(words: Words) -> str:
+    """All words, each written with LETTERS letters of a small alphabet, which keeps the automaton's steps short.
+
+    Beyond two million distinct words spellings repeat, which only adds candidates.
+    """
+    number = np.unique(words.hashes, return_inverse=True)[1]
+    return np.stack([number >> (7 * place) & 127 for place in range(LETTERS)], axis=1).astype(np.uint8).tobytes().decode("ascii")
 
 
-def _automaton(letters: str, words: Words, documents: np.ndarray):
-    """An automaton of the phrases of the given documents; each word is one letter."""
+def _automaton(text: str, words: Words, documents: np.ndarray):
+    """An automaton of the phrases of the given documents."""
     import ahocorasick
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for document in documents:
         for at in range(words.first[document], words.first[document + 1] - PHRASE_WORDS + 1, PHRASE_WORDS):
-            automaton.add_word(letters[at:at + PHRASE_WORDS])
+            automaton.add_word(text[LETTERS * at:LETTERS * (at + PHRASE_WORDS)])
     automaton.make_automaton()
     return automaton
 
@@ -113,17 +137,16 @@ def _locate(table: pa.Table) -> pa.Table:
     earlier, later = np.flatnonzero(table["is_earlier"].to_numpy()), np.flatnonzero(table["is_later"].to_numpy())
     known = np.isin(document[at], earlier)
     sources, first, _ = _first_holders(hashes[known], ids[document[at[known]]])
-    # Beyond a million distinct words letters repeat, which only adds candidates.
-    codes = np.unique(words.hashes, return_inverse=True)[1] % 0xFFFFF + 0x10000
-    letters = codes.astype("<u4").tobytes().decode("utf-32-le")
-    automaton = _automaton(letters, words, earlier)
-    near = np.zeros(len(letters) + WINDOW_WORDS + 1, np.int32)
+    text = _spelled(words)
+    automaton = _automaton(text, words, earlier)
+    near = np.zeros(len(words.hashes) + WINDOW_WORDS + 1, np.int32)
     if len(automaton):
         for row in later:
-            ends = np.fromiter((end for end, _ in automaton.iter(letters, words.first[row], words.first[row + 1])), np.int64)
+            found = automaton.iter(text[LETTERS * words.first[row]:LETTERS * words.first[row + 1]])
+            ends = np.fromiter((end for end, _ in found), np.int64)
+            ends = words.first[row] + ends[ends % LETTERS == LETTERS - 1] // LETTERS
             # Windows that contain the phrase whole begin so far before it.
-            starts = np.maximum(ends - WINDOW_WORDS + 1, words.first[row])
-            np.add.at(near, starts, 1)
+            np.add.at(near, np.maximum(ends - WINDOW_WORDS + 1, words.first[row]), 1)
             np.add.at(near, ends - PHRASE_WORDS + 2, -1)
     candidate = (np.cumsum(near)[at] > 0) if len(at) else np.zeros(0, bool)
     at, hashes = at[candidate], hashes[candidate]
@@ -185,7 +208,9 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     links = materialize(
         rows.where("id IS NOT NULL").select("id", "text")
         .mapInArrow(_deal(groups), "group int, hashes binary, ids binary, earlier binary")
-        .groupBy("group").applyInArrow(_link, "later long, earlier long").distinct(), "repeated-phrases")
+        .withColumn("groups", F.lit(groups))
+        .groupBy("group").applyInArrow(_link, "group int, later binary, earlier binary")
+        .groupBy("group").applyInArrow(_merge, "later long, earlier long"), "repeated-phrases")
     shards = links.select("earlier").distinct().count() // SHARD_DOCUMENTS + 1
     shard = F.pmod(F.xxhash64("earlier"), F.lit(shards)).alias("shard")
     visits = (links.select(F.col("earlier").alias("id"), shard, F.lit(True).alias("is_earlier"), F.lit(False).alias("is_later"))
