@@ -28,6 +28,7 @@ from riskstream.session import materialize
 WINDOW_WORDS = 13
 PHRASE_WORDS = (WINDOW_WORDS + 1) // 2
 LETTERS = 3
+HASH_BYTES = 6
 # Windows compared by one task at a time (about 40 bytes each).
 GROUP_WINDOWS = 2_000_000
 # Earlier documents per automaton, and the corpus text (in bytes) for which a window may be expected.
@@ -57,6 +58,21 @@ def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
     return ordered[starts], least, of
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The lower HASH_BYTES of each hash.
+
+    With the group's number that is 48 bits and more for each further group.  A
+    rare equal pair adds a link that the exact comparison later finds empty.
+    """
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    hashes = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    hashes[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return hashes.view("<u8").reshape(-1)
+
+
 def _deal(groups: int):
     """Window hashes by group, and the links found within a slice (as rows without hashes)."""
 
@@ -67,13 +83,13 @@ def _deal(groups: int):
             ids = batch.column("id").to_numpy()[words.document[at]]
             hashes, first, of = _first_holders(hashes, ids)
             later, earlier = _links(ids, of)
-            group = (hashes >> np.uint64(32)) % np.uint64(groups)
+            group, hashes = hashes % np.uint64(groups), hashes // np.uint64(groups)
             # Ordered by document within a group, equal ids stand together and compress well.
             order = np.lexsort((first, group))
             hashes, first = hashes[order], first[order]
             bounds = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
             used = np.flatnonzero(np.diff(bounds))
-            parts = [(int(g), hashes[bounds[g]:bounds[g + 1]].tobytes(), first[bounds[g]:bounds[g + 1]].tobytes(), b"")
+            parts = [(int(g), _packed(hashes[bounds[g]:bounds[g + 1]]), first[bounds[g]:bounds[g + 1]].tobytes(), b"")
                      for g in used]
             if len(later):
                 parts.append((int(later[0]) % groups, b"", later.tobytes(), earlier.tobytes()))
@@ -87,7 +103,7 @@ def _deal(groups: int):
 def _link(table: pa.Table) -> pa.Table:
     """Links of one group of windows, together with those that came along, packed by the group of the later document."""
     rows = list(zip(table["hashes"].to_pylist(), table["ids"].to_pylist(), table["earlier"].to_pylist()))
-    hashes = np.frombuffer(b"".join(h for h, _, _ in rows), np.uint64)
+    hashes = _unpacked(b"".join(h for h, _, _ in rows))
     ids = np.frombuffer(b"".join(i for h, i, _ in rows if h), np.int64)
     later, earlier = _links(ids, _first_holders(hashes, ids)[2])
     found = np.frombuffer(b"".join(i for h, i, _ in rows if not h), np.int64)
@@ -218,9 +234,12 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
                                         F.lit(True).alias("is_later")))
               .groupBy("id", "shard").agg(F.max("is_earlier").alias("is_earlier"), F.max("is_later").alias("is_later"))
               .groupBy("id").agg(F.collect_list(F.struct("shard", "is_earlier", "is_later")).alias("visits")))
-    ranges = materialize(
-        rows.join(visits, "id").select("id", "text_hash", "text", F.inline("visits"))
-        .groupBy("shard").applyInArrow(_locate, "id long, text_hash long, first long, end long"), "repeated-phrases")
-    cuts = ranges.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
-    return (rows.join(cuts, ["id", "text_hash"], "left").select("id", "text", "ranges")
+    # Both joins take the texts by id alone, so that Spark moves them there once for both.
+    placed = rows.where("id IS NOT NULL")
+    ranges = (placed.join(visits, "id").select("id", "text_hash", "text", F.inline("visits"))
+              .groupBy("shard").applyInArrow(_locate, "id long, text_hash long, first long, end long"))
+    cuts = ranges.groupBy("id").agg(F.collect_set(F.struct("text_hash", "first", "end")).alias("ranges"))
+    own = F.filter("ranges", lambda x: x["text_hash"] == F.col("text_hash")).alias("ranges")
+    return (placed.join(cuts, "id", "left").select("id", "text", own)
+            .unionByName(rows.where("id IS NULL").select("id", "text"), allowMissingColumns=True)
             .mapInArrow(_cut, "id long, n_words long, n_removed long, text string"))
