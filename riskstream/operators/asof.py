@@ -32,6 +32,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +50,7 @@ _SALTS = "_asof_salts"
 
 # Left rows of one (key, bucket) above which the group is split into salts.
 HOT_GROUP_ROWS = 1_000_000
+NULL_KEY_SALTS = 1000
 
 
 def _bucket_of(time_col: Column, bucket_seconds: int) -> Column:
@@ -97,7 +101,8 @@ def _tagged(left: DataFrame, right: DataFrame, by: list[str], left_time: str, ri
     """Union of left rows (side 1) and right rows (side 0) with a bucket and a match struct."""
     left_cols = left.columns
     match_struct = F.struct(F.col(right_time).alias(_TIME), *[F.col(v) for v in values])
-    right_rows = (right.where(F.col(right_time).isNotNull())
+    # A null key matches nothing.
+    right_rows = (right.where(F.col(right_time).isNotNull()).dropna(subset=by)
                   .select(*by, right_bucket.alias(_BUCKET), F.col(right_time).alias(_TIME),
                           match_struct.alias(_MATCH)))
     right_rows = _best_per_time(right_rows, by)
@@ -127,7 +132,8 @@ def _split_hot_groups(both: DataFrame, by: list[str], hot_rows: int) -> DataFram
 
     A hot group is cut into ``ceil(rows / hot_rows)`` salts: each left row
     goes to one salt by hash, and the group's right rows are copied to every
-    salt, so each salt still sees all the right rows it needs.  The list of
+    salt, so each salt still sees all the right rows it needs.  Left rows with a
+    null key need none and are spread over ``NULL_KEY_SALTS``.  The list of
     hot groups has at most ``left rows / hot_rows`` entries (a million left
     rows per entry by default), which bounds its broadcast; in most data it is
     empty.
@@ -138,7 +144,9 @@ def _split_hot_groups(both: DataFrame, by: list[str], hot_rows: int) -> DataFram
            .select(*by, _BUCKET, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias(_SALTS)))
     salts = F.coalesce(F.col(_SALTS), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in both.columns])
-    salt = F.explode(F.when(F.col(_SIDE) == 1, F.array(F.pmod(row_hash, salts).cast("int")))
+    keyless = reduce(or_, [F.col(c).isNull() for c in by])
+    salt = F.explode(F.when(keyless, F.array(F.pmod(row_hash, F.lit(NULL_KEY_SALTS)).cast("int")))
+                     .when(F.col(_SIDE) == 1, F.array(F.pmod(row_hash, salts).cast("int")))
                      .otherwise(F.sequence(F.lit(0), salts - 1)))
     return (both.join(F.broadcast(hot), [*by, _BUCKET], "left")
             .withColumn(_SALT, salt).drop(_SALTS))

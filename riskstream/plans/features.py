@@ -54,33 +54,42 @@ def refresh_snapshot(spark: SparkSession, hist: DataFrame, snapshot_path: str |
                      start: datetime | None = None) -> None:
     """One incremental step: fold rows in ``(since, until]`` into the stored snapshot.
 
-    The step writes the new snapshot to ``target`` with the cut point it
-    covers (``materialized_until``), so the next step starts after it.
+    The new snapshot, which may be empty, goes to ``target``.
     """
     if snapshot_path is None:
         snap = feature_ops.latest_features(hist, start=start, end=until)
     else:
         previous = spark.read.parquet(snapshot_path).select(*feature_ops.SNAPSHOT_COLUMNS)
         snap = feature_ops.fold_features(previous, hist, since, until)
-    stamped = snap.withColumn("materialized_until", F.lit(until).cast("timestamp"))
-    sinks.write_table(stamped, target)
+    sinks.write_table(snap, target)
 
 
-def last_cut_point(spark: SparkSession, snapshot_path: str) -> datetime | None:
-    """The cut point recorded with a stored snapshot."""
-    return spark.read.parquet(snapshot_path).agg(F.max("materialized_until")).first()[0]
+CUT_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
+                           T.StructField("materialized_until", T.TimestampType())])
 
 
-def latest_step(spark: SparkSession, target: str) -> tuple[int, str] | None:
-    """The newest stored step of an incremental snapshot folder, if any."""
+def record_cut_point(spark: SparkSession, target: str, step: int, until: datetime) -> None:
+    """Note that ``step`` is complete and covers the history up to ``until``.
+
+    Kept apart from the snapshot, which has no row to carry it when it is empty.
+    """
+    sinks.write_table(spark.createDataFrame([(step, until)], CUT_SCHEMA), f"{target}/cut_points/{step:05d}")
+
+
+def latest_step(spark: SparkSession, target: str) -> tuple[int, datetime] | None:
+    """The newest complete step of an incremental snapshot folder and its cut point, if any."""
     try:
-        steps = spark.read.parquet(target).select("step").distinct()
+        last = (spark.read.schema(CUT_SCHEMA).parquet(f"{target}/cut_points/*")
+                .orderBy(F.desc("step")).first())
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    last = steps.agg(F.max("step")).first()[0]
-    return None if last is None else (int(last), f"{target}/step={int(last):05d}")
+    return None if last is None else (last["step"], last["materialized_until"])
+
+
+def step_path(target: str, step: int) -> str:
+    return f"{target}/snapshots/{step:05d}"
 
 
 def feature_materialize_incremental(spark: SparkSession, base_dir: str,
@@ -89,8 +98,8 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str,
                                     target: str | None = None) -> DataFrame:
     """Fold the history into the snapshot in steps; the end state equals one full run.
 
-    Each step writes the snapshot with the cut point it covers to
-    ``<target>/step=N``.  When ``target`` already holds steps, the job resumes
+    Each step writes the snapshot to ``<target>/snapshots`` and then the cut
+    point it covers to ``<target>/cut_points``.  When ``target`` already holds steps, the job resumes
     after the last recorded cut point and ignores cut points at or before it.
     Without explicit cut points the history's span is split into four steps
     ending at its latest event time.  Each step reads the stored snapshot of
@@ -106,15 +115,15 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str,
             cut_points = [lo + (hi - lo) * i / 4 for i in range(1, 4)] + [hi]
     target = target or run_folder(spark, "feature_snapshot_steps")
     found = latest_step(spark, target)
-    step, snapshot_path = (found if found else (-1, None))
-    since = last_cut_point(spark, snapshot_path) if snapshot_path else None
+    step, since = found or (-1, None)
+    snapshot_path = step_path(target, step) if found else None
     for cut in cut_points:
         if since is not None and cut <= since:
             continue
         step += 1
-        step_path = f"{target}/step={step:05d}"
-        refresh_snapshot(spark, hist, snapshot_path, since, cut, step_path, start=start)
-        snapshot_path, since = step_path, last_cut_point(spark, step_path)
+        refresh_snapshot(spark, hist, snapshot_path, since, cut, step_path(target, step), start=start)
+        record_cut_point(spark, target, step, cut)
+        snapshot_path, since = step_path(target, step), cut
     if snapshot_path is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     return spark.read.parquet(snapshot_path).select(*feature_ops.SNAPSHOT_COLUMNS)

@@ -58,7 +58,7 @@ def payment_type_conformity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS])
+    value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS], doubles=("amount",))
     return payments(spark, base_dir).select("kafka_partition", "kafka_offset",
                                             value.alias("value"))
 

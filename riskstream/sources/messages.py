@@ -83,6 +83,21 @@ def _typed_value(value: Column, declared: str) -> tuple[Column, Column]:
     return conforms, F.when(~missing & ok, typed)
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _nothing_follows(payload: Column) -> Column:
+    """Whether a payload that begins with a JSON object ends with it.
+
+    The parser stops after the first object.  Without inner braces nothing can
+    follow; other payloads are parsed again as the first element of an array,
+    which then has exactly two.
+    """
+    plain = payload.rlike(r"^\s*\{[^{}]*\}\s*$")
+    closed = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<variant>", _STRICT)
+    return F.when(plain, True).otherwise(F.coalesce(F.size(closed) == 2, F.lit(False)))
+
+
 def decode_messages(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Parse every message once.
 
@@ -93,9 +108,10 @@ def decode_messages(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     Duplicated landings are kept; see ``distinct_messages``.
     """
     parsed = F.from_json(F.col("payload"), _payload_struct(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+                         {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     df = messages.select(*messages.columns, parsed.alias(_PARSED))
-    is_object = F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+    is_object = (F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+                 & _nothing_follows(F.col("payload")))
     cols = [F.col(c) for c in messages.columns] + [is_object.alias("is_object")]
     ok_cols = []
     for name, declared in fields.items():

@@ -17,17 +17,16 @@ from pyspark.sql import types as T
 _NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 
 
-def canonical_json(fields: list[Column]) -> Column:
+def canonical_json(fields: list[Column], doubles: tuple[str, ...] = ()) -> Column:
     """A JSON object with exactly these fields, in order, JSON null for nulls.
 
-    Non-finite doubles are written bare (``NaN``), not as quoted strings, so
-    decoding the message again yields a number.
+    Non-finite values of the fields named in ``doubles`` are written bare
+    (``NaN``), not as quoted strings, so decoding the message again yields a number.
     """
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    for token in _NON_FINITE:
-        # A quoted token directly after a key can only be a written double:
-        # quotes inside string values are escaped.
-        text = F.regexp_replace(text, f'(":)"{token}"([,}}])', f"$1{token}$2")
+    for name in doubles:
+        # Quotes inside string values are escaped, so this can only be the key itself.
+        text = F.regexp_replace(text, f'("{name}":)"({"|".join(_NON_FINITE)})"([,}}])', "$1$2$3")
     return text
 
 

@@ -74,6 +74,8 @@ def start_alert_summary(alert_lines: DataFrame, per_user: str, figures: str, che
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if delta.time_to_compact(batch_id):
+            compact_per_user(session, per_user)
         changed = batch.persist()
         users = changed.select("user_id")
         old_rows = _before(delta.read_rows(session, per_user, USER_ALERTS_SCHEMA), batch_id)
@@ -107,6 +109,6 @@ def read_figures(spark: SparkSession, figures: str) -> DataFrame:
 
 
 def compact_per_user(spark: SparkSession, per_user: str) -> None:
-    """Fold the per-user table's refreshes up to the latest one."""
+    """Fold the per-user table's refreshes before the latest one."""
     delta.compact(spark, per_user, USER_ALERTS_SCHEMA,
                   lambda rows: delta.latest_per_key(rows, ["user_id"], [delta.BATCH_COLUMN]))

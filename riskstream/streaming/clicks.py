@@ -8,7 +8,7 @@ same checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,13 +17,17 @@ from riskstream.operators import clicks as click_ops
 from riskstream.operators import quality
 from riskstream.sources.messages import CLICK_FIELDS, MESSAGE_KEY, decode_messages
 from riskstream.streaming import tables as delta
-from riskstream.streaming.schemas import (ALERT_LINE_SCHEMA, QUALITY_REPORT_SCHEMA,
+from riskstream.streaming.schemas import (ALERT_LINE_SCHEMA, OFFSET_RANGE_SCHEMA, QUALITY_REPORT_SCHEMA,
                                           WINDOW_COUNT_SCHEMA)
 
-# Event time may trail the greatest event time seen by this much.
-LATENESS = "1 second"
-# How long a landed message may trail the newest broker time and still be deduplicated.
-BROKER_LATENESS = "1 hour"
+# Event times are whole seconds and may trail the greatest one seen by one second.  Spark
+# drops a row whose time equals the watermark, so a click counts from the middle of its second
+# and the watermark trails by half a second more: one second behind is kept, two are late, and
+# a window closes when a click one second after its end arrives.
+MIDDLE_OF_SECOND = "INTERVAL 500 MILLISECONDS"
+LATENESS = "1500 milliseconds"
+# Offsets are remembered as ranges that do not cross a multiple of this.
+OFFSET_BLOCK = 100_000
 
 
 _EVENT = "_event_time"
@@ -53,7 +57,7 @@ def event_time_clicks(messages: DataFrame, lateness: str = LATENESS,
                .withColumn("row_time", parse_event_time("event_text")))
     usable = F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("row_time").isNotNull()
     keyed = decoded.withColumn(
-        _EVENT, F.when(usable, F.col("row_time")).otherwise(F.timestamp_seconds(F.lit(0))))
+        _EVENT, F.when(usable, F.col("row_time") + F.expr(MIDDLE_OF_SECOND)).otherwise(F.timestamp_seconds(F.lit(0))))
     return (keyed.withWatermark(_EVENT, lateness)
             .dropDuplicatesWithinWatermark(MESSAGE_KEY)
             .where(usable))
@@ -101,6 +105,8 @@ def start_live_feed(messages: DataFrame, counters: str, alert_log: str, checkpoi
     counts = windowed_counts(event_time_clicks(messages, lateness, partitions))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if delta.time_to_compact(batch_id):
+            compact_live_feed(batch.sparkSession, counters, alert_log)
         batch.persist()
         delta.write_batch(batch, counters, batch_id)
         alerts = (batch.where(F.col("click_count") > max_clicks)
@@ -140,31 +146,52 @@ def compact_live_feed(spark, counters: str, alert_log: str) -> None:
     delta.compact(spark, alert_log, ALERT_LINE_SCHEMA, _latest_lines)
 
 
-def start_click_quality(messages: DataFrame, reports: str, checkpoint: str,
-                        trigger: dict | None = None,
-                        broker_lateness: str = BROKER_LATENESS,
+def _offset_ranges(messages: DataFrame) -> DataFrame:
+    """The offsets of distinct messages as ranges without gaps."""
+    block = F.floor(F.col("kafka_offset") / OFFSET_BLOCK).alias("block")
+    place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset"))
+    return (messages.select("kafka_partition", "kafka_offset", block)
+            .withColumn("run", F.col("kafka_offset") - place)
+            .groupBy("kafka_partition", "block", "run")
+            .agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
+            .drop("run"))
+
+
+def _unseen(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages whose offset lies in none of the ranges."""
+    block = F.floor(F.col("kafka_offset") / OFFSET_BLOCK)
+    seen = ranges.select(F.col("kafka_partition").alias("_partition"), F.col("block").alias("_block"),
+                         "first_offset", "last_offset")
+    return messages.join(seen, (F.col("kafka_partition") == F.col("_partition")) & (block == F.col("_block"))
+                         & F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+
+
+def start_click_quality(messages: DataFrame, reports: str, checkpoint: str, trigger: dict | None = None,
                         partitions: int | None = None) -> StreamingQuery:
     """One quality report (four rows) per micro-batch of distinct valid clicks.
 
-    Copies of a landed message are removed with state kept for
-    ``broker_lateness`` of broker time.  Each batch's report replaces the
-    folder of its batch id, so a replayed batch is not written twice.
+    A message may be landed again at any later time, so the offsets already
+    reported are kept, as ranges, in a table beside the reports.  A batch's report
+    and ranges replace the folders of its batch id, and only earlier batches are
+    looked up, so a replayed batch gives the same report.
     """
+    offsets = f"{reports}_offsets"
     if partitions:
         messages = messages.repartition(partitions, *MESSAGE_KEY)
-    # Validity is tested after deduplication so that the decode stays after
-    # the exchange (see event_time_clicks).
-    clicks = (decode_messages(messages, CLICK_FIELDS)
-              .select(*MESSAGE_KEY, "broker_ts", "user_id", "action", "reason")
-              .withWatermark("broker_ts", broker_lateness)
-              .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-              .where(F.col("reason").isNull())
-              .select("user_id", "action"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        delta.write_batch(quality.validate_clickstream(batch), reports, batch_id)
-
-    writer = (clicks.writeStream.outputMode("append").foreachBatch(report)
+        earlier = (delta.read_deltas(batch.sparkSession, offsets, OFFSET_RANGE_SCHEMA)
+                   .where(F.col(delta.BATCH_COLUMN) < batch_id))
+        # Validity is tested after deduplication so that the decode stays after
+        # the exchange (see event_time_clicks).
+        clicks = (decode_messages(batch, CLICK_FIELDS).select(*MESSAGE_KEY, "user_id", "action", "reason")
+                  .dropDuplicates(MESSAGE_KEY).where(F.col("reason").isNull()))
+        clicks = _unseen(clicks, earlier).persist()
+        delta.write_batch(_offset_ranges(clicks), offsets, batch_id)
+        delta.write_batch(quality.validate_clickstream(clicks.select("user_id", "action")), reports, batch_id)
+        clicks.unpersist()
+
+    writer = (messages.writeStream.outputMode("append").foreachBatch(report)
               .option("checkpointLocation", checkpoint))
     return delta.start(writer, messages.sparkSession, trigger, partitions)
 

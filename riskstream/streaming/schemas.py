@@ -73,3 +73,10 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("decision", T.StringType()),
 ])
+
+OFFSET_RANGE_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("block", T.LongType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+])

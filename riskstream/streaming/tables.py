@@ -70,23 +70,32 @@ def read_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFram
 
 def compact(spark: SparkSession, table: str, schema: T.StructType,
             reduce: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Fold the table's rows up to its latest batch into a new compaction folder.
+    """Fold the table's rows before its latest batch into a new compaction folder.
 
     ``reduce`` maps the rows (with ``batch_id``) to the rows worth keeping,
     in the same layout; readers then read the compaction and only the deltas
-    written after it.  Earlier folders are left in place, and a batch
-    replayed after compaction rewrites the same rows, so the result of a read
-    does not change.  Returns the batch id compacted up to.
+    written after it.  Earlier folders are left in place.  The latest batch
+    is never folded: it may be replayed, and must then find the table as it was
+    before it.  Returns the batch id compacted up to.
     """
     rows = read_rows(spark, table, schema)
-    upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    if upto is None:
+    latest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    upto = None if latest is None else rows.where(F.col(BATCH_COLUMN) < latest).agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto == last_compaction(spark, table):
         return None
     kept = reduce(rows.where(F.col(BATCH_COLUMN) <= upto)).select(*rows.columns)
     kept.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={int(upto)}")
     return int(upto)
 
 
+# Streams fold their tables once in so many micro-batches.
+COMPACT_EVERY = 50
+
+
+def time_to_compact(batch_id: int) -> bool:
+    return batch_id > 0 and batch_id % COMPACT_EVERY == 0
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (an aggregate, skew-safe)."""
     value_cols = [c for c in rows.columns if c not in keys]

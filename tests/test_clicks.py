@@ -17,15 +17,14 @@ def clicks_df(spark, rows):
     return spark.createDataFrame(data, SCHEMA)
 
 
-# Two users: user_A bursts 11 clicks inside one 10-second window (repeated
-# seconds included); user_B clicks at 10:00:01 and 10:00:12.
-BURST_AND_QUIET_USER = ([("user_A", "click", s) for s in [1, 2, 2, 3, 4, 5, 5, 6, 7, 7, 8]]
-                   + [("user_B", "click", 1), ("user_B", "click", 12)])
+# A crawler sends 14 clicks, two a second, inside one window; a shopper clicks once in each of three.
+BURST_AND_QUIET_USER = ([("crawler", "click", n // 2) for n in range(14)]
+                        + [("shopper", "click", 4 + 10 * n) for n in range(3)])
 
 
 def test_burst_is_one_bot(spark):
     bots = click_ops.bot_windows(clicks_df(spark, BURST_AND_QUIET_USER)).collect()
-    assert [(r.user_id, r.click_count) for r in bots] == [("user_A", 11)]
+    assert [(r.user_id, r.click_count) for r in bots] == [("crawler", 14)]
     assert bots[0].window_start == _at(0) and bots[0].window_end == _at(10)
 
 

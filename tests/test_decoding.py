@@ -86,12 +86,13 @@ def test_published_payments_decode_to_the_same_values(spark, scratch):
         '{"transaction_id": "t1", "user_id": "u\\u00e9", "product_id": 7, "amount": NaN, "timestamp": 1772445600000, "currency": "EUR"}',
         '{"transaction_id": "t2", "user_id": null, "amount": 5000, "timestamp": 1}',
         '{"transaction_id": "t3 \\"q\\"", "user_id": "u", "product_id": -3, "amount": -1.25, "timestamp": 17}',
+        '{"transaction_id": "NaN", "user_id": "Infinity", "amount": -Infinity, "timestamp": 18}',
     ]
     valid = messages.valid_payments(_messages(spark, payloads))
-    value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS])
+    value = sinks.canonical_json([F.col(c) for c in messages.PAYMENT_FIELDS], doubles=("amount",))
     out = sinks.publish_keyed(valid.select("kafka_partition", "kafka_offset", value.alias("value")),
                               scratch)
-    assert out.count() == 3
+    assert out.count() == len(payloads)
     text = spark.read.text(f"{scratch}/topic")
     again = messages.valid_payments(text.select(
         F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
@@ -103,3 +104,16 @@ def test_published_payments_decode_to_the_same_values(spark, scratch):
 
     assert sorted(map(key, again.select(*cols).collect())) == \
         sorted(map(key, valid.select(*cols).collect()))
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    cases = {
+        "{'user_id': 'a'}": False,
+        '{"user_id": "a"} and more': False,
+        '{"user_id": "a"}{"user_id": "b"}': False,
+        '{"user_id": "a"}}': False,
+        '{"user_id": "a"} ': True,
+        '{"user_id": "{a}", "extra": {"b": 1}}': True,
+    }
+    decoded = messages.decode_messages(_messages(spark, list(cases)), messages.CLICK_FIELDS)
+    assert {r.payload: r.reason is None for r in decoded.collect()} == cases

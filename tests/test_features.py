@@ -179,7 +179,7 @@ def test_incremental_job_resumes_after_recorded_cut(spark, data_root, scratch):
     mid = lo + (hi - lo) / 2
     target = f"{scratch}/snapshot"
     feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid], target=target)
-    assert feature_jobs.last_cut_point(spark, f"{target}/step=00000") == mid
+    assert feature_jobs.latest_step(spark, target) == (0, mid)
     resumed = feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid, hi],
                                                            target=target)
     assert feature_jobs.latest_step(spark, target)[0] == 1        # only the new cut ran
@@ -204,3 +204,19 @@ def test_feature_source_query_and_view_registry(spark, scratch):
     definition = jsonlib.loads(stored.definition)
     assert definition["keys"] == ["user_id"] and definition["ttl_seconds"] == 86400
     assert definition["features"] == ["click_count", "is_blocked", "blocking_reason"]
+
+
+def test_incremental_steps_without_rows_change_nothing(spark, data_root, scratch):
+    import os
+
+    from riskstream.plans import features as feature_jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    full = sorted(map(str, feature_jobs.feature_materialize(spark, base).collect()))
+    low, high = feature_jobs.history(spark, base).selectExpr("min(event_timestamp)", "max(event_timestamp)").first()
+    day = dt.timedelta(days=1)
+    cuts = [low - 2 * day, low - day, low + (high - low) / 2, high, high + day]
+    target = os.path.join(scratch, "steps")
+    feature_jobs.feature_materialize_incremental(spark, base, cut_points=cuts[:1], target=target)
+    got = feature_jobs.feature_materialize_incremental(spark, base, cut_points=cuts, target=target)
+    assert sorted(map(str, got.collect())) == full

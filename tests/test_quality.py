@@ -9,14 +9,14 @@ def report(spark, rows, schema="user_id string, action string"):
 
 
 def test_good_batch(spark):
-    assert report(spark, [("user_A", "click")])["overall"].success is True
+    assert report(spark, [(f"shopper{n}", "click") for n in range(3)])["overall"].success is True
 
 
 def test_bad_batch(spark):
-    got = report(spark, [(None, "purchase"), ("user_C", "scroll")])
+    got = report(spark, [(None, "click"), (None, "hover"), ("guest", "CLICK"), ("guest", "tap")])
     assert got["overall"].success is False
-    assert got["user_id_not_null"].unexpected_count == 1
-    assert got["action_in_set"].unexpected_count == 2
+    assert got["user_id_not_null"].unexpected_count == 2
+    assert got["action_in_set"].unexpected_count == 3
     assert got["columns_match_ordered"].success is True
 
 

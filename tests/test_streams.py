@@ -38,7 +38,8 @@ class Landing:
         return stream_table(self.spark, self.root, self.name, max_files_per_trigger=1)
 
 
-BURST_A = [("user_A", "click", s) for s in [1, 2, 2, 3, 4, 5, 5, 6, 7, 7, 8]]
+# Made up for the tests: 13 clicks, two a second, in the first window.
+BURST = [("crawler", "click", n // 2) for n in range(13)]
 
 
 def run_bots(spark, landing, scratch, tag="run"):
@@ -51,51 +52,78 @@ def run_bots(spark, landing, scratch, tag="run"):
 
 def test_window_is_emitted_only_after_it_closes(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST_A + [("user_B", "click", 1)])
+    landing.add_clicks(BURST + [("shopper", "click", 1)])
     assert run_bots(spark, landing, scratch) == set()
-    landing.add_clicks([("user_B", "click", 12)])
-    assert run_bots(spark, landing, scratch) == {("user_A", 11)}
+    landing.add_clicks([("shopper", "click", 12)])
+    assert run_bots(spark, landing, scratch) == {("crawler", 13)}
 
 
 def test_late_click_counts_only_within_one_batch(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST_A + [("user_B", "click", 1), ("user_B", "click", 12)])
-    landing.add_clicks([("user_A", "click", 9)])          # next batch: watermark is 11 s
-    assert run_bots(spark, landing, scratch) == {("user_A", 12)}
+    landing.add_clicks(BURST + [("shopper", "click", 1), ("shopper", "click", 12)])
+    landing.add_clicks([("crawler", "click", 9)])          # next batch: watermark is 11 s
+    assert run_bots(spark, landing, scratch) == {("crawler", 14)}
     other = os.path.join(scratch, "other")
     os.makedirs(other)
     landing2 = Landing(spark, other, "click_messages")
-    landing2.add_clicks(BURST_A + [("user_B", "click", 1), ("user_B", "click", 12)])
-    landing2.add_clicks([("user_C", "click", 13)])
-    landing2.add_clicks([("user_A", "click", 9)])         # two batches later: dropped
-    assert run_bots(spark, landing2, other) == {("user_A", 11)}
+    landing2.add_clicks(BURST + [("shopper", "click", 1), ("shopper", "click", 12)])
+    landing2.add_clicks([("guest", "click", 13)])
+    landing2.add_clicks([("crawler", "click", 9)])         # two batches later: dropped
+    assert run_bots(spark, landing2, other) == {("crawler", 13)}
+
+
+def test_click_one_second_behind_counts_two_batches_later(spark, scratch):
+    landing = Landing(spark, scratch, "click_messages")
+    landing.add_clicks([("crawler", "click", 7)] * 6)
+    landing.add_clicks([("shopper", "click", 9)])
+    landing.add_clicks([("shopper", "click", 9)])
+    landing.add_clicks([("crawler", "click", 8)] * 6)      # the greatest time seen is 9
+    landing.add_clicks([("shopper", "click", 11)])         # the window ends exactly one second before
+    assert run_bots(spark, landing, scratch) == {("crawler", 12)}
+
+
+def test_quality_reports_count_messages_hours_behind_once(spark, scratch):
+    landing = Landing(spark, scratch, "click_messages")
+
+    def rows(first, last, hours):
+        at = T0 + dt.timedelta(hours=hours)
+        return [(1, n, at, json.dumps({"user_id": "u", "timestamp": "2026-06-14 10:00:08", "ip_address": "x",
+                                       "action": "click"})) for n in range(first, last)]
+
+    landing.add_rows(rows(0, 5, 0), MESSAGE_SCHEMA)
+    landing.add_rows(rows(5, 10, 0), MESSAGE_SCHEMA)
+    landing.add_rows(rows(10, 18, -2) + rows(3, 7, 0), MESSAGE_SCHEMA)     # late, and landed again
+    reports = os.path.join(scratch, "reports")
+    click_stream.start_click_quality(landing.stream(), reports, os.path.join(scratch, "ck")).awaitTermination()
+    found = click_stream.read_quality_reports(spark, reports).where("rule = 'user_id_not_null'").collect()
+    assert sorted(r.element_count for r in found) == [5, 5, 8]
 
 
 def test_copies_of_a_message_count_once(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST_A[:10] + [("user_B", "click", 12)])
-    payload = json.dumps({"user_id": "user_A", "timestamp": "2026-06-14 10:00:08",
+    landing.add_clicks(BURST[:10] + [("shopper", "click", 12)])
+    payload = json.dumps({"user_id": "crawler", "timestamp": "2026-06-14 10:00:08",
                           "ip_address": "x", "action": "click"})
     landing.add_rows([(0, 10_000, T0, payload), (0, 10_000, T0, payload)], MESSAGE_SCHEMA)
-    landing.add_clicks([("user_B", "click", 30)])
-    assert run_bots(spark, landing, scratch) == {("user_A", 11)}
+    landing.add_clicks([("shopper", "click", 30)])
+    assert run_bots(spark, landing, scratch) == {("crawler", 11)}
 
 
 def test_live_feed_matches_batch_and_survives_restart(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST_A)
+    landing.add_clicks(BURST)
     counters, log, ck = (os.path.join(scratch, n) for n in ("counters", "log", "ck"))
     click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
     mid = {r.user_id: r.click_count for r in click_stream.read_counters(spark, counters).collect()}
-    assert mid == {"user_A": 11}                     # the open window already counts
-    landing.add_clicks([("user_A", "click", 9), ("user_B", "click", 15), ("user_A", "click", 21)])
+    assert mid == {"crawler": 13}                     # the open window already counts
+    landing.add_clicks([("crawler", "click", 9), ("shopper", "click", 15), ("crawler", "click", 21)])
     click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
     got = {r.user_id: (r.window_start, r.click_count)
            for r in click_stream.read_counters(spark, counters).collect()}
-    assert got == {"user_A": (T0 + dt.timedelta(seconds=20), 1),
-                   "user_B": (T0 + dt.timedelta(seconds=10), 1)}
+    assert got == {"crawler": (T0 + dt.timedelta(seconds=20), 1),
+                   "shopper": (T0 + dt.timedelta(seconds=10), 1)}
     lines = {r.line for r in click_stream.read_alert_log(spark, log).collect()}
-    assert lines == {"2026-06-14 10:00:10|user_A|12"}   # one line per window, rewritten as it grew
+    assert lines == {"2026-06-14 10:00:10|crawler|14"}   # one line per window, rewritten as it grew
 
 
 def test_quality_reports_sum_to_the_batch_report(spark, scratch):
@@ -189,8 +217,8 @@ def test_alert_stream_upserts_with_first_timestamp(spark, scratch):
 
 def test_compaction_keeps_reads_unchanged(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST_A)
-    landing.add_clicks([("user_B", "click", 3), ("user_A", "click", 9)])
+    landing.add_clicks(BURST)
+    landing.add_clicks([("shopper", "click", 3), ("crawler", "click", 9)])
     counters, log, ck = (os.path.join(scratch, n) for n in ("counters", "log", "ck"))
     click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
 
@@ -201,11 +229,11 @@ def test_compaction_keeps_reads_unchanged(spark, scratch):
     before = snapshot()
     click_stream.compact_live_feed(spark, counters, log)
     assert snapshot() == before
-    landing.add_clicks([("user_A", "click", 25), ("user_C", "click", 26)])
+    landing.add_clicks([("crawler", "click", 25), ("guest", "click", 26)])
     click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
     counts, lines = snapshot()
-    assert {(r[0], r[3]) for r in counts} == {("user_A", 1), ("user_B", 1), ("user_C", 1)}
-    assert [r[3] for r in lines] == ["2026-06-14 10:00:10|user_A|12"]
+    assert {(r[0], r[3]) for r in counts} == {("crawler", 1), ("shopper", 1), ("guest", 1)}
+    assert [r[3] for r in lines] == ["2026-06-14 10:00:10|crawler|14"]
     click_stream.compact_live_feed(spark, counters, log)
     assert snapshot() == (counts, lines)
 
