@@ -121,9 +121,3 @@ def validate(df: DataFrame,
 
 def validate_clickstream(df: DataFrame) -> DataFrame:
     return validate(df, CLICK_RULES)
-
-
-def is_valid(report: DataFrame) -> bool:
-    """The overall verdict of a report (a one-row action)."""
-    row = report.where(F.col("rule") == OVERALL).select("success").first()
-    return bool(row and row["success"])

@@ -189,10 +189,6 @@ def bot_payment_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "bot_window_end", "bot_click_count")
 
 
-def click_feature_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows from click windows, for appending to the history."""
-    return click_ops.click_feature_rows(click_ops.click_window_counts(clicks(spark, base_dir)))
-
 
 # Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.
 FEATURE_MATERIALIZE_SQL = with_ctes(SNAPSHOT_SQL) + """

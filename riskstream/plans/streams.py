@@ -24,6 +24,10 @@ from riskstream.streaming.schemas import WINDOW_COUNT_SCHEMA
 from riskstream.streaming.sources import stream_table
 
 
+# Landed click files taken per micro-batch: bounds the work and the new state of each.
+FILES_PER_BATCH = 16
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """State partitions for a run over one table folder: one per core."""
     return spark.sparkContext.defaultParallelism
@@ -39,7 +43,7 @@ def bot_detection_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bot window the continuous detector emits over the landed click topic."""
     prepare(spark)
     folder = run_folder(spark, "bot_detection")
-    q = click_stream.start_bot_detection(stream_table(spark, base_dir, "click_messages"),
+    q = click_stream.start_bot_detection(stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
                                          f"{folder}/bots", f"{folder}/checkpoint",
                                          partitions=_state_partitions(spark))
     _finish(q)
@@ -50,7 +54,7 @@ def live_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live click counter table after the click topic has been streamed."""
     prepare(spark)
     folder = run_folder(spark, "live_feed")
-    q = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages"),
+    q = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
                                      f"{folder}/counters", f"{folder}/alert_log",
                                      f"{folder}/checkpoint", partitions=_state_partitions(spark))
     _finish(q)
@@ -61,7 +65,7 @@ def click_quality_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every per-batch quality report written while streaming the click topic."""
     prepare(spark)
     folder = run_folder(spark, "click_quality")
-    q = click_stream.start_click_quality(stream_table(spark, base_dir, "click_messages"),
+    q = click_stream.start_click_quality(stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
                                          f"{folder}/reports", f"{folder}/checkpoint",
                                          partitions=_state_partitions(spark))
     _finish(q)
@@ -124,7 +128,7 @@ def transaction_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "transaction_scoring")
     counters, snapshot = f"{folder}/counters", f"{folder}/snapshot"
-    feed = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages"),
+    feed = click_stream.start_live_feed(stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
                                         counters, f"{folder}/alert_log",
                                         f"{folder}/feed_checkpoint",
                                         partitions=_state_partitions(spark))

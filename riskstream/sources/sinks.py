@@ -64,9 +64,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
 
 def append_load(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to a table as its own ``load_id=<id>`` folder and return that load.
@@ -82,8 +79,3 @@ def append_load(df: DataFrame, table: str) -> DataFrame:
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table at ``path`` unless one is already there."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    ensure_table(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
