@@ -60,10 +60,13 @@ def register_view(spark, view: FeatureView, registry: str) -> None:
         .write.mode("overwrite").json(f"{registry}/{view.name}")
 
 
-def feature_source(spark, query: str, view: FeatureView = None) -> DataFrame:
-    """Feature history defined by a SQL query over registered tables or views."""
+def feature_source(spark, query: str, view: FeatureView = None, **tables: DataFrame) -> DataFrame:
+    """Feature history defined by a SQL query over registered tables, views or the given DataFrames.
+
+    The query names a DataFrame passed as ``alerts=...`` by ``{alerts}``.
+    """
     view = view or USER_FRAUD_FEATURES
-    df = spark.sql(query)
+    df = spark.sql(query, **tables)
     view.check(df)
     return df
 

@@ -121,3 +121,33 @@ def payment_alerts_with_order(payments: DataFrame, products: DataFrame) -> DataF
     """Alerts that keep the message position, for keyed upserts."""
     return (apply_fraud_rules(enrich_transactions(payments, products))
             .select("broker_ts", "kafka_partition", "kafka_offset", *ALERT_COLUMNS))
+
+
+def reconcile_alerts(payments: DataFrame, products: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare the stored alerts with those that the payments call for, by transaction_id.
+
+    One row per id with an alert on either side: ``status``, ``expected`` and
+    ``stored`` (structs of the alert's columns, null where there is none).
+    ``expected`` is the alert of the id's latest alerting payment and also holds
+    its ``broker_ts``.  MISSING: not stored.  SAME or DIFFERENT: stored with equal
+    or other values.  UNFOUNDED: stored, but no payment of the id alerts.
+    NO_PAYMENT: stored, and no payment carries the id.
+    """
+    lookup = broadcast_if_small(catalog_lookup(products).withColumn("_known", F.lit(True)))
+    values = ALERT_COLUMNS[1:]
+    order = F.when(F.col("_known") & alert_filter(), F.struct("broker_ts", "kafka_partition", "kafka_offset"))
+    paid = (payments.where(F.col("transaction_id").isNotNull()).join(lookup, "product_id", "left")
+            .withColumn("fraud_reason", rules.fraud_reason(F.col("amount"), F.col("risk_score")))
+            # Payments without an alert have no order, and max_by passes over them.
+            .groupBy("transaction_id").agg(F.max_by(F.struct(*values, "broker_ts"), order).alias("expected"))
+            .withColumn("_paid", F.lit(True)))
+    kept = stored.select("transaction_id", F.struct(*values).alias("stored"))
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(f"expected.{name}").eqNullSafe(F.col(f"stored.{name}"))
+    status = (F.when(F.col("stored").isNull(), "MISSING")
+              .when(F.col("expected").isNotNull(), F.when(same, "SAME").otherwise("DIFFERENT"))
+              .when(F.col("_paid"), "UNFOUNDED").otherwise("NO_PAYMENT"))
+    return (paid.join(kept, "transaction_id", "full_outer")
+            .where(F.col("expected").isNotNull() | F.col("stored").isNotNull())
+            .select("transaction_id", status.alias("status"), "expected", "stored"))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskstream.operators.broadcast import broadcast_if_small
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("rule", T.StringType()),
     T.StructField("column", T.StringType()),
@@ -79,6 +81,15 @@ CLICK_RULES = [
 ]
 
 
+# The payment suite, over payments joined with ``product_known`` (see validate_payments).
+PAYMENT_RULES = [
+    not_null("transaction_id"),
+    not_null("user_id"),
+    RowRule("amount_valid", "amount", lambda c: F.isnan(c) | (c < 0) | (c == float("inf"))),
+    RowRule("product_known", "product_id", lambda c: c.isNotNull() & F.col("product_known").isNull()),
+]
+
+
 def _rule_row(rule: str, column: str | None, element: Column, unexpected: Column,
               success: Column) -> Column:
     return F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column"),
@@ -121,3 +132,16 @@ def validate(df: DataFrame,
 
 def validate_clickstream(df: DataFrame) -> DataFrame:
     return validate(df, CLICK_RULES)
+
+
+def validate_payments(payments: DataFrame, products: DataFrame) -> DataFrame:
+    """The payment suite: ids present, amounts finite and not negative, products in the catalog."""
+    known = broadcast_if_small(products.select("product_id").distinct().withColumn("product_known", F.lit(True)))
+    return validate(payments.join(known, "product_id", "left"), PAYMENT_RULES)
+
+
+def merge_reports(reports: DataFrame) -> DataFrame:
+    """One report from those of separate batches: counts add up, a rule succeeds if it always did."""
+    return (reports.groupBy("rule", "column")
+            .agg(F.sum("element_count").alias("element_count"), F.sum("unexpected_count").alias("unexpected_count"),
+                 F.bool_and("success").alias("success")))

@@ -169,6 +169,30 @@ def feature_refresh_job(spark: SparkSession, base_dir: str, start: datetime | No
                            "blocking_reason", "status", "reason")
 
 
+# The feature source of alerted users: blocked, with the reason and click count of an alert.
+ALERT_FEATURE_QUERY = f"""
+SELECT user_id, {feature_ops.ALERT_CLICK_COUNT}L AS click_count, 1L AS is_blocked,
+    fraud_reason AS blocking_reason, current_timestamp() AS event_timestamp
+FROM {{alerts}} WHERE user_id IS NOT NULL"""
+
+
+def alert_feature_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Feed the feature view from the stored payment alerts and profile the requested users.
+
+    The snapshot, one row per alerted user, is published to ``target`` (a fresh
+    folder below the checkpoint root when not given) and the requests look it up there.
+    """
+    prepare(spark)
+    source = feature_ops.feature_source(spark, ALERT_FEATURE_QUERY,
+                                        alerts=tables.read_alert_archive(spark, base_dir))
+    target = target or run_folder(spark, "alert_feature_snapshot")
+    sinks.write_table(feature_ops.latest_features(source), target)
+    published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    reqs = requests(spark, base_dir).select("request_id", "user_id")
+    return feature_ops.with_profile_status(feature_ops.lookup_features(reqs, published)).select(
+        "request_id", "user_id", *feature_ops.FEATURE_COLUMNS, "status", "reason")
+
+
 def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training rows: each request's features as they stood at request time, within one day."""
     reqs = requests(spark, base_dir).select("request_id", "user_id", "requested_at")
@@ -251,3 +275,14 @@ SELECT p.kafka_partition, p.kafka_offset, p.transaction_id, p.user_id, p.event_t
     c.window_end AS bot_window_end, c.click_count AS bot_click_count
 FROM valid_payments p LEFT JOIN (SELECT * FROM candidates WHERE rn = 1) c
   ON p.kafka_partition = c.kafka_partition AND p.kafka_offset = c.kafka_offset"""
+
+ALERT_FEATURE_REFRESH_JOB_SQL = with_ctes(CLEAN_REQUESTS_SQL) + """,
+alerted AS (
+    SELECT user_id, max(fraud_reason) AS blocking_reason
+    FROM alert_archive WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT r.request_id, r.user_id, CASE WHEN a.user_id IS NOT NULL THEN 12 END AS click_count,
+    CASE WHEN a.user_id IS NOT NULL THEN 1 END AS is_blocked, a.blocking_reason,
+    CASE WHEN a.user_id IS NOT NULL THEN 'SUSPECT' ELSE 'HEALTHY' END AS status,
+    CASE WHEN a.user_id IS NOT NULL THEN coalesce(nullif(a.blocking_reason, ''), 'Alerte Clics') END AS reason
+FROM requests r LEFT JOIN alerted a ON a.user_id = r.user_id"""

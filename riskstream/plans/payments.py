@@ -127,6 +127,25 @@ def fraud_alert_backfill(spark: SparkSession, base_dir: str, run_time: datetime
     return spark.read.parquet(f"{target}/alerts")
 
 
+def alert_reconciliation_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Audit of the stored alert table against all landed payments.
+
+    The audit goes to ``<target>/audit`` and the missing alerts, in the layout of
+    the alert table and stamped with their payment's broker time, to
+    ``<target>/missing``: appending those to the alert table repairs it.
+    """
+    found = payment_ops.reconcile_alerts(payments(spark, base_dir), tables.read_products(spark, base_dir),
+                                         tables.read_alert_archive(spark, base_dir))
+    target = target or run_folder(spark, "alert_reconciliation")
+    sinks.write_table(found, f"{target}/audit")
+    audit = spark.read.schema(found.schema).parquet(f"{target}/audit")
+    missing = (audit.where(F.col("status") == "MISSING").select("transaction_id", "expected.*")
+               .withColumnRenamed("broker_ts", "alert_timestamp"))
+    sinks.write_table(missing, f"{target}/missing")
+    return audit.select("transaction_id", "status", F.col("expected.fraud_reason").alias("expected_reason"),
+                        F.col("stored.fraud_reason").alias("stored_reason"))
+
+
 def fraud_alerts_asof_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts against the product values in effect when each payment happened."""
     versions = catalog_ops.catalog_versions(tables.read_products(spark, base_dir),
@@ -245,3 +264,37 @@ SELECT kafka_partition, kafka_offset, transaction_id, user_id, event_time, amoun
 FROM stated
 WHERE (amount > 5000 AND NOT isnan(amount))
    OR (amount > 1000 AND NOT isnan(amount) AND v_risk > 0.5 AND NOT isnan(v_risk))"""
+
+ALERT_RECONCILIATION_JOB_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+expected AS (
+    SELECT * FROM alerting WHERE transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY broker_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+)
+SELECT coalesce(e.transaction_id, s.transaction_id) AS transaction_id,
+    CASE WHEN s.transaction_id IS NULL THEN 'MISSING'
+         WHEN e.transaction_id IS NOT NULL THEN CASE
+            WHEN e.user_id IS NOT DISTINCT FROM s.user_id AND e.amount IS NOT DISTINCT FROM s.amount
+             AND e.product_name IS NOT DISTINCT FROM s.product_name
+             AND e.risk_score IS NOT DISTINCT FROM s.risk_score
+             AND e.fraud_reason IS NOT DISTINCT FROM s.fraud_reason THEN 'SAME' ELSE 'DIFFERENT' END
+         WHEN s.transaction_id IN (SELECT transaction_id FROM valid_payments WHERE transaction_id IS NOT NULL)
+         THEN 'UNFOUNDED' ELSE 'NO_PAYMENT' END AS status,
+    e.fraud_reason AS expected_reason, s.fraud_reason AS stored_reason
+FROM alert_archive s FULL OUTER JOIN expected e ON s.transaction_id = e.transaction_id"""
+
+PAYMENT_QUALITY_REPORT_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+counts AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE transaction_id IS NULL) AS no_id,
+        count(*) FILTER (WHERE user_id IS NULL) AS no_user,
+        count(*) FILTER (WHERE isnan(amount) OR isinf(amount) OR amount < 0) AS bad_amount,
+        count(*) FILTER (WHERE product_id IS NOT NULL
+            AND product_id NOT IN (SELECT product_id FROM product_catalog)) AS unknown
+    FROM valid_payments
+)
+SELECT 'transaction_id_not_null' AS rule, 'transaction_id' AS "column", n AS element_count,
+    no_id AS unexpected_count, no_id = 0 AS success FROM counts
+UNION ALL SELECT 'user_id_not_null', 'user_id', n, no_user, no_user = 0 FROM counts
+UNION ALL SELECT 'amount_valid', 'amount', n, bad_amount, bad_amount = 0 FROM counts
+UNION ALL SELECT 'product_known', 'product_id', n, unknown, unknown = 0 FROM counts
+UNION ALL SELECT 'overall', NULL, NULL, NULL, no_id + no_user + bad_amount + unknown = 0 FROM counts"""

@@ -9,11 +9,15 @@ long-lived trigger and are stopped through the returned ``StreamingQuery``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
 
-from riskstream.plans.common import prepare
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskstream.operators import quality
+from riskstream.plans.common import DECODED_PAYMENTS_SQL, prepare, with_ctes
 from riskstream.session import run_folder
-from riskstream.sources import tables
+from riskstream.sources import messages, tables
 from riskstream.streaming import alerts as alert_stream
 from riskstream.streaming import catalog as catalog_stream
 from riskstream.streaming import clicks as click_stream
@@ -111,16 +115,89 @@ def fraud_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _alert_stream(spark, base_dir, run_folder(spark, "fraud_alerts"), loader)
 
 
-def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The alert table when catalog edits stream into the product table as they arrive."""
+def _periods(messages: DataFrame, count: int) -> list[datetime]:
+    """``count`` + 1 bounds that cut the topic's broker time into equal periods; none without messages."""
+    first, last = messages.agg(F.min("broker_ts"), F.max("broker_ts")).first()
+    if first is None:
+        return []
+    return [first + (last - first) * i / count for i in range(count)] + [last + timedelta(microseconds=1)]
+
+
+def _between(time: str, start: datetime | None, end: datetime | None) -> Column:
+    """``time`` in ``[start, end)``; a bound that is None does not bind."""
+    after = F.lit(True) if start is None else F.col(time) >= F.lit(start)
+    return after if end is None else after & (F.col(time) < F.lit(end))
+
+
+def _land(rows: DataFrame, base_dir: str, name: str) -> DataFrame:
+    """Append rows to a landed table; returns the table as a stream."""
+    rows.write.mode("append").parquet(tables.table_path(base_dir, name))
+    return stream_table(rows.sparkSession, base_dir, name)
+
+
+def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str, periods: int = 4) -> DataFrame:
+    """The alert table when catalog edits stream into the product table between the payments.
+
+    Payments and edits are replayed period by period, in the order in which they
+    came: payments are looked up in the catalog with every edit that took
+    effect before their period began, so an edit changes later alerts only.
+    """
     prepare(spark)
     folder = run_folder(spark, "fraud_alerts_live_catalog")
-    products = f"{folder}/products"
+    landed, products, alerts = f"{folder}/landed", f"{folder}/products", f"{folder}/alerts"
     catalog_stream.ensure_product_table(spark, products, seed=tables.read_products(spark, base_dir))
-    feed = catalog_stream.start_catalog_feed(stream_table(spark, base_dir, "catalog_updates"),
-                                             products, f"{folder}/catalog_checkpoint")
-    _finish(feed)
-    return _alert_stream(spark, base_dir, folder, catalog_stream.product_table_loader(products))
+    payment_stream.ensure_alert_table(spark, alerts, seed=tables.read_alert_archive(spark, base_dir))
+    topic = tables.read_table(spark, base_dir, "payment_messages")
+    edits = tables.read_catalog_updates(spark, base_dir)
+    loader = catalog_stream.product_table_loader(products)
+    bounds = _periods(topic, periods)
+    for before, start, end in zip([None, *bounds], bounds, bounds[1:]):
+        arrived = _land(edits.where(_between("updated_at", before, start)), landed, "catalog_updates")
+        _finish(catalog_stream.start_catalog_feed(arrived, products, f"{folder}/catalog_checkpoint"))
+        paid = _land(topic.where(_between("broker_ts", start, end)), landed, "payment_messages")
+        _finish(payment_stream.start_fraud_alerts(paid, loader, alerts, f"{folder}/checkpoint"))
+    return payment_stream.read_alert_table(spark, alerts)
+
+
+def alert_table_compaction(spark: SparkSession, base_dir: str, periods: int = 4,
+                           compact_every: int = 2) -> DataFrame:
+    """The alert table after a stream that folds its earlier batches while it runs.
+
+    Payments are replayed period by period, one micro-batch each, and alerts count
+    as stored at their payment's broker time.  Readers see the same table
+    wherever batches are cut and however often they are folded.
+    """
+    prepare(spark)
+    folder = run_folder(spark, "alert_table_compaction")
+    alerts = f"{folder}/alerts"
+    payment_stream.ensure_alert_table(spark, alerts, seed=tables.read_alert_archive(spark, base_dir))
+    loader = payment_stream.catalog_loader(spark, tables.table_path(base_dir, "product_catalog"))
+    topic = tables.read_table(spark, base_dir, "payment_messages")
+    bounds = _periods(topic, periods)
+    for start, end in zip(bounds, bounds[1:]):
+        paid = _land(topic.where(_between("broker_ts", start, end)), f"{folder}/landed", "payment_messages")
+        _finish(payment_stream.start_fraud_alerts(paid, loader, alerts, f"{folder}/checkpoint",
+                                                  stored_at=F.col("broker_ts"), compact_every=compact_every))
+    return payment_stream.read_alert_table(spark, alerts)
+
+
+def payment_quality_report(spark: SparkSession, base_dir: str, reports: str | None = None) -> DataFrame:
+    """The payment suite over the whole topic, added up from one report per micro-batch.
+
+    The micro-batch reports stay in ``reports`` (a fresh folder below the checkpoint
+    root when not given), keyed by batch id.
+    """
+    prepare(spark)
+    folder = run_folder(spark, "payment_quality")
+    reports = reports or f"{folder}/reports"
+    loader = payment_stream.catalog_loader(spark, tables.table_path(base_dir, "product_catalog"))
+    _finish(payment_stream.start_payment_quality(
+        stream_table(spark, base_dir, "payment_messages", FILES_PER_BATCH), loader, reports, f"{folder}/checkpoint"))
+    # An empty topic has no micro-batch, but still a report.
+    nothing = messages.valid_payments(spark.createDataFrame([], tables.MESSAGE_SCHEMA))
+    blank = quality.validate_payments(nothing, tables.read_products(spark, base_dir))
+    written = payment_stream.read_payment_quality(spark, reports).select(blank.columns)
+    return quality.merge_reports(written.unionByName(blank))
 
 
 def transaction_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,3 +220,19 @@ def transaction_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{folder}/decisions", f"{folder}/checkpoint")
     _finish(q)
     return scoring_stream.read_decisions(spark, f"{folder}/decisions")
+
+
+# Reference SQL (DuckDB) for the alert table, see riskstream.plans.common; it knows no batches.
+ALERT_TABLE_COMPACTION_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+incoming AS (
+    SELECT *, min(broker_ts) OVER (PARTITION BY transaction_id) AS first_alert
+    FROM alerting WHERE transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY broker_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+)
+SELECT transaction_id, i.user_id, i.amount, i.product_name, i.risk_score, i.fraud_reason,
+    CASE WHEN s.transaction_id IS NOT NULL THEN s.alert_timestamp ELSE i.first_alert END AS alert_timestamp
+FROM incoming i LEFT JOIN alert_archive s USING (transaction_id)
+UNION ALL
+SELECT transaction_id, user_id, amount, product_name, risk_score, fraud_reason, alert_timestamp
+FROM alert_archive WHERE transaction_id NOT IN (SELECT transaction_id FROM incoming)"""

@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import payments as payment_ops
+from riskstream.operators import quality
 from riskstream.sources import messages, sinks, tables
 from riskstream.streaming import tables as delta
-from riskstream.streaming.schemas import ALERT_DELTA_SCHEMA
+from riskstream.streaming.schemas import ALERT_DELTA_SCHEMA, QUALITY_REPORT_SCHEMA
 
 ProductLoader = Callable[[SparkSession], DataFrame]
 
@@ -39,8 +40,12 @@ def ensure_alert_table(spark: SparkSession, table: str, seed: DataFrame | None =
         seed.select(*tables.ALERT_SCHEMA.fieldNames()).write.mode("ignore").parquet(base)
 
 
-def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str) -> None:
-    """Process one micro-batch of landed payment messages."""
+def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str,
+                stored_at: Column | None = None) -> None:
+    """Process one micro-batch of landed payment messages.
+
+    ``stored_at`` is the time at which an alert counts as stored, by default that of the batch.
+    """
     paths = alert_table_paths(table)
     # The decoded batch is persisted, so the validity filters below stay above
     # the spreading exchange and every payload is decoded once, in parallel.
@@ -48,20 +53,24 @@ def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str
     delta.write_batch(messages.invalid_messages(decoded), paths["quarantine"], batch_id)
     valid = decoded.where(F.col("reason").isNull())
     alerts = payment_ops.payment_alerts_with_order(valid, products)
-    best = delta.latest_per_key(
-        alerts, ["transaction_id"], ["broker_ts", "kafka_partition", "kafka_offset"])
-    stored = (best.where(F.col("transaction_id").isNotNull())
-              .withColumn("stored_at", F.current_timestamp())
-              .select(*ALERT_DELTA_SCHEMA.fieldNames()))
-    delta.write_batch(stored, table, batch_id)
+    stamped = (alerts.where(F.col("transaction_id").isNotNull())
+               .withColumn("stored_at", F.current_timestamp() if stored_at is None else stored_at)
+               .withColumn(delta.BATCH_COLUMN, F.lit(batch_id)))
+    delta.write_batch(_fold_alerts(stamped).select(*ALERT_DELTA_SCHEMA.fieldNames()), table, batch_id)
     decoded.unpersist()
 
 
 def start_fraud_alerts(payments: DataFrame, load_products: ProductLoader, table: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the alert stream; the returned query exposes ``id`` and ``stop()``."""
+                       checkpoint: str, trigger: dict | None = None, stored_at: Column | None = None,
+                       compact_every: int = delta.COMPACT_EVERY) -> StreamingQuery:
+    """Start the alert stream; the returned query exposes ``id`` and ``stop()``.
+
+    Every ``compact_every`` micro-batches the alerts of earlier ones are folded.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(batch, load_products(batch.sparkSession), batch_id, table)
+        if delta.time_to_compact(batch_id, compact_every):
+            compact_alert_table(batch.sparkSession, table)
+        alert_batch(batch, load_products(batch.sparkSession), batch_id, table, stored_at)
 
     writer = (payments.writeStream.outputMode("append").foreachBatch(run)
               .option("checkpointLocation", checkpoint))
@@ -111,3 +120,20 @@ def catalog_loader(spark: SparkSession, catalog_path: str) -> ProductLoader:
     def load(session: SparkSession) -> DataFrame:
         return session.read.schema(tables.PRODUCT_SCHEMA).parquet(catalog_path)
     return load
+
+
+def start_payment_quality(payments: DataFrame, load_products: ProductLoader, reports: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """One quality report per micro-batch of payments; a replayed batch replaces its report."""
+    def report(batch: DataFrame, batch_id: int) -> None:
+        valid = messages.valid_payments(tables.spread_scan(batch))
+        delta.write_batch(quality.validate_payments(valid, load_products(batch.sparkSession)), reports, batch_id)
+
+    writer = (payments.writeStream.outputMode("append").foreachBatch(report)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_payment_quality(spark: SparkSession, reports: str) -> DataFrame:
+    """Every payment report row written, with its batch id."""
+    return delta.read_deltas(spark, reports, QUALITY_REPORT_SCHEMA)

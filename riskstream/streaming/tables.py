@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,16 +84,29 @@ def compact(spark: SparkSession, table: str, schema: T.StructType,
     if upto is None or upto == last_compaction(spark, table):
         return None
     kept = reduce(rows.where(F.col(BATCH_COLUMN) <= upto)).select(*rows.columns)
-    kept.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={int(upto)}")
+    folder = f"{table}/{COMPACTED}/upto={int(upto)}"
+    # Counted while it is written, and compared with what readers will find.
+    written = Observation()
+    kept.observe(written, *_digest(kept)).write.mode("overwrite").parquet(folder)
+    found = spark.read.schema(rows.schema).parquet(folder).agg(*_digest(kept)).first().asDict()
+    if found != written.get:
+        raise RuntimeError(f"compaction of {table} up to batch {upto} differs from its batches: "
+                           f"{found} instead of {written.get}")
     return int(upto)
 
 
+def _digest(rows: DataFrame) -> list[Column]:
+    """The number of rows and a sum of their hashes, whatever their order."""
+    return [F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("hashes")]
+
+
 # Streams fold their tables once in so many micro-batches.
 COMPACT_EVERY = 50
 
 
-def time_to_compact(batch_id: int) -> bool:
-    return batch_id > 0 and batch_id % COMPACT_EVERY == 0
+def time_to_compact(batch_id: int, every: int = COMPACT_EVERY) -> bool:
+    return batch_id > 0 and batch_id % every == 0
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Bot-alert list parsing, per-user counts, top suspects and the headline figures."""
 
 from riskstream.operators import alerts as alert_ops
+from riskstream.plans import alerts
 
 LOG = "list_pos bigint, line string"
 
@@ -42,3 +43,14 @@ def test_approx_distinct_within_five_percent(spark):
     lines = [f"t|user_{i % 20000}|1" for i in range(60000)]
     est = alert_ops.approx_unique_users(parsed(spark, lines)).collect()[0][0]
     assert abs(est - 20000) <= 0.05 * 20000
+
+
+def test_report_job_writes_the_listing_beside_the_figures(spark, scratch):
+    # Made-up alert lines for the test.
+    lines = [(3, "2026-05-04 08:00:10|b|12"), (1, "08:00|a|11"), (2, "broken|line"), (4, "08:01|a| 13 ")]
+    spark.createDataFrame(lines, "list_pos bigint, line string").write.parquet(f"{scratch}/alert_log.parquet")
+    figures = alerts.alert_report_job(spark, scratch, target=f"{scratch}/report").first()
+    assert (figures.total_alerts, figures.top_label) == (3, "a (2x)")
+    listing = spark.read.parquet(f"{scratch}/report/listing").orderBy("list_pos")
+    assert [(r.list_pos, r.time, r.user_id, r.clicks) for r in listing.collect()] == [
+        (1, "08:00", "a", 11), (3, "2026-05-04 08:00:10", "b", 12), (4, "08:01", "a", 13)]

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from riskstream.plans import alerts, catalog, clickstream, features, payments, scoring, streams
+from riskstream.plans import alerts, catalog, clickstream, features, payments, scoring, streams, suspects
 from tests.oracle import compare
 
 JOBS = {
@@ -50,6 +50,12 @@ JOBS = {
     "bot_payment_training_rows": (features.bot_payment_training_rows,
                                   features.BOT_PAYMENT_TRAINING_ROWS_SQL),
     "transaction_scoring_job": (scoring.transaction_scoring_job, scoring.TRANSACTION_SCORING_JOB_SQL),
+    "user_risk_profile": (suspects.user_risk_profile, suspects.USER_RISK_PROFILE_SQL),
+    "bot_rings": (suspects.bot_rings, suspects.BOT_RINGS_SQL),
+    "alert_feature_refresh_job": (features.alert_feature_refresh_job, features.ALERT_FEATURE_REFRESH_JOB_SQL),
+    "alert_reconciliation_job": (payments.alert_reconciliation_job, payments.ALERT_RECONCILIATION_JOB_SQL),
+    "payment_quality_report": (streams.payment_quality_report, payments.PAYMENT_QUALITY_REPORT_SQL),
+    "alert_table_compaction": (streams.alert_table_compaction, streams.ALERT_TABLE_COMPACTION_SQL),
     "alert_summary_stream": (streams.alert_summary_stream, alerts.ALERTS_PER_USER_SQL),
     "feature_snapshot_stream": (streams.feature_snapshot_stream, features.FEATURE_MATERIALIZE_SQL),
 }

@@ -4,7 +4,8 @@ import datetime as dt
 import json
 import os
 
-from riskstream.sources.tables import MESSAGE_SCHEMA
+from riskstream.plans import streams
+from riskstream.sources.tables import MESSAGE_SCHEMA, SCHEMAS
 from riskstream.streaming import clicks as click_stream
 from riskstream.streaming import features as feature_stream
 from riskstream.streaming import payments as payment_stream
@@ -300,3 +301,39 @@ def test_alert_stream_stops_between_batches(spark, scratch):
     assert stop_when_idle(q, timeout_seconds=30)
     assert not q.isActive
     assert [r.transaction_id for r in payment_stream.read_alert_table(spark, table).collect()] == ["t1"]
+
+
+def write_tables(spark, folder, **rows):
+    """Write rows made up for a test as landed tables."""
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_live_catalog_job_applies_an_edit_between_payments(spark, scratch):
+    def payment(n, hour, product=1):
+        body = {"transaction_id": f"t{n}", "user_id": "u", "product_id": product, "amount": 2000.0, "timestamp": n}
+        return 0, n, T0 + dt.timedelta(hours=hour), json.dumps(body)
+
+    write_tables(
+        spark, scratch,
+        payment_messages=[payment(0, 0), payment(1, 1), payment(2, 30), payment(3, 40), payment(4, 40, product=2)],
+        product_catalog=[(1, "lamp", "home", 200.0, 0.1), (2, "desk", "home", 300.0, 0.9)],
+        catalog_updates=[(0, 1, "lamp", "home", 200.0, 0.8, T0 + dt.timedelta(hours=15)),
+                         (1, 2, "desk", "home", 300.0, 0.2, T0 - dt.timedelta(days=1))],
+        alert_archive=[("old", "u", 9000.0, "lamp", 0.1, "MONTANT_EXTREME", T0)])
+    alerts = streams.fraud_alert_stream_live_catalog(spark, scratch).collect()
+    assert {(r.transaction_id, r.risk_score) for r in alerts} == {("old", 0.1), ("t2", 0.8), ("t3", 0.8)}
+
+
+def test_scoring_stream_job_prefers_live_clicks(spark, scratch):
+    landing = Landing(spark, scratch, "click_messages")
+    landing.add_clicks(BURST + [("shopper", "click", 1)])
+    write_tables(spark, scratch,
+                 user_features=[("crawler", 2, None, 0, None, T0), ("stored", 11, None, 1, "x", T0),
+                                ("idle", 0, None, 0, None, T0)],
+                 score_requests=[(n, T0, text) for n, text in
+                                 enumerate([" crawler\t", "shopper", "stored", "idle", "nobody", "  ", None])])
+    decisions = streams.transaction_scoring_stream(spark, scratch).collect()
+    assert {(r.request_id, r.click_count, r.source, r.decision) for r in decisions} == {
+        (0, 13, "live", "REJECTED"), (1, 1, "live", "APPROVED"), (2, 11, "stored", "REJECTED"),
+        (3, None, None, "APPROVED_NO_ACTIVITY"), (4, None, None, "APPROVED_NO_ACTIVITY")}
