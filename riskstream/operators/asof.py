@@ -12,10 +12,10 @@ splits each key's timeline into fixed time buckets:
    aggregate, combined map-side), and a running ``max`` over the buckets of one
    key carries the best row of all earlier buckets.  That window holds one row
    per bucket, so its size grows with the time span, not with the data.
-3. The two candidates are combined with ``greatest`` after an equi-join on
-   (key, bucket), which matches at most one row per left row.
+3. That row enters its bucket as one more right row, ahead of all others, so
+   the window of step 1 sees it too.
 
-Steps 1 and 2 both read the union, which is therefore written once to the
+Both steps read the union, which is therefore written once to the
 checkpoint folder.  Several right sides can share one pass over the left side
 (``asof_latest_many``).
 
@@ -229,7 +229,7 @@ def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list
     for i, side in enumerate(sides):
         # One row per (key, time): only the greatest can ever match.
         best = F.max(F.struct(F.col(side.time).alias(_TIME), *[F.col(v) for v in side.values]))
-        rows = (side.rows.where(F.col(side.time).isNotNull())
+        rows = (side.rows.where(F.col(side.time).isNotNull()).dropna(subset=by)
                 .groupBy(*by, F.col(side.time)).agg(best.alias("_best"))
                 .select(*by, side.time, *[F.col(f"_best.{v}").alias(v) for v in side.values]))
         parts.append(rows.select(
@@ -247,23 +247,23 @@ def asof_latest_many(left: DataFrame, by: list[str], left_time: str, sides: list
     # the shared checkpoint folder rather than computed twice.
     both = materialize(union, "asof_input")
 
-    running = (Window.partitionBy(*by, _BUCKET, _SALT).orderBy(_TIME, _SIDE)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = _split_hot_groups(both, by, hot_rows)
-    for m in match_cols:
-        within = within.withColumn(f"{m}_within", F.max(m).over(running))
-    within = within.where(F.col(_SIDE) == 1).drop(_SIDE, _SALT, *match_cols)
-
     # Best right row of all earlier buckets of the same key, per side; the
-    # summary has one row per (key, bucket) present on any side.
+    # summary has one row per (key, bucket) present on any side.  It joins the
+    # bucket as one more right row before all others (a null time sorts first),
+    # so hot buckets stay split to the end.
     earlier = (Window.partitionBy(*by).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = both.groupBy(*by, _BUCKET).agg(*[F.max(m).alias(m) for m in match_cols])
-    carry = summary.select(*by, _BUCKET, *[F.max(m).over(earlier).alias(f"{m}_carry")
-                                           for m in match_cols])
-    joined = within.join(carry, on=[*by, _BUCKET], how="left")
+    carry = (summary.select(*by, _BUCKET, F.lit(0).alias(_SIDE), *[F.max(m).over(earlier).alias(m) for m in match_cols])
+             .dropna(subset=by))
+
+    running = (Window.partitionBy(*by, _BUCKET, _SALT).orderBy(_TIME, _SIDE)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    best = _split_hot_groups(both.unionByName(carry, allowMissingColumns=True), by, hot_rows)
+    for m in match_cols:
+        best = best.withColumn(f"{m}_best", F.max(m).over(running))
     out = [F.col(c) for c in left_cols]
     for m, side in zip(match_cols, sides):
-        best = F.greatest(F.col(f"{m}_within"), F.col(f"{m}_carry"))
-        out += [best[v].alias(v) for v in side.values] + [best[_TIME].alias(side.match_time)]
-    return joined.select(*out)
+        found = F.col(f"{m}_best")
+        out += [found[v].alias(v) for v in side.values] + [found[_TIME].alias(side.match_time)]
+    return best.where(F.col(_SIDE) == 1).select(*out)

@@ -7,6 +7,9 @@ User ids are compared exactly: case and surrounding spaces make other users.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,22 +95,25 @@ def late_clicks(clicks: DataFrame, allowance_seconds: float = 1.0,
 
     Arrival order is (broker_ts, kafka_partition, kafka_offset).  ``seen`` is
     the greatest row_time among earlier arrivals.  A running maximum over the
-    whole topic would run in one task, so the arrivals are range-partitioned
-    on that order into ``chunks`` contiguous pieces of balanced size (a burst
-    landing in one second is split like any other stretch).  A window per
+    whole topic would run in one task, so the arrivals are cut at quantiles of
+    their broker time into up to ``chunks`` pieces of about equal size.  A window per
     chunk gives the running maximum inside it, and a running maximum over the
     per-chunk maxima (one row per chunk) carries the earlier chunks in.
     """
     spark = clicks.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["broker_ts", "kafka_partition", "kafka_offset"]
-    # The decoded clicks are written once (the range sampling reads them
-    # again), and so are the chunks, so both passes below see the same ones.
+    # The decoded clicks are written once; the quantiles and both passes read that copy.
     timed = materialize(clicks.where(F.col("row_time").isNotNull())
                         .select("kafka_partition", "kafka_offset", "broker_ts", "user_id",
                                 "row_time"), "late_clicks_input")
-    chunked = materialize(timed.repartitionByRange(n, *order)
-                          .withColumn("_chunk", F.spark_partition_id()), "late_clicks_chunks")
+    arrived = timed.withColumn("_arrived", F.unix_micros("broker_ts").cast("double"))
+    cuts = sorted(set(arrived.approxQuantile("_arrived", [i / n for i in range(1, n)], 1 / (4 * n)))) if n > 1 else []
+    if cuts:
+        chunked = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_arrived",
+                             outputCol="_chunk").transform(arrived)
+    else:
+        chunked = arrived.withColumn("_chunk", F.lit(0.0))
     arrival = (Window.partitionBy("_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     within = chunked.withColumn("_seen_here", F.max("row_time").over(arrival))

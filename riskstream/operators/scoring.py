@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskstream.functions import rules
 from riskstream.operators.asof import AsofSide, asof_latest_many
+from riskstream.operators.broadcast import broadcast_if_small
 from riskstream.operators.clicks import WINDOW_SECONDS, countable_clicks, window_duration
 
 SOURCE_LIVE = "live"
@@ -45,6 +46,9 @@ def score_transactions(requests: DataFrame, clicks: DataFrame, history: DataFram
     stored_count: greatest click_count among the user's feature rows at the
     latest event time up to the request; 0 reads as null.
     """
+    # Only the requested users' clicks and features are counted and joined.
+    users = broadcast_if_small(requests.select("user_id").distinct())
+    clicks, history = (side.join(users, "user_id", "left_semi") for side in (clicks, history))
     progress = click_progress(clicks, window_seconds).drop("window_start")
     stored_rows = history.select("user_id", "event_timestamp",
                                  F.col("click_count").alias("_stored"))

@@ -108,22 +108,17 @@ def fraud_alert_backfill(spark: SparkSession, base_dir: str, run_time: datetime
     """
     prepare(spark)
     landed = tables.read_payment_messages(spark, base_dir)
-    # Decoded once: the quarantine, the run time and the alerts all read it,
-    # and everything is written before the cache is released.
-    decoded = messages.decode_payments(landed).persist()
-    try:
-        if run_time is None:
-            run_time = latest_time(decoded, "broker_ts")
-        valid = decoded.where(F.col("reason").isNull())
-        alerts = payment_ops.payment_alerts_with_order(valid, tables.read_products(spark, base_dir))
-        incoming = payment_ops.latest_alert_per_id(alerts)
-        table = payment_ops.upsert_alerts(tables.read_alert_archive(spark, base_dir), incoming,
-                                          stored_at=run_time)
-        target = target or run_folder(spark, "alert_table")
-        sinks.write_table(messages.invalid_messages(decoded), f"{target}/quarantine")
-        sinks.write_table(table, f"{target}/alerts")
-    finally:
-        decoded.unpersist()
+    if run_time is None:
+        run_time = latest_time(landed, "broker_ts")
+    # The quarantine is a pass of its own: sharing one would keep every payload in a cache.
+    decoded = messages.decode_payments(landed)
+    valid = decoded.where(F.col("reason").isNull())
+    alerts = payment_ops.payment_alerts_with_order(valid, tables.read_products(spark, base_dir))
+    table = payment_ops.upsert_alerts(tables.read_alert_archive(spark, base_dir),
+                                      payment_ops.latest_alert_per_id(alerts), stored_at=run_time)
+    target = target or run_folder(spark, "alert_table")
+    sinks.write_table(messages.invalid_messages(decoded), f"{target}/quarantine")
+    sinks.write_table(table, f"{target}/alerts")
     return spark.read.parquet(f"{target}/alerts")
 
 

@@ -21,6 +21,8 @@ def start_feature_snapshot(feature_rows: DataFrame, snapshot: str, checkpoint: s
     result does not depend on how rows split into batches.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if delta.time_to_compact(batch_id):
+            compact_snapshot(batch.sparkSession, snapshot)
         delta.write_batch(feature_ops.latest_features(batch), snapshot, batch_id)
 
     writer = (feature_rows.writeStream.outputMode("append").foreachBatch(upsert)

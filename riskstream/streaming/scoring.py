@@ -52,6 +52,8 @@ def start_transaction_scoring(requests: DataFrame, load_counters: TableLoader,
                               trigger: dict | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if delta.time_to_compact(batch_id):
+            compact_decisions(session, decisions)
         cleaned = feature_ops.clean_requests(batch)
         scored = score_batch(cleaned, load_counters(session), load_snapshot(session))
         delta.write_batch(scored.select(*DECISION_SCHEMA.fieldNames()), decisions, batch_id)

@@ -220,3 +220,15 @@ def test_incremental_steps_without_rows_change_nothing(spark, data_root, scratch
     feature_jobs.feature_materialize_incremental(spark, base, cut_points=cuts[:1], target=target)
     got = feature_jobs.feature_materialize_incremental(spark, base, cut_points=cuts, target=target)
     assert sorted(map(str, got.collect())) == full
+
+
+def test_unbounded_asof_join_carries_matches_over_buckets_and_salts(spark):
+    left = spark.createDataFrame([(n, "hot", at(5 + n / 100)) for n in range(50)]
+                                 + [(50, None, at(5)), (51, "hot", None), (52, "hot", at(0.5)), (53, "cold", at(9))],
+                                 "n int, user_id string, t timestamp")
+    right = spark.createDataFrame([("hot", at(1), 1), ("hot", at(5.255), 2), (None, at(1), 3), ("hot", None, 4)],
+                                  "user_id string, r timestamp, v int")
+    rows = asof_latest(left, right, ["user_id"], "t", "r", ["v"], "matched", hot_rows=10).collect()
+    assert {r.n: r.v for r in rows} == {**{n: 1 if n <= 25 else 2 for n in range(50)},
+                                        50: None, 51: None, 52: None, 53: None}
+    assert len(rows) == 54
