@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,9 @@ def bot_payment_model_job(spark: SparkSession, base_dir: str, cut: datetime = MO
     if past.isEmpty():
         scored = new.withColumn("score", F.lit(0.0))
     else:
-        model = bot_model.train_bot_model(past)
-        model.write().overwrite().save(f"{target}/model")
-        scored = bot_model.score_payments(new, model)
+        bot_model.train_bot_model(past).write().overwrite().save(f"{target}/model")
+        # As stored, the model does not carry its training summary to the executors.
+        scored = bot_model.score_payments(new, PipelineModel.load(f"{target}/model"))
     scored = scored.select("kafka_partition", "kafka_offset", "transaction_id", "is_bot", "score")
     sinks.write_table(scored, f"{target}/scores")
     written = spark.read.schema(scored.schema).parquet(f"{target}/scores")
