@@ -4,7 +4,7 @@
     python -m riskstream streams.fraud_alert_stream /data/landed /data/out/alerts --master local[8]
 
 The job is ``<module>.<function>`` from ``riskstream.plans``; the result is
-written as Parquet (``--format`` for others).  Spark settings come from the
+written to a new folder as Parquet (``--format`` for others).  Spark settings come from the
 environment (``spark-submit``, ``spark-defaults.conf``); the checkpoint folder
 is ``spark.checkpoint.dir``.
 """
@@ -16,7 +16,7 @@ import importlib
 
 from riskstream.session import build_session
 
-MODULES = ["alerts", "catalog", "clickstream", "features", "payments", "scoring", "streams"]
+MODULES = ["alerts", "catalog", "clickstream", "features", "payments", "scoring", "streams", "suspects"]
 
 
 def resolve(name: str):
@@ -33,13 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m riskstream", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="<module>.<job>, for example payments.fraud_alerts")
     parser.add_argument("table_dir", help="folder holding the landed <table>.parquet inputs")
-    parser.add_argument("output", help="where to write the result")
+    parser.add_argument("output", help="where to write the result; must not exist yet")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(args.master, app_name=f"riskstream {args.job}")
-    job(spark, args.table_dir).write.mode("overwrite").format(args.format).save(args.output)
+    job(spark, args.table_dir).write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from riskstream.functions import rules
 from riskstream.functions.text import blank_to_null
 from riskstream.operators.asof import asof_latest
+from riskstream.sources.sinks import version_path
 
 FEATURE_COLUMNS = ["click_count", "is_blocked", "blocking_reason"]
 SNAPSHOT_COLUMNS = ["user_id", *FEATURE_COLUMNS, "event_timestamp"]
@@ -55,9 +56,9 @@ class FeatureView:
 
 
 def register_view(spark, view: FeatureView, registry: str) -> None:
-    """Record the view's declaration in a registry folder (one JSON document per view)."""
+    """Record the view's declaration in a registry folder, as a new version of its JSON document."""
     spark.createDataFrame([(view.name, view.to_json())], "name string, definition string") \
-        .write.mode("overwrite").json(f"{registry}/{view.name}")
+        .write.json(version_path(f"{registry}/{view.name}"))
 
 
 def feature_source(spark, query: str, view: FeatureView = None, **tables: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -40,8 +41,8 @@ def feature_materialize(spark: SparkSession, base_dir: str, start: datetime | No
                         end: datetime | None = None, target: str | None = None) -> DataFrame:
     """Each user's latest feature row in ``[start, end]``, published as the snapshot table.
 
-    The snapshot replaces whatever the target held; without a target it goes
-    to a fresh folder below the checkpoint root.  Returns the table as read back.
+    The target must not exist yet; without one the snapshot goes to a fresh
+    folder below the checkpoint root.  Returns the table as read back.
     """
     snapshot = feature_ops.latest_features(history(spark, base_dir), start=start, end=end)
     target = target or run_folder(spark, "feature_snapshot")
@@ -65,31 +66,28 @@ def refresh_snapshot(spark: SparkSession, hist: DataFrame, snapshot_path: str |
 
 
 CUT_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
-                           T.StructField("materialized_until", T.TimestampType())])
+                           T.StructField("materialized_until", T.TimestampType()),
+                           T.StructField("snapshot", T.StringType())])
 
 
-def record_cut_point(spark: SparkSession, target: str, step: int, until: datetime) -> None:
-    """Note that ``step`` is complete and covers the history up to ``until``.
+def record_cut_point(spark: SparkSession, target: str, step: int, until: datetime, snapshot: str) -> None:
+    """Note that ``step`` is complete and its ``snapshot`` covers the history up to ``until``.
 
     Kept apart from the snapshot, which has no row to carry it when it is empty.
     """
-    sinks.write_table(spark.createDataFrame([(step, until)], CUT_SCHEMA), f"{target}/cut_points/{step:05d}")
+    spark.createDataFrame([(step, until, snapshot)], CUT_SCHEMA).write.mode("append").parquet(f"{target}/cut_points")
 
 
-def latest_step(spark: SparkSession, target: str) -> tuple[int, datetime] | None:
-    """The newest complete step of an incremental snapshot folder and its cut point, if any."""
+def latest_step(spark: SparkSession, target: str) -> tuple[int, datetime, str] | None:
+    """The newest complete step of an incremental snapshot folder, its cut point and its snapshot, if any."""
     try:
-        last = (spark.read.schema(CUT_SCHEMA).parquet(f"{target}/cut_points/*")
+        last = (spark.read.schema(CUT_SCHEMA).parquet(f"{target}/cut_points")
                 .orderBy(F.desc("step")).first())
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if last is None else (last["step"], last["materialized_until"])
-
-
-def step_path(target: str, step: int) -> str:
-    return f"{target}/snapshots/{step:05d}"
+    return None if last is None else (last["step"], last["materialized_until"], last["snapshot"])
 
 
 def feature_materialize_incremental(spark: SparkSession, base_dir: str,
@@ -114,19 +112,20 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str,
             lo = start or lo
             cut_points = [lo + (hi - lo) * i / 4 for i in range(1, 4)] + [hi]
     target = target or run_folder(spark, "feature_snapshot_steps")
-    found = latest_step(spark, target)
-    step, since = found or (-1, None)
-    snapshot_path = step_path(target, step) if found else None
+    step, since, snapshot = latest_step(spark, target) or (-1, None, None)
     for cut in cut_points:
         if since is not None and cut <= since:
             continue
         step += 1
-        refresh_snapshot(spark, hist, snapshot_path, since, cut, step_path(target, step), start=start)
-        record_cut_point(spark, target, step, cut)
-        snapshot_path, since = step_path(target, step), cut
-    if snapshot_path is None:
+        previous = snapshot and f"{target}/{snapshot}"
+        # A step that was cut off leaves its folder behind and is done again in a new one.
+        snapshot = f"snapshots/{step:05d}-{uuid.uuid4().hex}"
+        refresh_snapshot(spark, hist, previous, since, cut, f"{target}/{snapshot}", start=start)
+        record_cut_point(spark, target, step, cut, snapshot)
+        since = cut
+    if snapshot is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.parquet(snapshot_path).select(*feature_ops.SNAPSHOT_COLUMNS)
+    return spark.read.parquet(f"{target}/{snapshot}").select(*feature_ops.SNAPSHOT_COLUMNS)
 
 
 def feature_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def feature_refresh_job(spark: SparkSession, base_dir: str, start: datetime | No
     hist.write.mode("ignore").parquet(history_path)
     stored = spark.read.schema(tables.USER_FEATURE_SCHEMA).parquet(history_path)
     snapshot = feature_ops.latest_features(stored, view, start=start, end=end)
-    snapshot_path = f"{target}/snapshot"
+    snapshot_path = sinks.version_path(f"{target}/snapshot")
     sinks.write_table(snapshot, snapshot_path)
     published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
     reqs = requests(spark, base_dir).select("request_id", "user_id")

@@ -63,7 +63,7 @@ def bot_payment_model_job(spark: SparkSession, base_dir: str, cut: datetime = MO
     if past.isEmpty():
         scored = new.withColumn("score", F.lit(0.0))
     else:
-        bot_model.train_bot_model(past).write().overwrite().save(f"{target}/model")
+        bot_model.train_bot_model(past).write().save(f"{target}/model")
         # As stored, the model does not carry its training summary to the executors.
         scored = bot_model.score_payments(new, PipelineModel.load(f"{target}/model"))
     scored = scored.select("kafka_partition", "kafka_offset", "transaction_id", "is_bot", "score")

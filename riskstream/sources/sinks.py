@@ -1,11 +1,12 @@
 """Sinks: canonical JSON messages, text topics and Parquet tables.
 
-Writers never delete anything they did not create: overwrites target a
-folder the caller names for that purpose, and table versions are new folders.
+Writers never replace or delete what a folder holds: they fail where the target
+exists, and later versions of a table are new folders.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,7 @@ def publish_text(messages: DataFrame, target: str, value_col: str = "value",
     if kafka_options:
         values.write.format("kafka").options(**kafka_options).save()
     else:
-        values.write.mode("overwrite").text(target)
+        values.write.text(target)
 
 
 def publish_keyed(messages: DataFrame, target: str, value_col: str = "value",
@@ -54,16 +55,21 @@ def publish_keyed(messages: DataFrame, target: str, value_col: str = "value",
     that table, so the messages are computed once whatever reads them next.
     """
     ledger = f"{target}/messages"
-    messages.write.mode("overwrite").parquet(ledger)
+    messages.write.parquet(ledger)
     written = messages.sparkSession.read.schema(messages.schema).parquet(ledger)
     publish_text(written, f"{target}/topic", value_col, kafka_options)
     return written
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder; fails when there is one already."""
+    df.write.parquet(path)
 
 
+def version_path(table: str) -> str:
+    """The folder for a new version of ``table``; the greatest version is the current one."""
+    return f"{table}/version={time.time_ns()}"
+
 
 def append_load(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to a table as its own ``load_id=<id>`` folder and return that load.

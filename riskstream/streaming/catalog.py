@@ -5,7 +5,7 @@ Layout below one folder:
 * ``base``: the catalog the table started from, written only if absent;
 * ``loads``: edits added by batch loads, one delta folder per load;
 * ``feed``: edits landed by the catalog stream, one delta folder per micro-batch;
-* ``current``: the resolved table, written by ``publish_product_table``.
+* ``current``: versions of the resolved table, written by ``publish_product_table``.
 
 The resolved table applies every edit in (updated_at, update_id) order over
 the base, which is the latest edit per product: re-adding the same edits
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import catalog as catalog_ops
 from riskstream.sources import tables
+from riskstream.sources.sinks import version_path
 from riskstream.streaming import tables as delta
 from riskstream.streaming.schemas import PRODUCT_DELTA_SCHEMA
 
@@ -62,9 +63,9 @@ def read_product_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def publish_product_table(spark: SparkSession, table: str) -> DataFrame:
-    """Write the resolved table to ``current`` and return it as written."""
-    current = _paths(table)["current"]
-    read_product_table(spark, table).write.mode("overwrite").parquet(current)
+    """Write the resolved table as a new version below ``current`` and return it as written."""
+    current = version_path(_paths(table)["current"])
+    read_product_table(spark, table).write.parquet(current)
     return spark.read.schema(tables.PRODUCT_SCHEMA).parquet(current)
 
 

@@ -2,14 +2,16 @@
 
 Parquet has no MERGE, and rewriting a whole keyed table per micro-batch would
 make each batch cost as much as the table.  Instead each micro-batch writes
-its changed rows to its own ``batch_id=N`` folder, replacing that folder if the
-batch is replayed after a failure, so a replay never duplicates rows.  A reader
-unions the base and all deltas and keeps the best row per key; ``compact``
-folds everything into a new base folder for later readers.
+its changed rows to a new folder below ``batch_id=N``.  When a batch is replayed
+after a failure, readers take its newest attempt only, so a replay never
+duplicates rows and no earlier file is ever deleted.  A reader unions the base and
+all deltas and keeps the best row per key; ``compact`` folds everything into a
+new base folder for later readers.
 """
 
 from __future__ import annotations
 
+import re
 import time
 from contextlib import contextmanager
 from typing import Callable
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def delta_path(table: str) -> str:
@@ -27,44 +30,54 @@ def delta_path(table: str) -> str:
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of the same batch."""
-    rows.write.mode("overwrite").parquet(f"{delta_path(table)}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write one micro-batch's rows; for readers they replace an earlier attempt of the same batch."""
+    rows.write.parquet(f"{delta_path(table)}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={time.time_ns()}")
+
+
+def _newest_attempts(rows: DataFrame) -> DataFrame:
+    """Without the rows of attempts that a later one of the same batch replaces, by the names of the files."""
+    name = re.compile(f"{BATCH_COLUMN}=(\\d+)/{ATTEMPT_COLUMN}=(\\d+)/")
+    attempts = {tuple(map(int, name.search(file).groups())) for file in rows.inputFiles()}
+    newest = dict(sorted(attempts))
+    replaced = [attempt for batch, attempt in attempts if attempt < newest[batch]]
+    return (rows.where(~F.col(ATTEMPT_COLUMN).isin(replaced)) if replaced else rows).drop(ATTEMPT_COLUMN)
 
 
 def read_deltas(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All delta rows with their batch id (empty when nothing was written yet)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    stored = T.StructType(full.fields + [T.StructField(ATTEMPT_COLUMN, T.LongType())])
     try:
-        return spark.read.schema(full).parquet(delta_path(table))
+        return _newest_attempts(spark.read.schema(stored).parquet(delta_path(table)))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], full)
 
 
-COMPACTED = "compacted"
+COMPACTION_SCHEMA = "upto long, folder string"
 
 
-def last_compaction(spark: SparkSession, table: str) -> int | None:
-    """The batch id up to which the table was last compacted, if ever."""
+def last_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """The batch id up to which the table was last compacted and the folder with those rows, if any."""
     try:
-        folds = spark.read.parquet(f"{table}/{COMPACTED}")
+        folds = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{table}/compactions")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if "upto" not in folds.columns:
-        return None
-    return folds.agg(F.max("upto")).first()[0]
+    last = folds.orderBy(F.desc("upto")).first()
+    return None if last is None else (last["upto"], last["folder"])
 
 
 def read_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Every live row of a delta table: its newest compaction plus the deltas written after it."""
     deltas = read_deltas(spark, table, schema)
-    upto = last_compaction(spark, table)
-    if upto is None:
+    last = last_compaction(spark, table)
+    if last is None:
         return deltas
-    base = spark.read.schema(deltas.schema).parquet(f"{table}/{COMPACTED}/upto={upto}")
+    upto, folder = last
+    base = spark.read.schema(deltas.schema).parquet(f"{table}/{folder}")
     return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > upto))
 
 
@@ -74,24 +87,26 @@ def compact(spark: SparkSession, table: str, schema: T.StructType,
 
     ``reduce`` maps the rows (with ``batch_id``) to the rows worth keeping,
     in the same layout; readers then read the compaction and only the deltas
-    written after it.  Earlier folders are left in place.  The latest batch
+    written after it.  Earlier folders are left in place, and the new one counts
+    only once its rows are checked and it is recorded.  The latest batch
     is never folded: it may be replayed, and must then find the table as it was
     before it.  Returns the batch id compacted up to.
     """
     rows = read_rows(spark, table, schema)
     latest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
     upto = None if latest is None else rows.where(F.col(BATCH_COLUMN) < latest).agg(F.max(BATCH_COLUMN)).first()[0]
-    if upto is None or upto == last_compaction(spark, table):
+    if upto is None or upto == (last_compaction(spark, table) or [None])[0]:
         return None
     kept = reduce(rows.where(F.col(BATCH_COLUMN) <= upto)).select(*rows.columns)
-    folder = f"{table}/{COMPACTED}/upto={int(upto)}"
+    folder = f"compacted/{int(upto)}-{time.time_ns()}"
     # Counted while it is written, and compared with what readers will find.
     written = Observation()
-    kept.observe(written, *_digest(kept)).write.mode("overwrite").parquet(folder)
-    found = spark.read.schema(rows.schema).parquet(folder).agg(*_digest(kept)).first().asDict()
+    kept.observe(written, *_digest(kept)).write.parquet(f"{table}/{folder}")
+    found = spark.read.schema(rows.schema).parquet(f"{table}/{folder}").agg(*_digest(kept)).first().asDict()
     if found != written.get:
         raise RuntimeError(f"compaction of {table} up to batch {upto} differs from its batches: "
                            f"{found} instead of {written.get}")
+    spark.createDataFrame([(int(upto), folder)], COMPACTION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/compactions")
     return int(upto)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from riskstream import __main__ as cli
 from riskstream.plans import payments
@@ -13,6 +14,8 @@ def test_cli_writes_job_result(spark, data_root, scratch):
     out = os.path.join(scratch, "alerts")
     cli.main(["payments.fraud_alerts", base, out])
     assert spark.read.parquet(out).count() == payments.fraud_alerts(spark, base).count()
+    with pytest.raises(AnalysisException):      # a result never replaces what a folder holds
+        cli.main(["payments.fraud_alerts", base, out])
 
 
 def test_cli_rejects_unknown_jobs():

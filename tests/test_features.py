@@ -179,7 +179,7 @@ def test_incremental_job_resumes_after_recorded_cut(spark, data_root, scratch):
     mid = lo + (hi - lo) / 2
     target = f"{scratch}/snapshot"
     feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid], target=target)
-    assert feature_jobs.latest_step(spark, target) == (0, mid)
+    assert feature_jobs.latest_step(spark, target)[:2] == (0, mid)
     resumed = feature_jobs.feature_materialize_incremental(spark, base, cut_points=[mid, hi],
                                                            target=target)
     assert feature_jobs.latest_step(spark, target)[0] == 1        # only the new cut ran

@@ -40,5 +40,9 @@ def test_replayed_batch_replaces_its_rows(spark, scratch):
     delta.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)   # the replay
     rows = delta.read_rows(spark, table, schema)
     assert rows.count() == 3
+    delta.write_batch(spark.createDataFrame([], schema), table, 0)   # a replay may find nothing
+    assert [tuple(r) for r in delta.read_rows(spark, table, schema).collect()] == [("a", 2, 1)]
+    delta.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    rows = delta.read_rows(spark, table, schema)
     latest = delta.latest_per_key(rows, ["k"], [delta.BATCH_COLUMN])
     assert sorted((r.k, r.v) for r in latest.collect()) == [("a", 2), ("b", 1)]
