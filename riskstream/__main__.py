@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from riskstream.session import build_session
+from riskstream.session import build_session, removing_copies
 
 MODULES = ["alerts", "catalog", "clickstream", "features", "payments", "scoring", "streams", "suspects"]
 
@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(args.master, app_name=f"riskstream {args.job}")
-    job(spark, args.table_dir).write.format(args.format).save(args.output)
+    with removing_copies(spark):
+        job(spark, args.table_dir).write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +68,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/riskstream/{job}/{uuid.uuid4().hex}"
 
 
+# Intermediate tables written inside the innermost ``removing_copies`` block.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def removing_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that jobs have written in this block when it ends.
+
+    Results read them lazily, so store every result inside the block.  Only
+    tables that ``materialize`` made in the block are deleted.
+    """
+    made: list[str] = []
+    outer = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for name in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, job: str):
     """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
 
@@ -74,4 +99,6 @@ def materialize(df, job: str):
     """
     path = f"{run_folder(df.sparkSession, job)}/table"
     df.write.parquet(path)
+    if (made := _copies.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

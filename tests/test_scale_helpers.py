@@ -28,6 +28,21 @@ def test_spread_only_when_the_scan_has_fewer_splits_than_cores(spark):
     assert spread_scan(many) is many
 
 
+def test_copies_are_removed_with_their_block(spark):
+    import os
+
+    from riskstream.session import materialize, removing_copies
+
+    def folder(rows):
+        return os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+
+    kept = materialize(spark.range(3), "test")
+    with removing_copies(spark):
+        inner = folder(materialize(spark.range(3), "test"))
+        assert os.path.exists(inner)
+    assert not os.path.exists(inner) and kept.count() == 3
+
+
 def test_replayed_batch_replaces_its_rows(spark, scratch):
     from pyspark.sql import types as T
 
