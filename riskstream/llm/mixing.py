@@ -11,6 +11,8 @@ its place by arithmetic.
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
+from math import gcd, lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +21,18 @@ from riskstream.llm.ranks import rank_in_group
 from riskstream.session import materialize
 
 BLOCK_ROWS = 8
-# Weights are rounded to multiples of one over this many places, but never to nothing.
+# Most places of a period.  Weights whose ratio needs more are rounded to so many places, but never to nothing.
 PERIOD = 1000
 CHUNK_BITS = 12
 
 
 def shares_of(weights: dict[str, float]) -> dict[str, int]:
-    """Places of each source in a period."""
+    """Places of each source in a period: the smallest whole numbers in the ratio of the weights, if they fit."""
+    ratios = {name: Fraction(weight).limit_denominator(PERIOD) for name, weight in weights.items()}
+    common = lcm(*(x.denominator for x in ratios.values()))
+    whole = {name: int(x * common) for name, x in ratios.items()}
+    if all(whole.values()) and sum(whole.values()) <= PERIOD * (shared := gcd(*whole.values())):
+        return {name: places // shared for name, places in whole.items()}
     total = sum(weights.values())
     return {name: max(1, round(PERIOD * weight / total)) for name, weight in weights.items()}
 
@@ -85,7 +92,7 @@ def interleave(documents: DataFrame, weights: dict[str, float] | None = None, so
 
     All rows are kept.  In every prefix of blocks each unfinished source is
     within one block of its weight; when a source ends, the others share its
-    places.  Weights are relative; sources without one get the mean of the others
+    places.  Weights are relative (see ``PERIOD`` for how finely); sources without one get the mean of the others
     (all equal by default), a null source is a source of its own, and weights must be positive.
     Within a source the order is pseudo-random.  Existing columns with the new names are replaced.
     """

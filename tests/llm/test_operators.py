@@ -142,6 +142,15 @@ def test_shards_and_mix(documents, empty):
     assert mixing.interleave(empty).count() == 0
 
 
+def test_shares_keep_the_ratio_of_the_weights():
+    assert mixing.shares_of({"a": 0.7, "b": 0.2, "c": 0.1}) == {"a": 7, "b": 2, "c": 1}
+    assert mixing.shares_of({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
+    assert mixing.shares_of({"a": 1.0, "b": 1e-9}) == {"a": 1000, "b": 1}
+    order = mixing.one_period({"a": 7, "b": 2, "c": 1}) * 50
+    for n in range(len(order) + 1):
+        assert all(abs(order[:n].count(name) - n * share / 10) < 1 for name, share in (("a", 7), ("b", 2), ("c", 1)))
+
+
 def test_license_statements(spark):
     texts = ["Released under the MIT License. CC-BY-NC 4.0", None, "", "GNU General Public License version 3 or later",
              "préunder the mit license", "cc by nc cc by nc", "the common people", "_Apache License, Version 2.0_"]
