@@ -15,7 +15,7 @@ from riskstream.llm.mixing import interleave
 from riskstream.llm.near_join import drop_similar
 from riskstream.llm.queries import SHARDS, read_corpus
 from riskstream.llm.sharding import reading_order, shard_by_bytes
-from riskstream.session import run_folder
+from riskstream.session import removing_copies, run_folder
 
 
 def known_language(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def run(spark: SparkSession, table_dir: str) -> DataFrame:
     folder = run_folder(spark, "corpus-pipeline")
     documents = read_corpus(spark, table_dir)
     for number, (_, stage) in enumerate(STAGES):
-        result = stage(spark, documents, table_dir)
-        result.write.parquet(f"{folder}/{number}")
+        with removing_copies(spark):
+            stage(spark, documents, table_dir).write.parquet(f"{folder}/{number}")
         documents = spark.read.parquet(f"{folder}/{number}")
     return documents
