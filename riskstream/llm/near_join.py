@@ -32,6 +32,8 @@ BANDS, BAND_VALUES = 32, 5
 TOLERANCE = 1e-6
 # Members of one meeting compared at once; larger meetings are split into blocks, and each pair of blocks meets.
 BLOCK_MEMBERS = 1000
+# Parts in which the members of one meeting learn their number of blocks.
+MEETING_PARTS = 64
 
 _RANDOM = np.random.default_rng(6)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -190,9 +192,12 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     members = classes.select("class", F.posexplode("bands").alias("band", "key"))
     meetings = members.groupBy("key").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = materialize(members.join(meetings, "key").select("class", "band", "leader"), "near-join")
-    blocks = shared.groupBy("leader").agg(F.ceil(F.count_distinct("class") / BLOCK_MEMBERS).alias("blocks"))
+    # Only meetings of several blocks are listed, once for each part of their members.
+    blocks = (shared.groupBy("leader").agg(F.ceil(F.count_distinct("class") / BLOCK_MEMBERS).alias("blocks"))
+              .where("blocks > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(MEETING_PARTS - 1)))))
     own = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    visits = (shared.join(blocks, "leader").withColumn("block", own).groupBy("class").agg(
+    part = F.pmod(F.hash("class"), F.lit(MEETING_PARTS))
+    visits = (shared.withColumn("part", part).join(blocks, ["leader", "part"], "left").fillna(1, "blocks").withColumn("block", own).groupBy("class").agg(
         F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("at"),
         F.collect_set(F.struct("leader", "block", "blocks")).alias("visits")))
     invited = (classes.select("class", "copies", "one.id", "one.text_hash").join(visits, "class").select(
