@@ -54,7 +54,7 @@ def read_tokenizer(path: str, family: str) -> str:
 class Encoder:
     """A tokenizer with a compact memory of the pieces it has encoded.
 
-    A piece takes 14 bytes and its ids: sorted hashes, and for each the place and
+    A piece takes 16 bytes and its ids: sorted hashes, and for each the place and
     number of its ids in one array.
     """
 
@@ -68,7 +68,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.keys, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self.sizes, self.ids, self.used = np.zeros(0, np.uint16), np.zeros(1 << 16, np.int32), 0
+        self.sizes, self.ids, self.used = np.zeros(0, np.int32), np.zeros(1 << 16, np.int32), 0
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -93,7 +93,7 @@ class Encoder:
             self.used += len(ids)
             self.keys = np.insert(self.keys, at[new], hashes[new])
             self.begins = np.insert(self.begins, at[new], begins)
-            self.sizes = np.insert(self.sizes, at[new], np.minimum(sizes, 65535))
+            self.sizes = np.insert(self.sizes, at[new], sizes)
             at = np.searchsorted(self.keys, hashes)
         return self.begins[at], self.sizes[at].astype(np.int64)
 

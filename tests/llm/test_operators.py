@@ -202,3 +202,21 @@ def test_tokens_are_those_of_the_library(spark, documents, empty, scratch):
         assert tuple(row) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert token_counts.count_tokens(empty, f"{folder}/byte_bpe_50k.json").count() == 0
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark):
+    """One made-up text of 70,000 ideographs without a space, among short ones."""
+    draw = random.Random(4)
+    texts = ["a b a b", "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(70_000)), "b a"]
+    return spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+
+
+def test_token_table_holds_every_id_of_an_unbroken_text(spark, unbroken, scratch):
+    from tokenizers import Tokenizer
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library = Tokenizer.from_file(path)
+    token_table.write_token_table(unbroken, f"{scratch}/t", path, 2)
+    got = {r.id: list(r.tokens) for r in token_table.read_token_table(spark, f"{scratch}/t").collect()}
+    assert len(got[1]) > 65_536
+    assert got == {r.doc_id: library.encode(r.text, add_special_tokens=False).ids + [2] for r in unbroken.collect()}
