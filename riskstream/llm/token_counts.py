@@ -1,7 +1,7 @@
 """Token counts by a two-tier lookup of pieces.
 
 The lengths of the corpus's most frequent pieces are put into a compact sorted
-table (10 bytes per piece) that every worker receives; pieces outside it are
+table (12 bytes per piece) that every worker receives; pieces outside it are
 encoded once per worker and remembered there.  No piece crosses a shuffle but
 the few candidates for the table.
 """
@@ -55,7 +55,7 @@ def length_table(documents: DataFrame, tokenizer: str, text_column: str = "text"
     top = (with_package(documents).select(F.col(text_column).alias("text")).mapInArrow(summarise, "value binary, count long")
            .groupBy("value").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "value").limit(pieces))
     found = top.select("value").repartition(16).mapInArrow(measure, "key long, size long").toPandas()
-    keys, sizes = found["key"].to_numpy(np.int64).view(np.uint64), found["size"].to_numpy(np.uint16)
+    keys, sizes = found["key"].to_numpy(np.int64).view(np.uint64), found["size"].to_numpy(np.int32)
     order = np.argsort(keys)
     return keys[order], sizes[order]
 

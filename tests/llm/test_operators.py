@@ -220,3 +220,13 @@ def test_token_table_holds_every_id_of_an_unbroken_text(spark, unbroken, scratch
     got = {r.id: list(r.tokens) for r in token_table.read_token_table(spark, f"{scratch}/t").collect()}
     assert len(got[1]) > 65_536
     assert got == {r.doc_id: library.encode(r.text, add_special_tokens=False).ids + [2] for r in unbroken.collect()}
+
+
+def test_token_counts_of_an_unbroken_text(unbroken):
+    from tokenizers import Tokenizer
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
+    want = {r.doc_id: len(library.encode(r.text, add_special_tokens=False).ids) for r in unbroken.collect()}
+    assert want[1] > 65_536
+    for pieces in (1, 50_000):  # the long text outside and inside the table of lengths
+        assert {r.id: r.n_tokens for r in token_counts.count_tokens(unbroken, path, table_pieces=pieces).collect()} == want
