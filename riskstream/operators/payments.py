@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskstream.functions import rules
 from riskstream.operators.broadcast import broadcast_if_small
+from riskstream.operators.catalog import product_state_at
 
 ALERT_COLUMNS = ["transaction_id", "user_id", "amount", "product_name", "risk_score",
                  "fraud_reason"]
@@ -123,6 +124,13 @@ def payment_alerts_with_order(payments: DataFrame, products: DataFrame) -> DataF
             .select("broker_ts", "kafka_partition", "kafka_offset", *ALERT_COLUMNS))
 
 
+def payment_alerts_by_version(payments: DataFrame, versions: DataFrame) -> DataFrame:
+    """The same against the product version in effect at each payment's broker time."""
+    stated = product_state_at(payments, versions, "broker_ts", prefix="product_")
+    return (apply_fraud_rules(stated.withColumnRenamed("product_risk_score", "risk_score"))
+            .select("broker_ts", "kafka_partition", "kafka_offset", *ALERT_COLUMNS))
+
+
 def reconcile_alerts(payments: DataFrame, products: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare the stored alerts with those that the payments call for, by transaction_id.
 

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.operators import payments as payment_ops
 from riskstream.operators import quality
 from riskstream.plans.common import DECODED_PAYMENTS_SQL, prepare, with_ctes
 from riskstream.session import run_folder
@@ -138,9 +139,9 @@ def _land(rows: DataFrame, base_dir: str, name: str) -> DataFrame:
 def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str, periods: int = 4) -> DataFrame:
     """The alert table when catalog edits stream into the product table between the payments.
 
-    Payments and edits are replayed period by period, in the order in which they
-    came: payments are looked up in the catalog with every edit that took
-    effect before their period began, so an edit changes later alerts only.
+    Payments and edits are replayed period by period, the edits of a period first.
+    Each payment is looked up in the product version in effect at its broker time,
+    so an edit changes all later alerts and no earlier ones, however few periods there are.
     """
     prepare(spark)
     folder = run_folder(spark, "fraud_alerts_live_catalog")
@@ -149,13 +150,14 @@ def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str, periods:
     payment_stream.ensure_alert_table(spark, alerts, seed=tables.read_alert_archive(spark, base_dir))
     topic = tables.read_table(spark, base_dir, "payment_messages")
     edits = tables.read_catalog_updates(spark, base_dir)
-    loader = catalog_stream.product_table_loader(products)
+    loader = catalog_stream.product_version_loader(products)
     bounds = _periods(topic, periods)
-    for before, start, end in zip([None, *bounds], bounds, bounds[1:]):
-        arrived = _land(edits.where(_between("updated_at", before, start)), landed, "catalog_updates")
+    for before, start, end in zip([None, *bounds[1:]], bounds, bounds[1:]):
+        arrived = _land(edits.where(_between("updated_at", before, end)), landed, "catalog_updates")
         _finish(catalog_stream.start_catalog_feed(arrived, products, f"{folder}/catalog_checkpoint"))
         paid = _land(topic.where(_between("broker_ts", start, end)), landed, "payment_messages")
-        _finish(payment_stream.start_fraud_alerts(paid, loader, alerts, f"{folder}/checkpoint"))
+        _finish(payment_stream.start_fraud_alerts(paid, loader, alerts, f"{folder}/checkpoint",
+                                                  find_alerts=payment_ops.payment_alerts_by_version))
     return payment_stream.read_alert_table(spark, alerts)
 
 

@@ -52,14 +52,23 @@ def load_edits(spark: SparkSession, table: str, edits: DataFrame) -> int:
     return load_id
 
 
-def read_product_table(spark: SparkSession, table: str) -> DataFrame:
-    """The product table as it stands now: the base with every edit applied."""
+def _base_and_edits(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
     paths = _paths(table)
     base = spark.read.schema(tables.PRODUCT_SCHEMA).parquet(paths["base"])
     edits = (delta.read_rows(spark, paths["loads"], PRODUCT_DELTA_SCHEMA)
              .unionByName(delta.read_rows(spark, paths["feed"], PRODUCT_DELTA_SCHEMA))
              .drop(delta.BATCH_COLUMN))
-    return catalog_ops.upsert_products(base, edits)
+    return base, edits
+
+
+def read_product_table(spark: SparkSession, table: str) -> DataFrame:
+    """The product table as it stands now: the base with every edit applied."""
+    return catalog_ops.upsert_products(*_base_and_edits(spark, table))
+
+
+def read_product_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Every version of each product with the time from which it counts."""
+    return catalog_ops.catalog_versions(*_base_and_edits(spark, table))
 
 
 def publish_product_table(spark: SparkSession, table: str) -> DataFrame:
@@ -82,6 +91,6 @@ def start_catalog_feed(updates: DataFrame, table: str, checkpoint: str,
     return delta.start(writer, updates.sparkSession, trigger, None)
 
 
-def product_table_loader(table: str):
-    """A loader for the fraud alert stream that reads the product table per micro-batch."""
-    return lambda session: read_product_table(session, table)
+def product_version_loader(table: str):
+    """A loader for the fraud alert stream that reads the product versions per micro-batch."""
+    return lambda session: read_product_versions(session, table)

@@ -25,6 +25,8 @@ from riskstream.streaming import tables as delta
 from riskstream.streaming.schemas import ALERT_DELTA_SCHEMA, QUALITY_REPORT_SCHEMA
 
 ProductLoader = Callable[[SparkSession], DataFrame]
+# The alerts of valid payments, given what the loader returns.
+AlertFinder = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def alert_table_paths(table: str) -> dict[str, str]:
@@ -41,7 +43,8 @@ def ensure_alert_table(spark: SparkSession, table: str, seed: DataFrame | None =
 
 
 def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str,
-                stored_at: Column | None = None) -> None:
+                stored_at: Column | None = None,
+                find_alerts: AlertFinder = payment_ops.payment_alerts_with_order) -> None:
     """Process one micro-batch of landed payment messages.
 
     ``stored_at`` is the time at which an alert counts as stored, by default that of the batch.
@@ -52,7 +55,7 @@ def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str
     decoded = messages.decode_payments(tables.spread_scan(batch)).persist()
     delta.write_batch(messages.invalid_messages(decoded), paths["quarantine"], batch_id)
     valid = decoded.where(F.col("reason").isNull())
-    alerts = payment_ops.payment_alerts_with_order(valid, products)
+    alerts = find_alerts(valid, products)
     stamped = (alerts.where(F.col("transaction_id").isNotNull())
                .withColumn("stored_at", F.current_timestamp() if stored_at is None else stored_at)
                .withColumn(delta.BATCH_COLUMN, F.lit(batch_id)))
@@ -62,15 +65,18 @@ def alert_batch(batch: DataFrame, products: DataFrame, batch_id: int, table: str
 
 def start_fraud_alerts(payments: DataFrame, load_products: ProductLoader, table: str,
                        checkpoint: str, trigger: dict | None = None, stored_at: Column | None = None,
-                       compact_every: int = delta.COMPACT_EVERY) -> StreamingQuery:
+                       compact_every: int = delta.COMPACT_EVERY,
+                       find_alerts: AlertFinder = payment_ops.payment_alerts_with_order) -> StreamingQuery:
     """Start the alert stream; the returned query exposes ``id`` and ``stop()``.
 
     Every ``compact_every`` micro-batches the alerts of earlier ones are folded.
+    With ``payment_alerts_by_version`` and a loader of product versions, an edit
+    counts from its own time, wherever batches are cut.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         if delta.time_to_compact(batch_id, compact_every):
             compact_alert_table(batch.sparkSession, table)
-        alert_batch(batch, load_products(batch.sparkSession), batch_id, table, stored_at)
+        alert_batch(batch, load_products(batch.sparkSession), batch_id, table, stored_at, find_alerts)
 
     writer = (payments.writeStream.outputMode("append").foreachBatch(run)
               .option("checkpointLocation", checkpoint))

@@ -325,6 +325,22 @@ def test_live_catalog_job_applies_an_edit_between_payments(spark, scratch):
     assert {(r.transaction_id, r.risk_score) for r in alerts} == {("old", 0.1), ("t2", 0.8), ("t3", 0.8)}
 
 
+def test_live_catalog_job_applies_every_edit_from_its_own_time(spark, scratch):
+    def payment(n):
+        body = {"transaction_id": f"t{n}", "user_id": "u", "product_id": 1, "amount": 2000.0, "timestamp": n}
+        return 0, n, T0 + dt.timedelta(minutes=n), json.dumps(body)
+
+    write_tables(
+        spark, scratch,
+        payment_messages=[payment(n) for n in (0, 2, 4, 90, 94, 96, 100)],
+        product_catalog=[(1, "lamp", "home", 200.0, 0.1)],
+        catalog_updates=[(n, 1, "lamp", "home", 200.0, risk, T0 + dt.timedelta(minutes=minute))
+                         for n, (minute, risk) in enumerate([(1, 0.7), (3, 0.2), (93, 0.8), (95, 0.3), (100, 0.9)])],
+        alert_archive=[("old", "u", 9000.0, "lamp", 0.1, "MONTANT_EXTREME", T0)])
+    alerts = streams.fraud_alert_stream_live_catalog(spark, scratch).collect()
+    assert {(r.transaction_id, r.risk_score) for r in alerts} == {("old", 0.1), ("t2", 0.7), ("t94", 0.8), ("t100", 0.9)}
+
+
 def test_scoring_stream_job_prefers_live_clicks(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
     landing.add_clicks(BURST + [("shopper", "click", 1)])
