@@ -24,7 +24,7 @@ from riskstream.llm.workers import schema_with_id, with_package
 WINDOW_WORDS = 13
 # Words of the test set that one pass over the documents looks for; a larger set takes more passes.
 BLOCK_WORDS = 2_000_000
-# A proximity match: an item's rarest terms, so many of them, within so many words.
+# A proximity match: rare terms of an item, so many of them, within so many words of the first.
 NEAR_TERMS, NEAR_WORDS = 4, 26
 
 
@@ -37,11 +37,12 @@ class TestPhrases:
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.terms >> np.uint64(44)).astype(np.int64)] = True
         self.item_ids, self.item_terms = [], []
+        self.near_items, self.near_terms = np.zeros(0, np.int64), np.zeros((0, NEAR_TERMS), np.int32)
         phrases: dict[bytes, set[int]] = defaultdict(set)
         for item, (name, _) in enumerate(items):
             own = terms[words.first[item]:words.first[item + 1]].astype(np.int32)
             self.item_ids.append(name)
-            self.item_terms.append(np.unique(own))
+            self.item_terms.append(own)
             for at in range(max(1, len(own) - window + 1) if len(own) else 0):
                 phrases[own[at:at + window].tobytes()].add(item)
         by_size = defaultdict(list)
@@ -78,22 +79,41 @@ class TestPhrases:
                 if len(found):
                     yield found, size, owners[row]
 
+    def choose_near_terms(self, counts: np.ndarray) -> None:
+        """Choose the terms by which ``near`` finds each item, given how often each term occurs in the corpus.
+
+        These are the rarest term that the corpus holds and the next rarest beside it
+        in the item, so a copy of the item always has them close together.  An item
+        of which the corpus holds too few terms side by side cannot be found.
+        """
+        chosen = {}
+        for item, own in enumerate(self.item_terms):
+            at = np.flatnonzero(counts[own])
+            for middle in at[np.lexsort((own[at], counts[own[at]]))]:
+                beside = np.unique(own[max(0, middle - NEAR_WORDS):middle + NEAR_WORDS + 1])
+                others = beside[(counts[beside] > 0) & (beside != own[middle])]
+                wanted = min(NEAR_TERMS, len(beside)) - 1
+                if len(others) >= wanted:
+                    rarest = others[np.argsort(counts[others], kind="stable")][:wanted]
+                    chosen[item] = [own[middle], *rarest, *[own[middle]] * (NEAR_TERMS - 1 - wanted)]
+                    break
+        self.near_items = np.array(list(chosen), np.int64)
+        self.near_terms = np.array(list(chosen.values()), np.int32).reshape(-1, NEAR_TERMS)
+
     def near(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """Items whose rarest terms stand close together, in any order, and the documents."""
+        """Items whose chosen terms stand close to the first of them, in any order, and the documents."""
         positions, starts = self.postings(words)
         lengths, document = np.diff(starts), words.document
-        for item, terms in enumerate(self.item_terms):
-            rarest = terms[np.argsort(lengths[terms], kind="stable")][:NEAR_TERMS]
-            if not len(rarest) or not lengths[rarest[0]]:
-                continue
-            found = positions[starts[rarest[0]]:starts[rarest[0] + 1]]
-            for term in rarest[1:]:
+        for row in np.flatnonzero((lengths[self.near_terms] > 0).all(axis=1)):
+            first, *others = self.near_terms[row]
+            found = positions[starts[first]:starts[first + 1]]
+            for term in others:
                 listed = positions[starts[term]:starts[term + 1]]
                 low = np.maximum(found - NEAR_WORDS, words.first[document[found]])
                 high = np.minimum(found + NEAR_WORDS, words.first[document[found] + 1] - 1)
                 found = found[np.searchsorted(listed, low) < np.searchsorted(listed, high, side="right")]
             if len(found):
-                yield item, np.unique(document[found])
+                yield self.near_items[row], np.unique(document[found])
 
 
 def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
@@ -114,21 +134,40 @@ def _blocks(items: DataFrame, id_column: str, text_column: str, window: int) ->
     yield TestPhrases(held, window)
 
 
+def _term_counts(texts: DataFrame, phrases: TestPhrases) -> np.ndarray:
+    """How often each term of the test set occurs in all texts; one row per term found reaches the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(phrases.terms), np.int64)
+        for batch in slices(batches, "text"):
+            total += np.diff(phrases.postings(split_words(batch.column("text"), ALPHANUMERIC, lower=True))[1])
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["term", "n"])
+
+    counts = np.zeros(len(phrases.terms), np.int64)
+    if len(counts):
+        found = (with_package(texts).mapInArrow(count, "term long, n long")
+                 .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+        counts[found["term"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
+
 REPORT = ("n_words long, hits array<struct<first: int, last: int>>, items array<string>, "
           "near_items array<string>")
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text", item_id_column: str = "item_id",
-                       item_text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+                       item_text_column: str = "text", window: int = WINDOW_WORDS, near: bool = True) -> DataFrame:
     """Benchmark passages in each document; one output row per input row.
 
     Words are runs of letters and digits of the text in lower case (A to Z).  A
     passage is ``window`` consecutive words of an item, or a whole shorter item.
     Returns the document's id and text with ``n_words``, ``hits`` (the word
     ranges covered by passages, merged), ``items`` (ids of the items with a
-    passage in the document) and ``near_items`` (ids of items whose rarest terms
-    stand close together).  Null and empty texts have no words; items without
+    passage in the document) and ``near_items`` (ids of items of which rare terms
+    stand close together).  These terms are chosen by their counts in all documents,
+    which takes a pass of its own; without ``near`` it is left out and the column stays empty.  Null and empty texts have no words; items without
     words are ignored; repeated items are reported once.  The test set is a small
     curated table: the job reads it in blocks of bounded size and looks for one
     block at a time while the documents stream by.
@@ -139,6 +178,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
                                   "CAST(array() AS array<string>) AS near_items")
     schema = schema_with_id(documents, id_column, f"text string, {REPORT}")
     for phrases in _blocks(items, item_id_column, item_text_column, window):
+        if near:
+            phrases.choose_near_terms(_term_counts(documents.select(F.col(f"`{text_column}`").alias("text")), phrases))
         marked = with_package(marked).mapInArrow(_marker(phrases), schema)
     return marked
 
@@ -148,7 +189,7 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, text_column: str =
     """The documents, unchanged, without those of whose words ``least_share`` or more lie in benchmark passages."""
     rest = [F.col(f"`{x}`") for x in documents.columns if x != text_column]
     found = find_contamination(documents.select(F.struct(*rest).alias("rest"), F.col(text_column).alias("text")), items,
-                               id_column="rest", text_column="text", **columns)
+                               id_column="rest", text_column="text", near=False, **columns)
     return (found.where(~is_contaminated(F.col("hits"), F.col("n_words"), least_share))
             .select("id.*", F.col("text").alias(text_column)).select(*(f"`{x}`" for x in documents.columns)))
 

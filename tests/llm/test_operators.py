@@ -122,6 +122,17 @@ def test_contamination(spark, documents, empty):
     assert decontamination.find_contamination(empty, table).count() == 0
 
 
+def test_items_are_found_nearby_whatever_else_a_slice_holds(spark):
+    """Made-up passages: a long copy whose rarest words stand far apart, and one with a word that no text has."""
+    long = " ".join(f"rare{n // 40}" if n % 40 == 0 else f"w{n}" for n in range(200))
+    items = spark.createDataFrame([("long", long), ("reworded", "one two three four five six absent")], "item_id string, text string")
+    texts = [long, "six five so four three then two one", "one", "two three", " ".join(f"w{n}" for n in range(200)) * 3]
+    rows = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    for parts in (1, 5):
+        got = decontamination.find_contamination(rows.repartition(parts, "doc_id"), items).collect()
+        assert {r.id: r.near_items for r in got} == {0: ["long"], 1: ["reworded"], 2: [], 3: [], 4: []}
+
+
 def test_shards_and_mix(documents, empty):
     for order in (None, documents.doc_id):
         got = sharding.shard_by_bytes(documents.where("doc_id < 100"), 4, order=order).collect()
