@@ -4,13 +4,15 @@ Documents of a source are numbered and cut into blocks.  A source of weight w
 must have received its block k in the window [k / w, (k + 1) / w) of the mix;
 giving every place to the released block with the earliest deadline keeps each
 source within one block of its target in every prefix.  The schedule repeats, so
-only one period per set of unfinished sources is computed; each document finds
-its place by arithmetic.
+at most one period per set of unfinished sources is computed; each document finds
+its place by arithmetic.  Weights are exact: if their period is longer than the
+mix, the driver plays the mix block by block, in time and memory that grow with it.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from fractions import Fraction
 from math import gcd, lcm
 
@@ -21,68 +23,70 @@ from riskstream.llm.ranks import rank_in_group
 from riskstream.session import materialize
 
 BLOCK_ROWS = 8
-# Most places of a period.  Weights whose ratio needs more are rounded to so many places, but never to nothing.
-PERIOD = 1000
+# A weight that equals a fraction with at most this denominator (1 / 3) is taken for it, any other for its decimals.
+DENOMINATOR = 1000
 CHUNK_BITS = 12
 
 
 def shares_of(weights: dict[str, float]) -> dict[str, int]:
-    """Places of each source in a period: the smallest whole numbers in the ratio of the weights, if they fit."""
-    ratios = {name: Fraction(weight).limit_denominator(PERIOD) for name, weight in weights.items()}
+    """Places of each source in a period: the smallest whole numbers in the ratio of the weights."""
+    ratios = {}
+    for name, weight in weights.items():
+        simple = Fraction(weight).limit_denominator(DENOMINATOR)
+        ratios[name] = simple if float(simple) == float(weight) else Fraction(repr(float(weight)))
     common = lcm(*(x.denominator for x in ratios.values()))
     whole = {name: int(x * common) for name, x in ratios.items()}
-    if all(whole.values()) and sum(whole.values()) <= PERIOD * (shared := gcd(*whole.values())):
-        return {name: places // shared for name, places in whole.items()}
-    total = sum(weights.values())
-    return {name: max(1, round(PERIOD * weight / total)) for name, weight in weights.items()}
+    shared = gcd(*whole.values())
+    return {name: places // shared for name, places in whole.items()}
 
 
-def one_period(shares: dict[str, int]) -> list[str]:
+def one_period(shares: dict[str, int]) -> Iterator[str]:
     """The source of each place: earliest deadline first among the released blocks."""
     places = sum(shares.values())
     # (release, deadline, source, block); exact integers, ties by name.
     waiting = [(0, -(-places // share), name, 0) for name, share in shares.items()]
     heapq.heapify(waiting)
     released: list[tuple[int, str, int]] = []
-    out = []
-    for place in range(places):
+    place = 0
+    while place < places:
         while waiting and waiting[0][0] <= place:
             _, deadline, name, block = heapq.heappop(waiting)
             heapq.heappush(released, (deadline, name, block))
         _, name, block = heapq.heappop(released)
-        out.append(name)
+        yield name
+        place += 1
         if block + 1 < shares[name]:
             heapq.heappush(waiting, ((block + 1) * places // shares[name],
                                      -(-(block + 2) * places // shares[name]), name, block + 1))
-    return out
 
 
 def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int, int, int, int, list[int]]]:
     """Phases of the mix: (source, first block, end block, share, first place, places, places of its blocks).
 
     In a phase the unfinished sources keep their relative weights.  Whole periods
-    are repeated while every source lasts; then one period is played in which
-    sources may end.
+    are repeated while every source lasts; then one is played in which sources may end,
+    until most of its places have fallen to those.
     """
     left, done, start, phases = dict(blocks), dict.fromkeys(blocks, 0), 0, []
     while left := {name: n for name, n in left.items() if n > 0}:
         shares = shares_of({name: weights[name] for name in left})
-        times = min(left[name] // share for name, share in shares.items())
-        taken = shares if times else {name: min(share, left[name]) for name, share in shares.items()}
-        seen, order = dict.fromkeys(left, 0), []
-        for name in one_period(shares):
-            if seen[name] < taken[name]:
-                seen[name] += 1
-                order.append(name)
+        times = max(1, min(left[name] // share for name, share in shares.items()))
         places: dict[str, list[int]] = {name: [] for name in left}
-        for place, name in enumerate(order):
-            places[name].append(place)
-        times = max(times, 1)
-        for name, share in taken.items():
-            phases.append((name, done[name], done[name] + times * share, share, start, len(order), places[name]))
-            done[name] += times * share
-            left[name] -= times * share
-        start += times * len(order)
+        length = skipped = 0
+        for name in one_period(shares):
+            if len(places[name]) < left[name]:
+                places[name].append(length)
+                length += 1
+            else:
+                skipped += 1
+                if skipped > length:
+                    break
+        for name, at in places.items():
+            if at:
+                phases.append((name, done[name], done[name] + times * len(at), len(at), start, length, at))
+                done[name] += times * len(at)
+                left[name] -= times * len(at)
+        start += times * length
     return phases
 
 
@@ -92,7 +96,7 @@ def interleave(documents: DataFrame, weights: dict[str, float] | None = None, so
 
     All rows are kept.  In every prefix of blocks each unfinished source is
     within one block of its weight; when a source ends, the others share its
-    places.  Weights are relative (see ``PERIOD`` for how finely); sources without one get the mean of the others
+    places.  Weights are relative; sources without one get the mean of the others
     (all equal by default), a null source is a source of its own, and weights must be positive.
     Within a source the order is pseudo-random.  Existing columns with the new names are replaced.
     """

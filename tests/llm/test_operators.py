@@ -156,12 +156,31 @@ def test_shards_and_mix(documents, empty):
 def test_shares_keep_the_ratio_of_the_weights():
     assert mixing.shares_of({"a": 0.7, "b": 0.2, "c": 0.1}) == {"a": 7, "b": 2, "c": 1}
     assert mixing.shares_of({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
-    assert mixing.shares_of({"a": 1.0, "b": 1e-9}) == {"a": 1000, "b": 1}
-    order = mixing.one_period({"a": 7, "b": 2, "c": 1}) * 50
+    assert mixing.shares_of({"a": 1.0, "b": 1e-9}) == {"a": 10**9, "b": 1}
+    order = list(mixing.one_period({"a": 7, "b": 2, "c": 1})) * 50
     for n in range(len(order) + 1):
         assert all(abs(order[:n].count(name) - n * share / 10) < 1 for name, share in (("a", 7), ("b", 2), ("c", 1)))
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": 0.9999, "b": 0.0001}, {"a": 0.123456789, "b": 0.7, "c": 2 ** 0.5}, {f"s{n}": 1 + 2 * (n % 2) for n in range(2000)}])
+def test_mix_stays_within_a_block_of_weights_of_any_ratio(weights):
+    total, length = sum(weights.values()), 30_000
+    blocks = {name: int(length * weight / total) + 2 for name, weight in weights.items()}
+    order = {}
+    for name, first, end, share, start, places, at in mixing.schedule(blocks, weights):
+        for nth in range(end - first):
+            order[start + nth // share * places + at[nth % share]] = name
+    assert sorted(order) == list(range(sum(blocks.values())))
+    seen = dict.fromkeys(weights, 0)
+    for place in range(length):
+        name = order[place]
+        assert abs(seen[name] - place * weights[name] / total) < 1.001
+        seen[name] += 1
+        assert abs(seen[name] - (place + 1) * weights[name] / total) < 1.001
+    assert all(abs(n - length * weights[name] / total) < 1.001 for name, n in seen.items())
+
+
 def test_license_statements(spark):
     texts = ["Released under the MIT License. CC-BY-NC 4.0", None, "", "GNU General Public License version 3 or later",
              "préunder the mit license", "cc by nc cc by nc", "the common people", "_Apache License, Version 2.0_"]
