@@ -37,19 +37,18 @@ def top_suspects(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
 def alert_report_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Dashboard refresh: read the whole list, keep the listing with the headline figures.
 
-    The parsed listing and the figures are written side by side to ``target``
-    (a fresh folder below the checkpoint root when not given); the figures are
-    returned.
+    The parsed listing and the figures are published side by side, as new versions of
+    ``<target>/listing`` and ``<target>/figures`` (``target`` is a fresh folder below the
+    checkpoint root when not given); the figures are returned.
     """
     alerts = parsed_alerts(spark, base_dir).persist()
     try:
         figures = alert_ops.alert_figures(alert_ops.alerts_per_user(alerts))
         target = target or run_folder(spark, "alert_report")
-        sinks.write_table(alert_ops.alert_listing(alerts), f"{target}/listing")
-        sinks.write_table(figures, f"{target}/figures")
+        sinks.publish_table(alert_ops.alert_listing(alerts), f"{target}/listing")
+        return sinks.publish_table(figures, f"{target}/figures")
     finally:
         alerts.unpersist()
-    return spark.read.parquet(f"{target}/figures")
 
 
 def alert_unique_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:

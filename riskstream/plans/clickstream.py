@@ -67,7 +67,7 @@ def publish_clean_clicks(spark: SparkSession, base_dir: str,
                          target: str | None = None) -> DataFrame:
     """Re-publish clean clicks as keyless UTF-8 JSON text; returns the messages with their keys.
 
-    Without a target the text goes to a fresh folder below the checkpoint root.
+    Each run publishes a new version of the target, by default a fresh folder below the checkpoint root.
     """
     return sinks.publish_keyed(clean_click_messages(spark, base_dir),
                                target or run_folder(spark, "clean_clicks"))
@@ -115,15 +115,13 @@ def click_quality_report(spark: SparkSession, base_dir: str,
                          target: str | None = None) -> DataFrame:
     """The three clickstream rules over the valid clicks, plus the overall verdict.
 
-    The report is kept with the time of the run (``run_at``) in ``target``
-    (a fresh folder below the checkpoint root when not given) and returned
-    as written, without that column.
+    The report is kept with the time of the run (``run_at``) as a new version of
+    ``target`` (a fresh folder below the checkpoint root when not given) and
+    returned as written, without that column.
     """
     batch = clicks(spark, base_dir).select("user_id", "action")
     report = quality.validate_clickstream(batch).withColumn("run_at", F.current_timestamp())
-    target = target or run_folder(spark, "click_quality_report")
-    sinks.write_table(report, target)
-    return spark.read.parquet(target).drop("run_at")
+    return sinks.publish_table(report, target or run_folder(spark, "click_quality_report")).drop("run_at")
 
 
 # Reference SQL (DuckDB) for the jobs above; see riskstream.plans.common.

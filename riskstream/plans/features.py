@@ -41,13 +41,12 @@ def feature_materialize(spark: SparkSession, base_dir: str, start: datetime | No
                         end: datetime | None = None, target: str | None = None) -> DataFrame:
     """Each user's latest feature row in ``[start, end]``, published as the snapshot table.
 
-    The target must not exist yet; without one the snapshot goes to a fresh
-    folder below the checkpoint root.  Returns the table as read back.
+    Each run writes a new version of ``target`` (a fresh folder below the checkpoint
+    root when not given), which replaces the last one for readers of
+    ``sinks.read_current``.  Returns the table as read back.
     """
     snapshot = feature_ops.latest_features(history(spark, base_dir), start=start, end=end)
-    target = target or run_folder(spark, "feature_snapshot")
-    sinks.write_table(snapshot, target)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    return sinks.publish_table(snapshot, target or run_folder(spark, "feature_snapshot"))
 
 
 def refresh_snapshot(spark: SparkSession, hist: DataFrame, snapshot_path: str | None,
@@ -62,7 +61,7 @@ def refresh_snapshot(spark: SparkSession, hist: DataFrame, snapshot_path: str |
     else:
         previous = spark.read.parquet(snapshot_path).select(*feature_ops.SNAPSHOT_COLUMNS)
         snap = feature_ops.fold_features(previous, hist, since, until)
-    sinks.write_table(snap, target)
+    snap.write.parquet(target)
 
 
 CUT_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
@@ -159,9 +158,7 @@ def feature_refresh_job(spark: SparkSession, base_dir: str, start: datetime | No
     hist.write.mode("ignore").parquet(history_path)
     stored = spark.read.schema(tables.USER_FEATURE_SCHEMA).parquet(history_path)
     snapshot = feature_ops.latest_features(stored, view, start=start, end=end)
-    snapshot_path = sinks.version_path(f"{target}/snapshot")
-    sinks.write_table(snapshot, snapshot_path)
-    published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
+    published = sinks.publish_table(snapshot, f"{target}/snapshot")
     reqs = requests(spark, base_dir).select("request_id", "user_id")
     profiled = feature_ops.with_profile_status(feature_ops.lookup_features(reqs, published, view))
     return profiled.select("request_id", "user_id", "click_count", "is_blocked",
@@ -178,15 +175,14 @@ FROM {{alerts}} WHERE user_id IS NOT NULL"""
 def alert_feature_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Feed the feature view from the stored payment alerts and profile the requested users.
 
-    The snapshot, one row per alerted user, is published to ``target`` (a fresh
-    folder below the checkpoint root when not given) and the requests look it up there.
+    The snapshot, one row per alerted user, is published as a new version of ``target``
+    (a fresh folder below the checkpoint root when not given) and the requests look it up there.
     """
     prepare(spark)
     source = feature_ops.feature_source(spark, ALERT_FEATURE_QUERY,
                                         alerts=tables.read_alert_archive(spark, base_dir))
     target = target or run_folder(spark, "alert_feature_snapshot")
-    sinks.write_table(feature_ops.latest_features(source), target)
-    published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    published = sinks.publish_table(feature_ops.latest_features(source), target)
     reqs = requests(spark, base_dir).select("request_id", "user_id")
     return feature_ops.with_profile_status(feature_ops.lookup_features(reqs, published)).select(
         "request_id", "user_id", *feature_ops.FEATURE_COLUMNS, "status", "reason")

@@ -102,9 +102,9 @@ def fraud_alert_backfill(spark: SparkSession, base_dir: str, run_time: datetime
 
     New ids are stamped ``run_time``, by default the latest broker time of the
     landed payments, so a rerun on the same input writes the same table.
-    Invalid messages are set aside next to the table, and the table is
-    written to ``target`` (a fresh folder below the checkpoint root when not
-    given) and returned as read back.
+    Invalid messages are set aside next to the table.  Both are new versions of
+    ``<target>/quarantine`` and ``<target>/alerts`` (``target`` is a fresh folder below
+    the checkpoint root when not given); the table is returned as read back.
     """
     prepare(spark)
     landed = tables.read_payment_messages(spark, base_dir)
@@ -117,9 +117,8 @@ def fraud_alert_backfill(spark: SparkSession, base_dir: str, run_time: datetime
     table = payment_ops.upsert_alerts(tables.read_alert_archive(spark, base_dir),
                                       payment_ops.latest_alert_per_id(alerts), stored_at=run_time)
     target = target or run_folder(spark, "alert_table")
-    sinks.write_table(messages.invalid_messages(decoded), f"{target}/quarantine")
-    sinks.write_table(table, f"{target}/alerts")
-    return spark.read.parquet(f"{target}/alerts")
+    sinks.publish_table(messages.invalid_messages(decoded), f"{target}/quarantine")
+    return sinks.publish_table(table, f"{target}/alerts")
 
 
 def alert_reconciliation_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -132,11 +131,10 @@ def alert_reconciliation_job(spark: SparkSession, base_dir: str, target: str | N
     found = payment_ops.reconcile_alerts(payments(spark, base_dir), tables.read_products(spark, base_dir),
                                          tables.read_alert_archive(spark, base_dir))
     target = target or run_folder(spark, "alert_reconciliation")
-    sinks.write_table(found, f"{target}/audit")
-    audit = spark.read.schema(found.schema).parquet(f"{target}/audit")
+    audit = sinks.publish_table(found, f"{target}/audit")
     missing = (audit.where(F.col("status") == "MISSING").select("transaction_id", "expected.*")
                .withColumnRenamed("broker_ts", "alert_timestamp"))
-    sinks.write_table(missing, f"{target}/missing")
+    sinks.publish_table(missing, f"{target}/missing")
     return audit.select("transaction_id", "status", F.col("expected.fraud_reason").alias("expected_reason"),
                         F.col("stored.fraud_reason").alias("stored_reason"))
 

@@ -18,16 +18,14 @@ def transaction_scoring_job(spark: SparkSession, base_dir: str,
                             target: str | None = None) -> DataFrame:
     """Approve or reject each request by the user's click count as of request time.
 
-    Decisions are written to ``target`` (a fresh folder below the checkpoint
-    root when not given), one row per request_id, and returned as read back.
+    Decisions are published as a new version of ``target`` (a fresh folder below the
+    checkpoint root when not given), one row per request_id, and returned as read back.
     """
     prepare(spark)
     reqs = requests(spark, base_dir).select("request_id", "user_id", "requested_at")
     scored = scoring_ops.score_transactions(reqs, clicks(spark, base_dir),
                                             history(spark, base_dir))
-    target = target or run_folder(spark, "transaction_decisions")
-    sinks.write_table(scored.select(*DECISION_COLUMNS), target)
-    return spark.read.parquet(target)
+    return sinks.publish_table(scored.select(*DECISION_COLUMNS), target or run_folder(spark, "transaction_decisions"))
 
 
 # Reference SQL (DuckDB) for the job above; see riskstream.plans.common.

@@ -51,9 +51,9 @@ def bot_payment_model_job(spark: SparkSession, base_dir: str, cut: datetime = MO
                           target: str | None = None) -> DataFrame:
     """Train on the payments received before ``cut`` and score the later ones for bot fraud.
 
-    ``target`` (a fresh folder below the checkpoint root when not given) receives
-    the model, which scores later payments without training again
-    (``PipelineModel.load``), the scores, and a report of how well they separate
+    ``target`` (a fresh folder below the checkpoint root when not given) receives new
+    versions of the model, which scores later payments without training again
+    (``PipelineModel.load``), of the scores, and of a report of how well they separate
     bot payments from others.  Without a payment to learn from all scores are 0.
     """
     labelled = bot_model.label_payments(payments(spark, base_dir), clicks(spark, base_dir), cut)
@@ -63,14 +63,14 @@ def bot_payment_model_job(spark: SparkSession, base_dir: str, cut: datetime = MO
     if past.isEmpty():
         scored = new.withColumn("score", F.lit(0.0))
     else:
-        bot_model.train_bot_model(past).write().save(f"{target}/model")
+        model = sinks.version_path(f"{target}/model")
+        bot_model.train_bot_model(past).write().save(model)
         # As stored, the model does not carry its training summary to the executors.
-        scored = bot_model.score_payments(new, PipelineModel.load(f"{target}/model"))
+        scored = bot_model.score_payments(new, PipelineModel.load(model))
     scored = scored.select("kafka_partition", "kafka_offset", "transaction_id", "is_bot", "score")
-    sinks.write_table(scored, f"{target}/scores")
-    written = spark.read.schema(scored.schema).parquet(f"{target}/scores")
+    written = sinks.publish_table(scored, f"{target}/scores")
     report = written.agg(F.count(F.lit(1)).alias("payments"), F.count_if("is_bot").alias("bot_payments"))
-    sinks.write_table(report.withColumn("separation", F.lit(bot_model.separation(written))), f"{target}/report")
+    sinks.publish_table(report.withColumn("separation", F.lit(bot_model.separation(written))), f"{target}/report")
     return written
 
 

@@ -90,12 +90,17 @@ def _nothing_follows(payload: Column) -> Column:
     """Whether a payload that begins with a JSON object ends with it.
 
     The parser stops after the first object.  Without inner braces nothing can
-    follow; other payloads are parsed again as the first element of an array,
-    which then has exactly two.
+    follow; other payloads are parsed again, once as the first of two array elements
+    and once as the first of two object members.  Text after the object would have
+    to begin like another array element or end the array to pass the first test,
+    and like another member to pass the second, so none passes both.
     """
     plain = payload.rlike(r"^\s*\{[^{}]*\}\s*$")
-    closed = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<variant>", _STRICT)
-    return F.when(plain, True).otherwise(F.coalesce(F.size(closed) == 2, F.lit(False)))
+    element = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<variant>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit(',"end":0}')), f"v variant, end int, {_CORRUPT} string",
+                         {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    alone = (F.size(element) == 2) & member[_CORRUPT].isNull() & (member["end"] == 0)
+    return F.when(plain, True).otherwise(F.coalesce(alone, F.lit(False)))
 
 
 def decode_messages(messages: DataFrame, fields: dict[str, str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sinks: canonical JSON messages, text topics and Parquet tables.
 
-Writers never replace or delete what a folder holds: they fail where the target
-exists, and later versions of a table are new folders.
+Writers never replace or delete what a folder holds.  Every run of a job publishes
+its table as a new version, and readers take the newest complete one.
 """
 
 from __future__ import annotations
@@ -50,27 +50,53 @@ def publish_keyed(messages: DataFrame, target: str, value_col: str = "value",
                   kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Publish messages once and return them with their source keys.
 
-    The messages are written a single time as a Parquet table next to the
-    topic folder (``<target>/messages``); the keyless text is published from
-    that table, so the messages are computed once whatever reads them next.
+    The messages are written a single time as a new version of the table
+    ``<target>/messages``; the keyless text is published from that version, to a
+    new version of ``<target>/topic``, so the messages are computed once whatever
+    reads them next.
     """
-    ledger = f"{target}/messages"
-    messages.write.parquet(ledger)
-    written = messages.sparkSession.read.schema(messages.schema).parquet(ledger)
-    publish_text(written, f"{target}/topic", value_col, kafka_options)
+    written = publish_table(messages, f"{target}/messages")
+    publish_text(written, version_path(f"{target}/topic"), value_col, kafka_options)
     return written
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder; fails when there is one already."""
-    df.write.parquet(path)
-
-
 def version_path(table: str) -> str:
     """The folder for a new version of ``table``; the greatest version is the current one."""
     return f"{table}/version={time.time_ns()}"
 
 
+def publish_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and return it as stored.
+
+    Readers see it through ``read_current`` once it is complete; earlier versions
+    stay, so a reader that has begun with one can finish.
+    """
+    version = version_path(table)
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def current_version(spark: SparkSession, table: str) -> str:
+    """The folder of the newest complete version of ``table``: Spark marks a finished write with ``_SUCCESS``."""
+    versions = sorted((x for x in child_names(spark, table) if x.startswith("version=")), reverse=True)
+    for version in versions:
+        if "_SUCCESS" in child_names(spark, f"{table}/{version}"):
+            return f"{table}/{version}"
+    raise FileNotFoundError(f"no complete version of {table}")
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a table that ``publish_table`` writes."""
+    return spark.read.parquet(current_version(spark, table))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``, on whatever store Spark reads; none if it is absent."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in store.listStatus(path)] if store.exists(path) else []
+
+
 def append_load(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to a table as its own ``load_id=<id>`` folder and return that load.
 

@@ -75,7 +75,7 @@ def start_alert_summary(alert_lines: DataFrame, per_user: str, figures: str, che
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if delta.time_to_compact(batch_id):
-            compact_per_user(session, per_user)
+            compact_summary(session, per_user, figures)
         changed = batch.persist()
         users = changed.select("user_id")
         old_rows = _before(delta.read_rows(session, per_user, USER_ALERTS_SCHEMA), batch_id)
@@ -108,7 +108,9 @@ def read_figures(spark: SparkSession, figures: str) -> DataFrame:
             .select(*ALERT_FIGURES_SCHEMA.fieldNames()))
 
 
-def compact_per_user(spark: SparkSession, per_user: str) -> None:
-    """Fold the per-user table's refreshes before the latest one."""
+def compact_summary(spark: SparkSession, per_user: str, figures: str) -> None:
+    """Fold the refreshes before the latest one: each user's last count, and the last figures."""
     delta.compact(spark, per_user, USER_ALERTS_SCHEMA,
                   lambda rows: delta.latest_per_key(rows, ["user_id"], [delta.BATCH_COLUMN]))
+    delta.compact(spark, figures, ALERT_FIGURES_SCHEMA,
+                  lambda rows: rows.orderBy(F.col(delta.BATCH_COLUMN).desc()).limit(1))

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import catalog as catalog_ops
-from riskstream.sources import tables
-from riskstream.sources.sinks import version_path
+from riskstream.sources import sinks, tables
 from riskstream.streaming import tables as delta
 from riskstream.streaming.schemas import PRODUCT_DELTA_SCHEMA
 
@@ -73,9 +72,7 @@ def read_product_versions(spark: SparkSession, table: str) -> DataFrame:
 
 def publish_product_table(spark: SparkSession, table: str) -> DataFrame:
     """Write the resolved table as a new version below ``current`` and return it as written."""
-    current = version_path(_paths(table)["current"])
-    read_product_table(spark, table).write.parquet(current)
-    return spark.read.schema(tables.PRODUCT_SCHEMA).parquet(current)
+    return sinks.publish_table(read_product_table(spark, table), _paths(table)["current"])
 
 
 def start_catalog_feed(updates: DataFrame, table: str, checkpoint: str,
@@ -84,6 +81,8 @@ def start_catalog_feed(updates: DataFrame, table: str, checkpoint: str,
     feed = _paths(table)["feed"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        if delta.time_to_compact(batch_id):
+            delta.compact_log(batch.sparkSession, feed, PRODUCT_DELTA_SCHEMA)
         delta.write_batch(_edits(batch), feed, batch_id)
 
     writer = (updates.writeStream.outputMode("append").foreachBatch(land)

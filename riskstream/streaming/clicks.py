@@ -157,6 +157,23 @@ def _offset_ranges(messages: DataFrame) -> DataFrame:
             .drop("run"))
 
 
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """The same offsets in as few ranges as possible."""
+    block = Window.partitionBy("kafka_partition", "block").orderBy("first_offset", "last_offset")
+    reach = F.max("last_offset").over(block.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first_offset") > reach + 1, F.lit(True)).cast("int")
+    return (ranges.withColumn("opens", opens).withColumn("run", F.sum("opens").over(block))
+            .groupBy("kafka_partition", "block", "run")
+            .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+                 F.max(delta.BATCH_COLUMN).alias(delta.BATCH_COLUMN)))
+
+
+def compact_click_quality(spark, reports: str) -> None:
+    """Fold the reports and the ranges of offsets seen up to the latest micro-batch."""
+    delta.compact(spark, f"{reports}_offsets", OFFSET_RANGE_SCHEMA, _joined_ranges)
+    delta.compact_log(spark, reports, QUALITY_REPORT_SCHEMA)
+
+
 def _unseen(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Messages whose offset lies in none of the ranges."""
     block = F.floor(F.col("kafka_offset") / OFFSET_BLOCK)
@@ -171,7 +188,8 @@ def start_click_quality(messages: DataFrame, reports: str, checkpoint: str, trig
     """One quality report (four rows) per micro-batch of distinct valid clicks.
 
     A message may be landed again at any later time, so the offsets already
-    reported are kept, as ranges, in a table beside the reports.  A batch's report
+    reported are kept, as ranges, in a table beside the reports; ranges that touch are
+    joined now and then, so a batch costs the same however long the stream runs.  A batch's report
     and ranges replace the folders of its batch id, and only earlier batches are
     looked up, so a replayed batch gives the same report.
     """
@@ -180,7 +198,9 @@ def start_click_quality(messages: DataFrame, reports: str, checkpoint: str, trig
         messages = messages.repartition(partitions, *MESSAGE_KEY)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        earlier = (delta.read_deltas(batch.sparkSession, offsets, OFFSET_RANGE_SCHEMA)
+        if delta.time_to_compact(batch_id):
+            compact_click_quality(batch.sparkSession, reports)
+        earlier = (delta.read_rows(batch.sparkSession, offsets, OFFSET_RANGE_SCHEMA)
                    .where(F.col(delta.BATCH_COLUMN) < batch_id))
         # Validity is tested after deduplication so that the decode stays after
         # the exchange (see event_time_clicks).
@@ -198,5 +218,5 @@ def start_click_quality(messages: DataFrame, reports: str, checkpoint: str, trig
 
 def read_quality_reports(spark, reports: str) -> DataFrame:
     """Every report row written, with its batch id."""
-    rows = delta.read_deltas(spark, reports, QUALITY_REPORT_SCHEMA)
+    rows = delta.read_rows(spark, reports, QUALITY_REPORT_SCHEMA)
     return rows.select(delta.BATCH_COLUMN, *QUALITY_REPORT_SCHEMA.fieldNames())

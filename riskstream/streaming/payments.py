@@ -132,6 +132,8 @@ def start_payment_quality(payments: DataFrame, load_products: ProductLoader, rep
                           trigger: dict | None = None) -> StreamingQuery:
     """One quality report per micro-batch of payments; a replayed batch replaces its report."""
     def report(batch: DataFrame, batch_id: int) -> None:
+        if delta.time_to_compact(batch_id):
+            delta.compact_log(batch.sparkSession, reports, QUALITY_REPORT_SCHEMA)
         valid = messages.valid_payments(tables.spread_scan(batch))
         delta.write_batch(quality.validate_payments(valid, load_products(batch.sparkSession)), reports, batch_id)
 
@@ -142,4 +144,4 @@ def start_payment_quality(payments: DataFrame, load_products: ProductLoader, rep
 
 def read_payment_quality(spark: SparkSession, reports: str) -> DataFrame:
     """Every payment report row written, with its batch id."""
-    return delta.read_deltas(spark, reports, QUALITY_REPORT_SCHEMA)
+    return delta.read_rows(spark, reports, QUALITY_REPORT_SCHEMA)

@@ -2,36 +2,61 @@
 
 Parquet has no MERGE, and rewriting a whole keyed table per micro-batch would
 make each batch cost as much as the table.  Instead each micro-batch writes
-its changed rows to a new folder below ``batch_id=N``.  When a batch is replayed
+its changed rows to a new folder ``batch_id=N``.  When a batch is replayed
 after a failure, readers take its newest attempt only, so a replay never
 duplicates rows and no earlier file is ever deleted.  A reader unions the base and
 all deltas and keeps the best row per key; ``compact`` folds everything into a
 new base folder for later readers.
+
+Folders of batches lie in groups of at most 1,000 names, and so do the records of
+compactions.  A reader finds the newest compaction from the top and lists only the
+groups after it, so a read costs the same however long the stream has run.
 """
 
 from __future__ import annotations
 
 import re
 import time
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskstream.sources.sinks import child_names
+
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+# Folders above those of the batches, and how many batches each covers.
+GROUPS = {"millions": 10 ** 6, "thousands": 10 ** 3}
 
 
 def delta_path(table: str) -> str:
     return f"{table}/deltas"
 
 
+def _batch_folder(root: str, batch_id: int) -> str:
+    groups = "/".join(f"{name}={batch_id // size}" for name, size in GROUPS.items())
+    return f"{root}/{groups}/{BATCH_COLUMN}={batch_id}"
+
+
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows; for readers they replace an earlier attempt of the same batch."""
-    rows.write.parquet(f"{delta_path(table)}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={time.time_ns()}")
+    rows.write.parquet(f"{_batch_folder(delta_path(table), int(batch_id))}/{ATTEMPT_COLUMN}={time.time_ns()}")
+
+
+def _batches(spark: SparkSession, root: str, after: int = -1, sizes: tuple[int, ...] = (*GROUPS.values(), 1)) -> Iterator[str]:
+    """Folders of the batches after ``after``, the latest first; groups are listed as they are reached."""
+    numbered = [(int(name.partition("=")[2]), name) for name in child_names(spark, root) if "=" in name]
+    for number, name in sorted(numbered, reverse=True):
+        if number < (after + 1) // sizes[0]:
+            return
+        if sizes[1:]:
+            yield from _batches(spark, f"{root}/{name}", after, sizes[1:])
+        else:
+            yield f"{root}/{name}"
 
 
 def _newest_attempts(rows: DataFrame) -> DataFrame:
@@ -43,16 +68,15 @@ def _newest_attempts(rows: DataFrame) -> DataFrame:
     return (rows.where(~F.col(ATTEMPT_COLUMN).isin(replaced)) if replaced else rows).drop(ATTEMPT_COLUMN)
 
 
-def read_deltas(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All delta rows with their batch id (empty when nothing was written yet)."""
+def read_deltas(spark: SparkSession, table: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """The delta rows of the batches after ``after`` with their batch id (empty when there are none)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     stored = T.StructType(full.fields + [T.StructField(ATTEMPT_COLUMN, T.LongType())])
-    try:
-        return _newest_attempts(spark.read.schema(stored).parquet(delta_path(table)))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folders = list(_batches(spark, delta_path(table), after))
+    if not folders:
         return spark.createDataFrame([], full)
+    rows = spark.read.schema(stored).option("basePath", delta_path(table)).parquet(*folders)
+    return _newest_attempts(rows.drop(*GROUPS))
 
 
 COMPACTION_SCHEMA = "upto long, folder string"
@@ -60,25 +84,22 @@ COMPACTION_SCHEMA = "upto long, folder string"
 
 def last_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """The batch id up to which the table was last compacted and the folder with those rows, if any."""
-    try:
-        folds = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{table}/compactions")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    last = folds.orderBy(F.desc("upto")).first()
-    return None if last is None else (last["upto"], last["folder"])
+    for record in _batches(spark, f"{table}/compactions"):
+        last = spark.read.schema(COMPACTION_SCHEMA).parquet(record).first()
+        # A record that was cut off while it was written holds no row.
+        if last is not None:
+            return last["upto"], last["folder"]
+    return None
 
 
 def read_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Every live row of a delta table: its newest compaction plus the deltas written after it."""
-    deltas = read_deltas(spark, table, schema)
     last = last_compaction(spark, table)
     if last is None:
-        return deltas
+        return read_deltas(spark, table, schema)
     upto, folder = last
-    base = spark.read.schema(deltas.schema).parquet(f"{table}/{folder}")
-    return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > upto))
+    deltas = read_deltas(spark, table, schema, after=upto)
+    return spark.read.schema(deltas.schema).parquet(f"{table}/{folder}").unionByName(deltas)
 
 
 def compact(spark: SparkSession, table: str, schema: T.StructType,
@@ -98,7 +119,7 @@ def compact(spark: SparkSession, table: str, schema: T.StructType,
     if upto is None or upto == (last_compaction(spark, table) or [None])[0]:
         return None
     kept = reduce(rows.where(F.col(BATCH_COLUMN) <= upto)).select(*rows.columns)
-    folder = f"compacted/{int(upto)}-{time.time_ns()}"
+    folder = f"{_batch_folder('compacted', int(upto))}/{ATTEMPT_COLUMN}={time.time_ns()}"
     # Counted while it is written, and compared with what readers will find.
     written = Observation()
     kept.observe(written, *_digest(kept)).write.parquet(f"{table}/{folder}")
@@ -106,10 +127,16 @@ def compact(spark: SparkSession, table: str, schema: T.StructType,
     if found != written.get:
         raise RuntimeError(f"compaction of {table} up to batch {upto} differs from its batches: "
                            f"{found} instead of {written.get}")
-    spark.createDataFrame([(int(upto), folder)], COMPACTION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/compactions")
+    record = f"{_batch_folder(f'{table}/compactions', int(upto))}/{ATTEMPT_COLUMN}={time.time_ns()}"
+    spark.createDataFrame([(int(upto), folder)], COMPACTION_SCHEMA).coalesce(1).write.parquet(record)
     return int(upto)
 
 
+def compact_log(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Fold a table of which every row stays, so that it is read from few files."""
+    compact(spark, table, schema, lambda rows: rows)
+
+
 def _digest(rows: DataFrame) -> list[Column]:
     """The number of rows and a sum of their hashes, whatever their order."""
     return [F.count(F.lit(1)).alias("rows"),

@@ -8,7 +8,7 @@ SCHEMA = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, user_id
 
 
 def _at(second):
-    return dt.datetime(2026, 6, 14, 10, 0, 0) + dt.timedelta(seconds=second)
+    return dt.datetime(2031, 11, 3, 7, 45, 0) + dt.timedelta(seconds=second)
 
 
 def clicks_df(spark, rows):
@@ -60,7 +60,7 @@ def test_live_counter_is_latest_window(spark):
 def test_alert_line_format(spark):
     rows = [("user_7", "click", 1)] * 12
     lines = click_ops.bot_alert_log_lines(click_ops.bot_windows(clicks_df(spark, rows))).collect()
-    assert [r.line for r in lines] == ["2026-06-14 10:00:10|user_7|12"]
+    assert [r.line for r in lines] == ["2031-11-03 07:45:10|user_7|12"]
 
 
 def test_late_clicks_match_brute_force(spark):

@@ -93,7 +93,7 @@ def test_published_payments_decode_to_the_same_values(spark, scratch):
     out = sinks.publish_keyed(valid.select("kafka_partition", "kafka_offset", value.alias("value")),
                               scratch)
     assert out.count() == len(payloads)
-    text = spark.read.text(f"{scratch}/topic")
+    text = spark.read.text(sinks.current_version(spark, f"{scratch}/topic"))
     again = messages.valid_payments(text.select(
         F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
         F.lit(T0).cast("timestamp").alias("broker_ts"), F.col("value").alias("payload")))
@@ -112,7 +112,15 @@ def test_only_one_strict_json_object_is_valid(spark):
         '{"user_id": "a"} and more': False,
         '{"user_id": "a"}{"user_id": "b"}': False,
         '{"user_id": "a"}}': False,
+        '{"user_id":"a"},0] anything at all': False,
+        '{"user_id":"a"},{"user_id":"b"}]': False,
+        '{"user_id":"a"},"end":0}': False,
+        '{"user_id":"a"},"end":0},0]': False,
+        '{"user_id":"a"},0],"end":0}': False,
+        '{"user_id":"a"}]': False,
+        '{"user_id":"a"},': False,
         '{"user_id": "a"} ': True,
+        '{"user_id": "a},0]", "extra": [{}]}': True,
         '{"user_id": "{a}", "extra": {"b": 1}}': True,
     }
     decoded = messages.decode_messages(_messages(spark, list(cases)), messages.CLICK_FIELDS)

@@ -6,12 +6,15 @@ import os
 
 from riskstream.plans import streams
 from riskstream.sources.tables import MESSAGE_SCHEMA, SCHEMAS
+from riskstream.streaming import alerts as alert_stream
 from riskstream.streaming import clicks as click_stream
 from riskstream.streaming import features as feature_stream
 from riskstream.streaming import payments as payment_stream
+from riskstream.streaming import tables as delta
+from riskstream.streaming.schemas import ALERT_FIGURES_SCHEMA
 from riskstream.streaming.sources import stream_table
 
-T0 = dt.datetime(2026, 6, 14, 10, 0, 0)
+T0 = dt.datetime(2033, 4, 19, 18, 20, 0)
 
 
 class Landing:
@@ -51,26 +54,31 @@ def run_bots(spark, landing, scratch, tag="run"):
         "user_id string, window_start timestamp, window_end timestamp, click_count bigint").parquet(out).collect()}
 
 
+# Made up for the tests: 16 clicks, two a second, in the third window (20 to 30 s).
+SCRAPE = [("scraper", "click", 20 + n // 2) for n in range(16)]
+
+
 def test_window_is_emitted_only_after_it_closes(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST + [("shopper", "click", 1)])
+    landing.add_clicks(SCRAPE)
+    landing.add_clicks([("reader", "click", 30)])          # one second must pass after the window's end
     assert run_bots(spark, landing, scratch) == set()
-    landing.add_clicks([("shopper", "click", 12)])
-    assert run_bots(spark, landing, scratch) == {("crawler", 13)}
+    landing.add_clicks([("reader", "click", 31)])
+    assert run_bots(spark, landing, scratch) == {("scraper", 16)}
 
 
 def test_late_click_counts_only_within_one_batch(spark, scratch):
-    landing = Landing(spark, scratch, "click_messages")
-    landing.add_clicks(BURST + [("shopper", "click", 1), ("shopper", "click", 12)])
-    landing.add_clicks([("crawler", "click", 9)])          # next batch: watermark is 11 s
-    assert run_bots(spark, landing, scratch) == {("crawler", 14)}
-    other = os.path.join(scratch, "other")
-    os.makedirs(other)
-    landing2 = Landing(spark, other, "click_messages")
-    landing2.add_clicks(BURST + [("shopper", "click", 1), ("shopper", "click", 12)])
-    landing2.add_clicks([("guest", "click", 13)])
-    landing2.add_clicks([("crawler", "click", 9)])         # two batches later: dropped
-    assert run_bots(spark, landing2, other) == {("crawler", 13)}
+    def bots(folder, *batches):
+        os.makedirs(folder)
+        landing = Landing(spark, folder, "click_messages")
+        for batch in batches:
+            landing.add_clicks(batch)
+        return run_bots(spark, landing, folder)
+
+    ahead, late = [("reader", "click", 45)], [("scraper", "click", 26)]
+    # A batch moves the watermark for those after the next one.
+    assert bots(f"{scratch}/next", SCRAPE + ahead, late) == {("scraper", 17)}
+    assert bots(f"{scratch}/later", SCRAPE + ahead, ahead, late) == {("scraper", 16)}
 
 
 def test_click_one_second_behind_counts_two_batches_later(spark, scratch):
@@ -88,7 +96,7 @@ def test_quality_reports_count_messages_hours_behind_once(spark, scratch):
 
     def rows(first, last, hours):
         at = T0 + dt.timedelta(hours=hours)
-        return [(1, n, at, json.dumps({"user_id": "u", "timestamp": "2026-06-14 10:00:08", "ip_address": "x",
+        return [(1, n, at, json.dumps({"user_id": "u", "timestamp": "2033-04-19 18:20:08", "ip_address": "x",
                                        "action": "click"})) for n in range(first, last)]
 
     landing.add_rows(rows(0, 5, 0), MESSAGE_SCHEMA)
@@ -103,7 +111,7 @@ def test_quality_reports_count_messages_hours_behind_once(spark, scratch):
 def test_copies_of_a_message_count_once(spark, scratch):
     landing = Landing(spark, scratch, "click_messages")
     landing.add_clicks(BURST[:10] + [("shopper", "click", 12)])
-    payload = json.dumps({"user_id": "crawler", "timestamp": "2026-06-14 10:00:08",
+    payload = json.dumps({"user_id": "crawler", "timestamp": "2033-04-19 18:20:08",
                           "ip_address": "x", "action": "click"})
     landing.add_rows([(0, 10_000, T0, payload), (0, 10_000, T0, payload)], MESSAGE_SCHEMA)
     landing.add_clicks([("shopper", "click", 30)])
@@ -124,7 +132,7 @@ def test_live_feed_matches_batch_and_survives_restart(spark, scratch):
     assert got == {"crawler": (T0 + dt.timedelta(seconds=20), 1),
                    "shopper": (T0 + dt.timedelta(seconds=10), 1)}
     lines = {r.line for r in click_stream.read_alert_log(spark, log).collect()}
-    assert lines == {"2026-06-14 10:00:10|crawler|14"}   # one line per window, rewritten as it grew
+    assert lines == {"2033-04-19 18:20:10|crawler|14"}   # one line per window, rewritten as it grew
 
 
 def test_quality_reports_sum_to_the_batch_report(spark, scratch):
@@ -234,11 +242,69 @@ def test_compaction_keeps_reads_unchanged(spark, scratch):
     click_stream.start_live_feed(landing.stream(), counters, log, ck).awaitTermination()
     counts, lines = snapshot()
     assert {(r[0], r[3]) for r in counts} == {("crawler", 1), ("shopper", 1), ("guest", 1)}
-    assert [r[3] for r in lines] == ["2026-06-14 10:00:10|crawler|14"]
+    assert [r[3] for r in lines] == ["2033-04-19 18:20:10|crawler|14"]
     click_stream.compact_live_feed(spark, counters, log)
     assert snapshot() == (counts, lines)
 
 
+def listed_batches(rows):
+    """Numbers of the batches whose files a read lists, those of a compaction left out."""
+    files = [x for x in rows.inputFiles() if "/deltas/" in x]
+    return {int(x.split("batch_id=")[1].split("/")[0]) for x in files}
+
+
+def test_reads_list_only_batches_after_the_last_compaction(spark, scratch):
+    schema = click_stream.OFFSET_RANGE_SCHEMA
+    table = f"{scratch}/offsets"
+    for batch in [*range(5), 998, 999, 1000, 1001]:
+        delta.write_batch(spark.createDataFrame([(0, 0, 10 * batch, 10 * batch + 9)], schema), table, batch)
+    before = sorted(map(tuple, delta.read_rows(spark, table, schema).collect()))
+    assert delta.compact(spark, table, schema, lambda rows: rows) == 1000
+    assert listed_batches(delta.read_rows(spark, table, schema)) == {1001}
+    delta.write_batch(spark.createDataFrame([(0, 0, 0, 5)], schema), table, 1_000_000)
+    assert listed_batches(delta.read_rows(spark, table, schema)) == {1001, 1_000_000}
+    after = list(map(tuple, delta.read_rows(spark, table, schema).collect()))
+    assert sorted(after) == sorted([*before, (0, 0, 0, 5, 1_000_000)])
+
+
+def test_quality_stream_joins_the_offsets_it_has_seen(spark, scratch):
+    landing = Landing(spark, scratch, "click_messages")
+    for second in range(6):
+        landing.add_clicks([("u", "click", second), ("v", "click", second)])
+    reports = f"{scratch}/reports"
+
+    def run():
+        click_stream.start_click_quality(landing.stream(), reports, f"{scratch}/ck").awaitTermination()
+        return sorted((r.batch_id, r.element_count) for r in
+                      click_stream.read_quality_reports(spark, reports).where("rule = 'user_id_not_null'").collect())
+
+    counts = run()
+    click_stream.compact_click_quality(spark, reports)
+    seen = delta.read_rows(spark, f"{reports}_offsets", click_stream.OFFSET_RANGE_SCHEMA)
+    assert sorted((r.first_offset, r.last_offset) for r in seen.collect()) == [(0, 9), (10, 11)]
+    landing.offset -= 4                                    # two batches land again, with one new message
+    landing.add_clicks([("u", "click", 4)] * 4 + [("w", "click", 7)])
+    assert run() == counts + [(6, 1)]
+
+
+def test_summary_goes_on_after_its_tables_are_folded(spark, scratch):
+    landing = Landing(spark, scratch, "alert_log")
+
+    def refresh(*lines):
+        for line in lines:
+            landing.add_rows([(landing.offset, line)], SCHEMAS["alert_log"])
+            landing.offset += 1
+        alert_stream.start_alert_summary(landing.stream(), f"{scratch}/users", f"{scratch}/figures", f"{scratch}/ck",
+                                         {"availableNow": True}).awaitTermination()
+        return tuple(alert_stream.read_figures(spark, f"{scratch}/figures").first())
+
+    assert refresh("t|ann|11", "t|bob|12", "t|bob|13", "t|ann|14") == (4, 2, "ann", 2, "ann (2x)")
+    alert_stream.compact_summary(spark, f"{scratch}/users", f"{scratch}/figures")
+    figures = delta.read_rows(spark, f"{scratch}/figures", ALERT_FIGURES_SCHEMA)
+    assert figures.count() == 2 and len(listed_batches(figures)) == 1
+    assert refresh("t|bob|15", "t|cid|16") == (6, 3, "bob", 3, "bob (3x)")
+
+
 def test_alert_table_compaction(spark, scratch):
     catalog = os.path.join(scratch, "catalog")
     spark.createDataFrame([(1, "p", "c", 10.0, 0.9)], PRODUCTS).write.parquet(catalog)

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from riskstream.operators.bot_model import label_payments
 from riskstream.operators.rings import bot_rings
 from riskstream.plans import suspects
+from riskstream.sources.sinks import current_version, read_current
 
 T0 = dt.datetime(2026, 5, 4, 8, 0, 0)
 CLICKS = "user_id string, row_time timestamp, ip_address string, action string, broker_ts timestamp"
@@ -47,10 +48,10 @@ def test_label_covers_the_minute_up_to_the_payment(spark):
 
 def test_model_separates_bot_payments_it_has_not_seen(spark, data_root, scratch):
     scored = suspects.bot_payment_model_job(spark, os.path.join(data_root, "sf0.01"), target=scratch)
-    report = spark.read.parquet(f"{scratch}/report").first()
+    report = read_current(spark, f"{scratch}/report").first()
     assert report.payments == scored.count() and report.bot_payments >= 100
     assert report.separation >= 0.9
     assert scored.where("score between 0 and 1").count() == report.payments
-    assert PipelineModel.load(f"{scratch}/model").stages
+    assert PipelineModel.load(current_version(spark, f"{scratch}/model")).stages
     untrained = suspects.bot_payment_model_job(spark, os.path.join(data_root, "sf0.001"), cut=dt.datetime(2000, 1, 1))
     assert untrained.where("score <> 0").isEmpty() and not untrained.isEmpty()
