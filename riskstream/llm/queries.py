@@ -11,9 +11,12 @@ from riskstream.llm.decontamination import find_contamination, hit_words, is_con
 from riskstream.llm.exact_dedup import mark_duplicates
 from riskstream.llm.language_id import identify_languages, train_language_model
 from riskstream.llm.license_scan import scan_licenses
+from riskstream.llm.manifest import build_manifest, path_digest, path_root, row_digest
 from riskstream.llm.mixing import interleave
 from riskstream.llm.near_join import join_similar
+from riskstream.llm.neighbours import build_index, search_index
 from riskstream.llm.repeated_phrases import remove_repeated
+from riskstream.llm.resampling import resample
 from riskstream.llm.sharding import row_bytes, shard_by_bytes
 from riskstream.llm.token_counts import count_tokens
 from riskstream.llm.token_table import read_token_table, with_checksum, write_token_table
@@ -102,3 +105,28 @@ def without_repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     """What is left of each document without passages that stand in an earlier one."""
     return remove_repeated(read_corpus(spark, table_dir)).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    vectors = read_corpus(spark, table_dir, "embeddings")
+    found = search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def verified_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether a copy that lost line ends in half of them is detected."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))) \
+        .otherwise(F.col("text"))
+    copied = row_digest(*(altered if x == "text" else F.col(x) for x in columns))
+    folded = build_manifest(read_corpus(spark, table_dir), columns, presented=copied) \
+        .withColumn("folded_root", path_root(F.col("presented"), F.col("path")))
+    return folded.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_like_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for their likeness to the benchmark."""
+    return resample(read_corpus(spark, table_dir), read_corpus(spark, table_dir, "benchmark"), percent=10, seed=2024) \
+        .withColumnRenamed("id", "doc_id")
