@@ -155,13 +155,18 @@ def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str
     """The documents, unchanged, whose text is in one of ``languages`` (default: any the model knows).
 
     Null texts and texts without letters go, and so do texts whose best language
-    has a posterior probability under ``least_score``.
+    has a posterior probability under ``least_score``.  A model that has seen no
+    labelled document cannot judge: then every text with a letter stays.
     """
     wanted = np.array([languages is None or name in languages for name in model.languages] + [False])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column, SLICE_BYTES):
-            best, score = _scores(model, batch.column(text_column))
-            yield batch.filter(pa.array(wanted[best] & (score >= least_score)))
+            if model.languages:
+                best, score = _scores(model, batch.column(text_column))
+                kept = wanted[best] & (score >= least_score)
+            else:
+                kept = _features(batch.column(text_column))[2] > 0
+            yield batch.filter(pa.array(kept))
 
     return with_package(documents).mapInArrow(keep, documents.schema)

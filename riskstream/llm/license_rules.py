@@ -89,7 +89,7 @@ _SINGLE = [
     Rule("isc", "isc licen", f"{_LICENSED}isc licen[cs]e"),
     Rule("isc", "permission to use copy modify", "permission to use copy modify and or distribute this software for any purpose"),
     Rule("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
-    Rule("bsd-3-clause", "neither the name", "neither the name of .{1,80}? nor the names of its contributors"),
+    Rule("bsd-3-clause", "nor the names of", "nor the names of (?:its|any) contributors"),
     Rule("bsd-3-clause", "bsd", f"{_LICENSED}(?:bsd (?:3|three) clause|(?:3|three) clause bsd|new bsd|modified bsd)(?: licen[cs]e)?"),
     Rule("bsd-2-clause", "bsd", f"{_LICENSED}(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
     Rule("bsd-4-clause", "bsd", f"{_LICENSED}(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[cs]e)?"),

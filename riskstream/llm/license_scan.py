@@ -24,7 +24,7 @@ def _gate(rules: list[Rule]) -> str:
     """A pattern over raw text that holds wherever the first word of a keyword stands."""
     first = {rule.keyword.split()[0] for rule in rules}
     # Words that are frequent in any text need the keyword's next word too.
-    usual = {"in", "to", "mit", "isc", "license", "licensed", "cc", "the", "all", "do", "what", "under", "neither", "free", "this", "provided", "public", "open",
+    usual = {"in", "to", "mit", "isc", "license", "licensed", "cc", "the", "all", "do", "what", "under", "nor", "free", "this", "provided", "public", "open",
              "common", "permission", "server", "business", "advertising", "redistribution"}
     words = sorted(first - usual)
     longer = sorted({rule.keyword for rule in rules if rule.keyword.split()[0] in usual})

@@ -5,8 +5,9 @@ must have received its block k in the window [k / w, (k + 1) / w) of the mix;
 giving every place to the released block with the earliest deadline keeps each
 source within one block of its target in every prefix.  The schedule repeats, so
 at most one period per set of unfinished sources is computed; each document finds
-its place by arithmetic.  Weights are exact: if their period is longer than the
-mix, the driver plays the mix block by block, in time and memory that grow with it.
+its place by arithmetic.  Weights are exact.  Those in a simple ratio have a short
+period whatever the size of the corpus; weights that would have the driver play more than
+MOST_PLACES places are refused, so its time and memory are bounded.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ BLOCK_ROWS = 8
 # A weight that equals a fraction with at most this denominator (1 / 3) is taken for it, any other for its decimals.
 DENOMINATOR = 1000
 CHUNK_BITS = 12
+MOST_PLACES = 2_000_000
 
 
 def shares_of(weights: dict[str, float]) -> dict[str, int]:
@@ -67,13 +69,16 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[st
     are repeated while every source lasts; then one is played in which sources may end,
     until most of its places have fallen to those.
     """
-    left, done, start, phases = dict(blocks), dict.fromkeys(blocks, 0), 0, []
+    left, done, start, phases, played = dict(blocks), dict.fromkeys(blocks, 0), 0, [], 0
     while left := {name: n for name, n in left.items() if n > 0}:
         shares = shares_of({name: weights[name] for name in left})
         times = max(1, min(left[name] // share for name, share in shares.items()))
         places: dict[str, list[int]] = {name: [] for name in left}
         length = skipped = 0
         for name in one_period(shares):
+            played += 1
+            if played > MOST_PLACES:
+                raise ValueError(f"the weights {weights} have no common period within {MOST_PLACES} places: round them")
             if len(places[name]) < left[name]:
                 places[name].append(length)
                 length += 1
@@ -90,14 +95,28 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[st
     return phases
 
 
-def interleave(documents: DataFrame, weights: dict[str, float] | None = None, source_column: str = "source",
+def tempered_weights(documents: DataFrame, power: float = 0.5, source_column: str = "source",
+                     text_column: str = "text") -> dict[str | None, int]:
+    """A weight for every source, in whole hundredths of the mix, at least one.
+
+    Shares go with the sources' bytes to the ``power``: a large source counts for more
+    than a small one, but for less than in proportion, so it does not drown the others.
+    """
+    # One row per source reaches the driver.
+    sizes = {name: (size or 0) + 1 for name, size in
+             documents.groupBy(source_column).agg(F.sum(F.octet_length(text_column).cast("long"))).collect()}
+    total = sum(size ** power for size in sizes.values())
+    return {name: max(1, round(100 * size ** power / total)) for name, size in sizes.items()}
+
+
+def interleave(documents: DataFrame, weights: dict[str | None, float] | None = None, source_column: str = "source",
                id_column: str = "doc_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The documents with ``mix_block`` and ``mix_position``, by which they are to be read.
 
     All rows are kept.  In every prefix of blocks each unfinished source is
     within one block of its weight; when a source ends, the others share its
     places.  Weights are relative; sources without one get the mean of the others
-    (all equal by default), a null source is a source of its own, and weights must be positive.
+    (all equal by default), a null source is a source of its own (``None``), and weights must be positive.
     Within a source the order is pseudo-random.  Existing columns with the new names are replaced.
     """
     new = ("mix_block", "mix_position")
@@ -108,7 +127,7 @@ def interleave(documents: DataFrame, weights: dict[str, float] | None = None, so
         F.xxhash64(F.col(id_column), F.monotonically_increasing_id()).alias("_key")), "mix")
     # One row per source reaches the driver.
     blocks = {name: -(-n // block_rows) for name, n in rows.groupBy("_source").count().collect()}
-    given = {f"={name}": weight for name, weight in (weights or {}).items()}
+    given = {"" if name is None else f"={name}": weight for name, weight in (weights or {}).items()}
     usual = sum(given.values()) / len(given) if given else 1.0
     phases = schedule(blocks, {name: given.get(name, usual) for name in blocks})
     plan = documents.sparkSession.createDataFrame(

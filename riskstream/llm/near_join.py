@@ -238,8 +238,10 @@ def drop_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """
     kept = (join_similar(documents, id_column, text_column).where("first_of_class AND id IS NOT NULL")
             .select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")))
-    named = documents.withColumns({"_id": F.col(id_column).cast("long"),
-                                   "_hash": F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))})
+    # Whole rows travel as one struct, so no column of theirs can clash with those of the join.
+    rows = documents.select(F.struct(*(documents[f"`{c}`"] for c in documents.columns)).alias("_row"),
+                            F.col(id_column).cast("long").alias("_id"),
+                            F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("_hash"))
     # The distinct rows are found where the join has put them.
-    return (named.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(documents.columns)
-            .unionByName(documents.where(F.col(id_column).isNull())))
+    once = rows.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"])
+    return once.unionByName(rows.where("_id IS NULL")).select("_row.*")

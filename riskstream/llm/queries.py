@@ -12,7 +12,7 @@ from riskstream.llm.exact_dedup import mark_duplicates
 from riskstream.llm.language_id import identify_languages, train_language_model
 from riskstream.llm.license_scan import scan_licenses
 from riskstream.llm.manifest import build_manifest, path_digest, path_root, row_digest
-from riskstream.llm.mixing import interleave
+from riskstream.llm.mixing import interleave, tempered_weights
 from riskstream.llm.near_join import join_similar
 from riskstream.llm.neighbours import build_index, search_index
 from riskstream.llm.repeated_phrases import remove_repeated
@@ -84,9 +84,9 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The order in which to read the documents so that every source gets an equal share."""
-    rows = read_corpus(spark, table_dir).select("doc_id", "source")
-    return interleave(rows).select("doc_id", "source", "mix_block", "mix_position")
+    """The order in which to read the documents so that every source gets its weight: larger ones more, but tempered."""
+    documents = read_corpus(spark, table_dir)
+    return interleave(documents.select("doc_id", "source"), tempered_weights(documents)).select("doc_id", "source", "mix_block", "mix_position")
 
 
 def token_table_digest(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Token counts by a two-tier lookup of pieces.
 
-The lengths of the corpus's most frequent pieces are put into a compact sorted
-table (12 bytes per piece) that every worker receives; pieces outside it are
-encoded once per worker and remembered there.  No piece crosses a shuffle but
-the few candidates for the table.
+The lengths of frequent pieces are put into a compact sorted table (12 bytes per
+piece) that every worker receives; pieces outside it are encoded once per worker
+and remembered there.  Each text is counted where it is read: no piece crosses a
+shuffle.  The table only saves work.  It is filled from a bounded sample of the
+corpus, and counts are the same whatever it holds.
 """
 
 from __future__ import annotations
@@ -15,49 +16,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.llm.frequent import merge_counts
 from riskstream.llm.pieces import read_tokenizer, set_apart, spaced_pieces, worker_encoder
-from riskstream.llm.text_arrays import hash_spans, slices, text_bytes
+from riskstream.llm.text_arrays import slices
 from riskstream.llm.workers import schema_with_id, with_package
 
 TABLE_PIECES = 50_000
+# Texts that the table of frequent pieces is filled from, and how much is looked at of each.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 4000, 10_000
 
 
 def length_table(documents: DataFrame, tokenizer: str, text_column: str = "text",
                  pieces: int = TABLE_PIECES) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and token counts of the most frequent pieces of the whole corpus.
-
-    Each partition sends at most ``pieces`` candidates, and so many reach the driver.
-    """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in slices(batches, "text"):
-            for words, starts, ends, _, hashes in spaced_pieces(set_apart(batch.column("text"))[0]):
-                _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-                if len(at) > pieces:
-                    cut = np.partition(counts, -pieces - 1)[-pieces - 1]
-                    at, counts = at[counts > cut], counts[counts > cut] - cut
-                values = [words.data[a:b].tobytes() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-                held = merge_counts(held, pa.table({"value": pa.array(values, pa.binary()), "count": counts}), pieces)
-        if held is not None:
-            yield from held.combine_chunks().to_batches()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("value").cast(pa.string()))
-            sizes = [len(x) for x in encoder.encode(batch.column("value").cast(pa.string()).to_pylist())]
-            keys = hash_spans(data, offsets[:-1], offsets[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sizes, pa.int64())],
-                                             names=["key", "size"])
-
-    top = (with_package(documents).select(F.col(text_column).alias("text")).mapInArrow(summarise, "value binary, count long")
-           .groupBy("value").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "value").limit(pieces))
-    found = top.select("value").repartition(16).mapInArrow(measure, "key long, size long").toPandas()
-    keys, sizes = found["key"].to_numpy(np.int64).view(np.uint64), found["size"].to_numpy(np.int32)
-    order = np.argsort(keys)
-    return keys[order], sizes[order]
+    """Sorted hashes and token counts of the pieces that are most frequent in a sample of the corpus."""
+    share = min(1.0, 1.2 * SAMPLE_TEXTS / max(documents.count(), 1))
+    texts = (documents.sample(share, seed=4).select(F.left(text_column, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+             .limit(SAMPLE_TEXTS).toArrow()["text"].combine_chunks())
+    keys, counts, spelled = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for words, starts, ends, _, hashes in spaced_pieces(set_apart(texts)[0]):
+        distinct, at, times = np.unique(hashes, return_index=True, return_counts=True)
+        keys.append(distinct)
+        counts.append(times)
+        spelled += [words.data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    chosen = np.argsort(-counts, kind="stable")[:pieces]
+    sizes = [len(x) for x in worker_encoder(tokenizer).encode([spelled[i] for i in chosen])]
+    # A piece can be found among several kinds.
+    keys, first = np.unique(keys[chosen], return_index=True)
+    return keys, np.array(sizes, np.int32)[first]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
@@ -91,7 +76,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, id_column: str = "do
                                              names=["id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return (documents.select(F.col(id_column).alias("id"), text.alias("text"),
+    return (with_package(documents).select(F.col(id_column).alias("id"), text.alias("text"),
                              F.octet_length(text).cast("long").alias("n_bytes"))
             .mapInArrow(count, schema_with_id(documents, id_column, "n_bytes long, n_tokens long"))
             .withColumn("over_limit", F.col("n_tokens") > limit))

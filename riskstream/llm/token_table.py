@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.llm.pieces import SIGN_BORDERS, Encoder, read_tokenizer, set_apart, worker_encoder
@@ -87,11 +87,10 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """The table with ``start``, the number of ids of all documents before each one, for ``offset``."""
     table = spark.read.parquet(path)
     # One row per part.
-    parts = table.groupBy("part").agg(F.sum("n_tokens").alias("size")).alias("p")
-    earlier = (parts.join(parts.select(F.col("part").alias("other"), F.col("size").alias("before")),
-                          F.col("other") < F.col("part"), "left")
-               .groupBy("part").agg(F.coalesce(F.sum("before"), F.lit(0)).alias("base")))
-    return (table.join(F.broadcast(earlier), "part")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (table.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+             .select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base")))
+    return (table.join(F.broadcast(parts), "part")
             .select("id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "tokens"))
 
 

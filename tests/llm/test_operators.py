@@ -77,6 +77,16 @@ def test_similar_documents(spark, documents, empty):
     assert near_join.join_similar(empty).count() == 0
 
 
+def test_dropping_copies_keeps_every_column_as_it_is(spark):
+    """Made-up rows whose columns have the names of helper columns."""
+    rows = [(1, "one two three", "mongo-1", 7, "a", "x"), (2, "one two three", "mongo-2", 8, "b", "y"),
+            (None, "one two three", "mongo-3", 9, None, "z"), (4, None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _id string, _hash int, id string, _row string")
+    kept = near_join.drop_similar(table.union(table.where("doc_id = 1")))
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)
+
+
 def test_meeting_in_blocks_finds_the_same_links(documents, monkeypatch):
     whole = {tuple(r) for r in near_join.join_similar(documents).select("id", "class_id", "n_links").collect()}
     monkeypatch.setattr(near_join, "BLOCK_MEMBERS", 2)
@@ -153,6 +163,22 @@ def test_shards_and_mix(documents, empty):
     assert mixing.interleave(empty).count() == 0
 
 
+def test_weights_follow_tempered_sizes(spark):
+    rows = [("a", "x" * 9999), ("b", "x" * 99), ("b", None), (None, None)]
+    weights = mixing.tempered_weights(spark.createDataFrame(rows, "source string, text string"))
+    assert weights == {"a": 90, "b": 9, None: 1}
+    many = spark.range(1000).selectExpr("id AS doc_id", "if(id % 10 < 5, 'a', if(id % 10 < 9, 'b', null)) AS source")
+    order = [r.source for r in mixing.interleave(many, weights, block_rows=1).orderBy("mix_position").collect()]
+    for n in range(1, 500):
+        assert all(abs(order[:n].count(name) - n * weight / 100) < 1 for name, weight in weights.items())
+
+
+def test_weights_without_a_short_period_are_refused(monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_PLACES", 1000)
+    with pytest.raises(ValueError, match="round them"):
+        mixing.schedule({"a": 10_000, "b": 10_000}, {"a": 2 ** 0.5, "b": 1.0})
+
+
 def test_shares_keep_the_ratio_of_the_weights():
     assert mixing.shares_of({"a": 0.7, "b": 0.2, "c": 0.1}) == {"a": 7, "b": 2, "c": 1}
     assert mixing.shares_of({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
@@ -192,6 +218,17 @@ def test_license_statements(spark):
         5: (6, 2, 0, 3, "cc-by-nc", "cc-by-nc"), 6: (3, 0, None, None, "", ""), 7: (5, 1, 0, 0, "apache-2", "apache-2")}
 
 
+def test_a_very_long_license_text(spark):
+    """Made-up text of a million words around the clause of a licence whose holder has a long name."""
+    clause = ("Neither the name of the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy "
+              "nor the names of its contributors may be used")
+    texts = [clause, "word " * 500_000 + clause + " word" * 500_000 + " under the MIT license", "nor the names of the contributors"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: (r.n_words, r.first_word, r.labels) for r in license_scan.scan_licenses(rows).collect()}
+    assert got == {0: (26, None, "bsd-3-clause"), 1: (1_000_030, 1_000_026, "bsd-3-clause,mit"), 2: (6, None, "")}
+    assert license_scan.scan_licenses(rows.where("false")).count() == 0
+
+
 def test_languages(spark, empty):
     draw = random.Random(2)
     alphabets = {"aa": "abcde", "bb": "abxyz", "cc": "éèçaß"}
@@ -205,6 +242,7 @@ def test_languages(spark, empty):
     assert [r.lang_pred == "und" for r in language_id.identify_languages(odd, model).orderBy("id").collect()] == [True] * 4 + [False]
     assert [r.doc_id for r in language_id.keep_identified(odd, model, least_score=0).collect()] == [5]
     nothing = language_id.train_language_model(empty)
+    assert [r.doc_id for r in language_id.keep_identified(odd, nothing).collect()] == [5]
     assert {r.lang_pred for r in language_id.identify_languages(table, nothing).collect()} == {"und"}
 
 
