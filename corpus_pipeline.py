@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskstream.llm.decontamination import drop_contaminated
 from riskstream.llm.language_id import keep_identified, train_language_model
-from riskstream.llm.mixing import interleave
+from riskstream.llm.mixing import interleave, tempered_weights
 from riskstream.llm.near_join import drop_similar
 from riskstream.llm.queries import SHARDS, read_corpus
 from riskstream.llm.sharding import reading_order, shard_by_bytes
@@ -34,8 +34,8 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, table_dir: str
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """The same documents, written in an order that gives every source an equal share as long as it lasts."""
-    return interleave(documents).orderBy("mix_position").select(documents.columns)
+    """The same documents, written in an order that gives every source its tempered weight as long as it lasts."""
+    return interleave(documents, tempered_weights(documents)).orderBy("mix_position").select(documents.columns)
 
 
 def training_shards(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
