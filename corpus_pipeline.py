@@ -7,14 +7,16 @@ weight, and cut into shards of equal size in that order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from riskstream.llm.decontamination import drop_contaminated
 from riskstream.llm.language_id import keep_identified, train_language_model
 from riskstream.llm.mixing import interleave, tempered_weights
 from riskstream.llm.near_join import drop_similar
-from riskstream.llm.queries import SHARDS, read_corpus
+from riskstream.llm.queries import SHARDS, read_corpus, tokenizer_path
 from riskstream.llm.sharding import reading_order, shard_by_bytes
+from riskstream.llm.token_counts import count_tokens
 from riskstream.session import removing_copies, run_folder
 
 
@@ -61,3 +63,12 @@ def run(spark: SparkSession, table_dir: str) -> DataFrame:
             stage(spark, documents, table_dir).write.parquet(f"{folder}/{number}")
         documents = spark.read.parquet(f"{folder}/{number}")
     return documents
+
+
+def token_budget(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents and tokens of each source and language that are left after all stages, with their share of all tokens."""
+    left = run(spark, table_dir).select(F.struct("source", "lang").alias("kind"), "text")
+    counted = (count_tokens(left, tokenizer_path("byte_bpe_50k.json"), id_column="kind")
+               .groupBy("id.source", "id.lang").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")))
+    # One row per source and language is left here.
+    return counted.withColumn("share", F.try_divide("tokens", F.sum("tokens").over(Window.partitionBy(F.lit(0)))))

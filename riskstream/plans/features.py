@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from riskstream.operators import clicks as click_ops
 from riskstream.operators import features as feature_ops
 from riskstream.operators.asof import asof_latest
+from riskstream.operators.drift import feature_drift
 from riskstream.plans.common import (CLEAN_REQUESTS_SQL, DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL,
                                      SNAPSHOT_SQL, clicks, payments, prepare, with_ctes)
 from riskstream.session import run_folder
@@ -194,6 +195,19 @@ def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_ops.point_in_time_features(reqs, history(spark, base_dir), "requested_at")
 
 
+# Feature rows from before this time train the model; requests from then on are served.
+SERVED_FROM = datetime(2026, 3, 12, tzinfo=timezone.utc)
+
+
+def feature_drift_job(spark: SparkSession, base_dir: str, cut: datetime = SERVED_FROM) -> DataFrame:
+    """How far the features served to requests from ``cut`` on differ from those recorded before it."""
+    recorded = history(spark, base_dir)
+    asked = requests(spark, base_dir).where(F.col("requested_at") >= F.lit(cut)).select("request_id", "user_id", "requested_at")
+    served = asof_latest(asked, recorded, by=["user_id"], left_time="requested_at", right_time="event_timestamp",
+                         values=feature_ops.FEATURE_COLUMNS, match_time="feature_time")
+    return feature_drift(recorded.where(F.col("event_timestamp") < F.lit(cut)), served, feature_ops.FEATURE_COLUMNS)
+
+
 def bot_payment_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment labelled with the user's latest bot window ending in the day before it."""
     pays = payments(spark, base_dir).select("kafka_partition", "kafka_offset",
@@ -281,3 +295,33 @@ SELECT r.request_id, r.user_id, CASE WHEN a.user_id IS NOT NULL THEN 12 END AS c
     CASE WHEN a.user_id IS NOT NULL THEN 'SUSPECT' ELSE 'HEALTHY' END AS status,
     CASE WHEN a.user_id IS NOT NULL THEN coalesce(nullif(a.blocking_reason, ''), 'Alerte Clics') END AS reason
 FROM requests r LEFT JOIN alerted a ON a.user_id = r.user_id"""
+
+FEATURE_DRIFT_JOB_SQL = with_ctes(CLEAN_REQUESTS_SQL) + """,
+candidates AS (
+    SELECT r.request_id, f.click_count, f.is_blocked, f.blocking_reason,
+        row_number() OVER (PARTITION BY r.request_id ORDER BY f.event_timestamp DESC NULLS LAST,
+            f.click_count DESC NULLS LAST, f.is_blocked DESC NULLS LAST, f.blocking_reason DESC NULLS LAST) AS rn
+    FROM requests r LEFT JOIN user_features f ON f.user_id = r.user_id AND f.event_timestamp <= r.requested_at
+    WHERE r.requested_at >= TIMESTAMP '2026-03-12 00:00:00'
+),
+cells AS (
+    SELECT 'training' AS side, unnest([{'feature': 'click_count', 'v': click_count::VARCHAR},
+        {'feature': 'is_blocked', 'v': is_blocked::VARCHAR}, {'feature': 'blocking_reason', 'v': blocking_reason}]) AS cell
+    FROM user_features WHERE event_timestamp < TIMESTAMP '2026-03-12 00:00:00'
+    UNION ALL
+    SELECT 'served', unnest([{'feature': 'click_count', 'v': click_count::VARCHAR},
+        {'feature': 'is_blocked', 'v': is_blocked::VARCHAR}, {'feature': 'blocking_reason', 'v': blocking_reason}])
+    FROM candidates WHERE rn = 1
+),
+counts AS (
+    SELECT cell.feature AS feature, cell.v AS v, count(*) FILTER (WHERE side = 'training') AS t,
+        count(*) FILTER (WHERE side = 'served') AS s
+    FROM cells GROUP BY ALL
+),
+totals AS (
+    SELECT feature, sum(t)::BIGINT AS training_rows, coalesce(sum(t) FILTER (WHERE v IS NULL), 0)::BIGINT AS training_nulls,
+        sum(s)::BIGINT AS served_rows, coalesce(sum(s) FILTER (WHERE v IS NULL), 0)::BIGINT AS served_nulls
+    FROM counts GROUP BY feature
+)
+SELECT totals.*, (SELECT sum(abs(c.t / training_rows - c.s / served_rows)) / 2 FROM counts c WHERE c.feature = totals.feature) AS drift
+FROM totals"""

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.operators import backtest, bot_model, bulk
 from riskstream.operators import catalog as catalog_ops
 from riskstream.operators import payments as payment_ops
 from riskstream.functions import rules
 from riskstream.plans.catalog import CATALOG_VERSIONS_CTE
-from riskstream.plans.common import DECODED_PAYMENTS_SQL, latest_time, payments, prepare, with_ctes
-from riskstream.session import run_folder
+from riskstream.plans.common import (DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL, clicks, latest_time, payments, prepare,
+                                     with_ctes)
+from riskstream.session import materialize, run_folder
 from riskstream.sources import messages, sinks, tables
 
 PAYMENT_COLUMNS = ["kafka_partition", "kafka_offset", "broker_ts", "transaction_id", "user_id",
@@ -121,6 +123,23 @@ def fraud_alert_backfill(spark: SparkSession, base_dir: str, run_time: datetime
     return sinks.publish_table(table, f"{target}/alerts")
 
 
+def fraud_rule_backtest_job(spark: SparkSession, base_dir: str,
+                            settings: list[tuple[float, float, float]] = backtest.SETTINGS) -> DataFrame:
+    """Alerts that each setting of the fraud thresholds would have raised, and the bot payments among them."""
+    labelled = bot_model.label_payments(payments(spark, base_dir), clicks(spark, base_dir), None)
+    return backtest.backtest_rules(labelled, tables.read_products(spark, base_dir), settings)
+
+
+def unusual_payment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments at five times the median amount of their product or more.
+
+    The decoded payments are written once: they give the medians and are then compared with them.
+    """
+    columns = ["kafka_partition", "kafka_offset", "transaction_id", "user_id", "product_id", "amount"]
+    paid = materialize(payments(spark, base_dir).select(*columns), "unusual_payments")
+    return bulk.bulk_payments(paid).select(*columns, "usual_amount")
+
+
 def alert_reconciliation_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Audit of the stored alert table against all landed payments.
 
@@ -291,3 +310,41 @@ UNION ALL SELECT 'user_id_not_null', 'user_id', n, no_user, no_user = 0 FROM cou
 UNION ALL SELECT 'amount_valid', 'amount', n, bad_amount, bad_amount = 0 FROM counts
 UNION ALL SELECT 'product_known', 'product_id', n, unknown, unknown = 0 FROM counts
 UNION ALL SELECT 'overall', NULL, NULL, NULL, no_id + no_user + bad_amount + unknown = 0 FROM counts"""
+
+# Payments whose user has a bot window that starts in the minute up to them.
+BOT_PAYMENTS_CTE = """
+bot_paid AS (
+    SELECT DISTINCT p.kafka_partition, p.kafka_offset
+    FROM valid_payments p JOIN bot_windows b ON b.user_id = p.user_id
+     AND b.window_start BETWEEN p.event_time - INTERVAL 1 MINUTE AND p.event_time
+)"""
+
+FRAUD_RULE_BACKTEST_JOB_SQL = with_ctes(DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL, BOT_PAYMENTS_CTE) + """,
+settings AS (
+    SELECT * FROM (VALUES (2500.0::DOUBLE), (5000.0), (10000.0)) a(extreme_amount),
+        (VALUES (500.0::DOUBLE), (1000.0), (2000.0)) b(elevated_amount), (VALUES (0.3::DOUBLE), (0.5), (0.7)) c(min_risk)
+),
+paid AS (
+    SELECT CASE WHEN NOT isnan(p.amount) THEN p.amount END AS amount, c.product_id IS NOT NULL AS known,
+        CASE WHEN NOT isnan(c.risk_score) THEN c.risk_score END AS risk, b.kafka_offset IS NOT NULL AS is_bot
+    FROM valid_payments p LEFT JOIN product_catalog c ON c.product_id = p.product_id
+    LEFT JOIN bot_paid b ON b.kafka_partition = p.kafka_partition AND b.kafka_offset = p.kafka_offset
+),
+judged AS (
+    SELECT s.*, p.is_bot, p.known AND coalesce(p.amount > s.extreme_amount
+        OR (p.amount > s.elevated_amount AND p.risk > s.min_risk), false) AS alert
+    FROM settings s, paid p
+)
+SELECT extreme_amount, elevated_amount, min_risk, count(*) FILTER (WHERE alert) AS alerts,
+    count(*) FILTER (WHERE alert AND is_bot) AS bot_alerts, count(*) FILTER (WHERE is_bot) AS bot_payments
+FROM judged GROUP BY ALL"""
+
+UNUSUAL_PAYMENT_JOB_SQL = with_ctes(DECODED_PAYMENTS_SQL) + """,
+counted AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY amount) AS place,
+        count(*) OVER (PARTITION BY product_id) AS n
+    FROM valid_payments WHERE product_id IS NOT NULL AND amount > 0 AND isfinite(amount)
+),
+usual AS (SELECT product_id, min(amount) AS usual_amount FROM counted WHERE 2 * place >= n GROUP BY product_id)
+SELECT kafka_partition, kafka_offset, transaction_id, user_id, product_id, amount, usual_amount
+FROM counted JOIN usual USING (product_id) WHERE round(amount / usual_amount, 2) >= 5"""

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from riskstream.operators import payments as payment_ops
 from riskstream.operators import quality
-from riskstream.plans.common import DECODED_PAYMENTS_SQL, prepare, with_ctes
+from riskstream.plans.common import DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL, prepare, with_ctes
 from riskstream.session import run_folder
 from riskstream.sources import messages, tables
+from riskstream.streaming import activity
 from riskstream.streaming import alerts as alert_stream
 from riskstream.streaming import catalog as catalog_stream
 from riskstream.streaming import clicks as click_stream
@@ -66,6 +67,29 @@ def live_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_stream.read_counters(spark, f"{folder}/counters")
 
 
+def burst_payment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments made within ten seconds of more than ten clicks of their user, after both topics have been streamed."""
+    prepare(spark)
+    folder = run_folder(spark, "burst_payments")
+    _finish(activity.start_burst_payments(
+        stream_table(spark, base_dir, "payment_messages", FILES_PER_BATCH), stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
+        f"{folder}/caught", f"{folder}/checkpoint", partitions=_state_partitions(spark)))
+    return activity.read_burst_payments(spark, f"{folder}/caught")
+
+
+def visit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's visits, from clicks and payments that are streamed side by side."""
+    prepare(spark)
+    folder = run_folder(spark, "visits")
+    topics = {"clicks": activity.timely_clicks(stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH)),
+              "payments": activity.timely_payments(stream_table(spark, base_dir, "payment_messages", FILES_PER_BATCH))}
+    running = [activity.start_visit_parts(rows, f"{folder}/{name}", f"{folder}/{name}_checkpoint", partitions=_state_partitions(spark))
+               for name, rows in topics.items()]
+    for query in running:
+        _finish(query)
+    return activity.read_visits(spark, *(f"{folder}/{name}" for name in topics))
+
+
 def click_quality_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every per-batch quality report written while streaming the click topic."""
     prepare(spark)
@@ -238,3 +262,33 @@ FROM incoming i LEFT JOIN alert_archive s USING (transaction_id)
 UNION ALL
 SELECT transaction_id, user_id, amount, product_name, risk_score, fraud_reason, alert_timestamp
 FROM alert_archive WHERE transaction_id NOT IN (SELECT transaction_id FROM incoming)"""
+
+# Valid messages with a user whose own time lies within ten minutes of the broker's.
+TIMELY_CTES = """
+timely_clicks AS (
+    SELECT * FROM valid_clicks
+    WHERE user_id IS NOT NULL AND abs(epoch_us(broker_ts) - epoch_us(row_time)) <= 600000000
+),
+timely_payments AS (
+    SELECT * FROM valid_payments
+    WHERE user_id IS NOT NULL AND abs(epoch_us(broker_ts) - epoch_us(event_time)) <= 600000000
+)"""
+
+BURST_PAYMENT_STREAM_SQL = with_ctes(DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL, TIMELY_CTES) + """
+SELECT p.kafka_partition, p.kafka_offset, p.transaction_id, p.user_id, p.product_id, p.amount, p.event_time,
+    count(*) AS burst_clicks
+FROM timely_payments p JOIN timely_clicks c ON c.user_id = p.user_id AND c.action IS NOT NULL
+ AND c.row_time > p.event_time - INTERVAL 10 SECOND AND c.row_time <= p.event_time
+GROUP BY ALL HAVING count(*) > 10"""
+
+VISIT_STREAM_SQL = with_ctes(DECODED_CLICKS_SQL, DECODED_PAYMENTS_SQL, TIMELY_CTES) + """,
+messages AS (
+    SELECT user_id, row_time AS sent, 1 AS click FROM timely_clicks
+    UNION ALL SELECT user_id, event_time, 0 FROM timely_payments
+),
+steps AS (
+    SELECT *, coalesce(sent - lag(sent) OVER (PARTITION BY user_id ORDER BY sent) >= INTERVAL 30 MINUTE, true) AS opens FROM messages
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY sent) AS visit FROM steps)
+SELECT user_id, min(sent) AS visit_start, max(sent) AS visit_end, sum(click)::BIGINT AS clicks, sum(1 - click)::BIGINT AS payments
+FROM numbered GROUP BY user_id, visit"""

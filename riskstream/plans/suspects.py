@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskstream.operators import bot_model
 from riskstream.operators import clicks as click_ops
 from riskstream.operators import features as feature_ops
-from riskstream.operators import rings
+from riskstream.operators import rings, suspicion
 from riskstream.plans.common import DECODED_CLICKS_SQL, SNAPSHOT_SQL, clicks, payments, prepare, with_ctes
 from riskstream.session import materialize, run_folder
 from riskstream.sources import sinks, tables
@@ -43,6 +43,20 @@ def bot_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rings.bot_rings(clicks(spark, base_dir))
 
 
+def suspect_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How suspicious each user is: bots, and whoever shares addresses or products with them."""
+    clicked, paid = clicks(spark, base_dir), payments(spark, base_dir)
+    bots = click_ops.bot_windows(clicked).select("user_id").distinct().withColumn("is_bot", F.lit(True))
+    address = F.when(F.col("ip_address") != "", F.concat(F.lit("address "), "ip_address"))
+    product = F.concat(F.lit("product "), F.col("product_id").cast("string"))
+    # Counted by user and link, so that the messages are decoded once.
+    uses = materialize(clicked.select("user_id", address.alias("link")).unionByName(paid.select("user_id", product.alias("link")))
+                       .where(F.col("user_id").isNotNull()), "suspect_links")
+    users = (uses.select("user_id").distinct().join(bots, "user_id", "left")
+             .select("user_id", F.coalesce("is_bot", F.lit(False)).alias("is_bot")))
+    return suspicion.spread_risk(users, uses)
+
+
 # Payments received from here on are scored; those before train the model.
 MODEL_CUT = datetime(2026, 3, 12, tzinfo=timezone.utc)
 

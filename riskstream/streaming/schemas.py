@@ -80,3 +80,25 @@ OFFSET_RANGE_SCHEMA = T.StructType([
     T.StructField("first_offset", T.LongType()),
     T.StructField("last_offset", T.LongType()),
 ])
+
+# A payment with the clicks found for it in one micro-batch.
+BURST_PAYMENT_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("product_id", T.IntegerType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("burst_clicks", T.LongType()),
+])
+
+# What a user did within half an hour, as far as one micro-batch tells.
+VISIT_PART_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("half_hour", T.LongType()),
+    T.StructField("first_time", T.TimestampType()),
+    T.StructField("last_time", T.TimestampType()),
+    T.StructField("clicks", T.LongType()),
+    T.StructField("payments", T.LongType()),
+])

@@ -56,6 +56,11 @@ JOBS = {
     "alert_reconciliation_job": (payments.alert_reconciliation_job, payments.ALERT_RECONCILIATION_JOB_SQL),
     "payment_quality_report": (streams.payment_quality_report, payments.PAYMENT_QUALITY_REPORT_SQL),
     "alert_table_compaction": (streams.alert_table_compaction, streams.ALERT_TABLE_COMPACTION_SQL),
+    "fraud_rule_backtest_job": (payments.fraud_rule_backtest_job, payments.FRAUD_RULE_BACKTEST_JOB_SQL),
+    "unusual_payment_job": (payments.unusual_payment_job, payments.UNUSUAL_PAYMENT_JOB_SQL),
+    "feature_drift_job": (features.feature_drift_job, features.FEATURE_DRIFT_JOB_SQL),
+    "burst_payment_stream": (streams.burst_payment_stream, streams.BURST_PAYMENT_STREAM_SQL),
+    "visit_stream": (streams.visit_stream, streams.VISIT_STREAM_SQL),
     "alert_summary_stream": (streams.alert_summary_stream, alerts.ALERTS_PER_USER_SQL),
     "feature_snapshot_stream": (streams.feature_snapshot_stream, features.FEATURE_MATERIALIZE_SQL),
 }
