@@ -4,12 +4,14 @@
    by value; where several documents hold a window, each later one is linked to an
    earlier one.  Repeats within a slice of the corpus are linked on the spot, so a
    passage that half of all documents share sends one hash per slice.
-2. *Compile automata.*  The earlier documents are dealt into shards.  A shard's
-   Aho-Corasick automaton holds their phrases of 7 words, cut end to end: every
-   window of 13 words contains one of them whole.
+2. *Compile automata.*  The earlier documents are dealt into shards.  Their windows that
+   recur in the shard's later documents are spelled word by word and compiled into
+   Aho-Corasick automata of bounded size.
 3. *Stream the documents.*  Every linked document streams through the automata of
-   its shards.  Around each phrase found, windows are compared with those of the
-   shard's documents, which settles the exact words to remove.
+   its shards, which find each place where such a window stands; these words go.
+
+A shard that very many documents are linked to is split: every part has all of its
+earlier documents and a share of the later ones.
 """
 
 from __future__ import annotations
@@ -26,13 +28,15 @@ from riskstream.llm.workers import with_package
 from riskstream.session import materialize
 
 WINDOW_WORDS = 13
-PHRASE_WORDS = (WINDOW_WORDS + 1) // 2
-LETTERS = 3
-HASH_BYTES = 6
+# Words are spelled with letters of this alphabet, which keeps the automaton's steps short.
+ALPHABET = 120
+# Windows in one automaton (about 2 kB each).
+AUTOMATON_WINDOWS = 50_000
 # Windows compared by one task at a time (about 40 bytes each).
 GROUP_WINDOWS = 2_000_000
-# Earlier documents per automaton, and the corpus text (in bytes) for which a window may be expected.
-SHARD_DOCUMENTS = 500
+# Earlier documents of a shard, and text of later ones (in bytes) that one task streams.
+SHARD_DOCUMENTS, PART_BYTES = 500, 16 << 20
+# The corpus text (in bytes) for which a window may be expected.
 WINDOW_BYTES = 6
 
 
@@ -58,21 +62,6 @@ def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
     return ordered[starts], least, of
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """The lower HASH_BYTES of each hash.
-
-    With the group's number that is 48 bits and more for each further group.  A
-    rare equal pair adds a link that the exact comparison later finds empty.
-    """
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    hashes = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
-    hashes[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
-    return hashes.view("<u8").reshape(-1)
-
-
 def _deal(groups: int):
     """Window hashes by group, and the links found within a slice (as rows without hashes)."""
 
@@ -83,13 +72,13 @@ def _deal(groups: int):
             ids = batch.column("id").to_numpy()[words.document[at]]
             hashes, first, of = _first_holders(hashes, ids)
             later, earlier = _links(ids, of)
-            group, hashes = hashes % np.uint64(groups), hashes // np.uint64(groups)
+            group = hashes % np.uint64(groups)
             # Ordered by document within a group, equal ids stand together and compress well.
             order = np.lexsort((first, group))
             hashes, first = hashes[order], first[order]
             bounds = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
             used = np.flatnonzero(np.diff(bounds))
-            parts = [(int(g), _packed(hashes[bounds[g]:bounds[g + 1]]), first[bounds[g]:bounds[g + 1]].tobytes(), b"")
+            parts = [(int(g), hashes[bounds[g]:bounds[g + 1]].tobytes(), first[bounds[g]:bounds[g + 1]].tobytes(), b"")
                      for g in used]
             if len(later):
                 parts.append((int(later[0]) % groups, b"", later.tobytes(), earlier.tobytes()))
@@ -103,7 +92,7 @@ def _deal(groups: int):
 def _link(table: pa.Table) -> pa.Table:
     """Links of one group of windows, together with those that came along, packed by the group of the later document."""
     rows = list(zip(table["hashes"].to_pylist(), table["ids"].to_pylist(), table["earlier"].to_pylist()))
-    hashes = _unpacked(b"".join(h for h, _, _ in rows))
+    hashes = np.frombuffer(b"".join(h for h, _, _ in rows), np.uint64)
     ids = np.frombuffer(b"".join(i for h, i, _ in rows if h), np.int64)
     later, earlier = _links(ids, _first_holders(hashes, ids)[2])
     found = np.frombuffer(b"".join(i for h, i, _ in rows if not h), np.int64)
@@ -125,24 +114,28 @@ def _merge(table: pa.Table) -> pa.Table:
     return pa.table({"later": later, "earlier": earlier})
 
 
-def _spelled(words: Words) -> str:
-    """All words, each written with LETTERS letters of a small alphabet, which keeps the automaton's steps short.
+def _automata(words: Words, at: np.ndarray, first: np.ndarray) -> Iterator[tuple[object, str, int]]:
+    """Automata of the windows that begin at ``at``, each with the text to stream and its letters per word.
 
-    Beyond two million distinct words spellings repeat, which only adds candidates.
+    A window's value is its entry in ``first``, the smallest id of the documents with it.
+    Words outside these windows are all spelled alike, with a letter of their own, so nothing matches across them.
     """
-    number = np.unique(words.hashes, return_inverse=True)[1]
-    return np.stack([number >> (7 * place) & 127 for place in range(LETTERS)], axis=1).astype(np.uint8).tobytes().decode("ascii")
-
-
-def _automaton(text: str, words: Words, documents: np.ndarray):
-    """An automaton of the phrases of the given documents."""
     import ahocorasick
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for document in documents:
-        for at in range(words.first[document], words.first[document + 1] - PHRASE_WORDS + 1, PHRASE_WORDS):
-            automaton.add_word(text[LETTERS * at:LETTERS * (at + PHRASE_WORDS)])
-    automaton.make_automaton()
-    return automaton
+    for low in range(0, len(at), AUTOMATON_WINDOWS):
+        some, least = at[low:low + AUTOMATON_WINDOWS], first[low:low + AUTOMATON_WINDOWS]
+        known = np.unique(words.hashes[some[:, None] + np.arange(WINDOW_WORDS)])
+        place = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+        number = np.where(known[place] == words.hashes, place, -1)
+        letters = 1
+        while ALPHABET ** letters < len(known):
+            letters += 1
+        spelled = np.stack([np.where(number < 0, 0, number // ALPHABET ** k % ALPHABET + 1) for k in range(letters)], axis=1)
+        text = spelled.astype(np.uint8).tobytes().decode("ascii")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for start, value in zip((letters * some).tolist(), least.tolist()):
+            automaton.add_word(text[start:start + letters * WINDOW_WORDS], value)
+        automaton.make_automaton()
+        yield automaton, text, letters
 
 
 def _locate(table: pa.Table) -> pa.Table:
@@ -150,25 +143,20 @@ def _locate(table: pa.Table) -> pa.Table:
     words = split_words(table["text"].combine_chunks(), VISIBLE)
     at, hashes = window_hashes(words, WINDOW_WORDS)
     document, ids = words.document, table["id"].to_numpy()
-    earlier, later = np.flatnonzero(table["is_earlier"].to_numpy()), np.flatnonzero(table["is_later"].to_numpy())
-    known = np.isin(document[at], earlier)
-    sources, first, _ = _first_holders(hashes[known], ids[document[at[known]]])
-    text = _spelled(words)
-    automaton = _automaton(text, words, earlier)
-    near = np.zeros(len(words.hashes) + WINDOW_WORDS + 1, np.int32)
-    if len(automaton):
-        for row in later:
-            found = automaton.iter(text[LETTERS * words.first[row]:LETTERS * words.first[row + 1]])
-            ends = np.fromiter((end for end, _ in found), np.int64)
-            ends = words.first[row] + ends[ends % LETTERS == LETTERS - 1] // LETTERS
-            # Windows that contain the phrase whole begin so far before it.
-            np.add.at(near, np.maximum(ends - WINDOW_WORDS + 1, words.first[row]), 1)
-            np.add.at(near, ends - PHRASE_WORDS + 2, -1)
-    candidate = (np.cumsum(near)[at] > 0) if len(at) else np.zeros(0, bool)
-    at, hashes = at[candidate], hashes[candidate]
-    place = np.minimum(np.searchsorted(sources, hashes), max(len(sources) - 1, 0))
-    hit = (sources[place] == hashes) & (first[place] < ids[document[at]]) if len(sources) else np.zeros(len(at), bool)
-    starts = at[hit]
+    earlier, later = table["is_earlier"].to_numpy(), table["is_later"].to_numpy()
+    # Of the earlier documents' windows, those that recur here; equal ones once, for the document with the smallest id.
+    held = np.flatnonzero(earlier[document[at]])
+    held = held[np.lexsort((ids[document[at[held]]], hashes[held]))]
+    held = held[np.append(True, hashes[held][1:] != hashes[held][:-1])] if len(held) else held
+    recurring = np.sort(held[np.isin(hashes[held], hashes[later[document[at]]])])
+    starts = [np.zeros(0, np.int64)]
+    for automaton, text, letters in _automata(words, at[recurring], ids[document[at[recurring]]]):
+        for row in np.flatnonzero(later):
+            first, end = words.first[row], words.first[row + 1]
+            found = np.fromiter((x for match in automaton.iter(text[letters * first:letters * end]) for x in match), np.int64).reshape(-1, 2)
+            ends = found[(found[:, 1] < ids[row]) & (found[:, 0] % letters == letters - 1), 0]
+            starts.append(first + ends // letters - WINDOW_WORDS + 1)
+    starts = np.unique(np.concatenate(starts))
     # Windows that overlap or touch in one document make one range.
     opens = np.ones(len(starts), bool)
     opens[1:] = (np.diff(starts) > WINDOW_WORDS) | (document[starts[1:]] != document[starts[:-1]])
@@ -219,7 +207,8 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = with_package(documents).select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"),
                                           text.alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sizes = materialize(rows.select("id", F.octet_length("text").alias("size")), "repeated-phrases")
+    size = sizes.agg(F.sum("size")).first()[0] or 0
     groups = int(size / WINDOW_BYTES / GROUP_WINDOWS) + 1
     links = materialize(
         rows.where("id IS NOT NULL").select("id", "text")
@@ -232,12 +221,20 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     visits = (links.select(F.col("earlier").alias("id"), shard, F.lit(True).alias("is_earlier"), F.lit(False).alias("is_later"))
               .unionByName(links.select(F.col("later").alias("id"), shard, F.lit(False).alias("is_earlier"),
                                         F.lit(True).alias("is_later")))
-              .groupBy("id", "shard").agg(F.max("is_earlier").alias("is_earlier"), F.max("is_later").alias("is_later"))
-              .groupBy("id").agg(F.collect_list(F.struct("shard", "is_earlier", "is_later")).alias("visits")))
+              .groupBy("id", "shard").agg(F.max("is_earlier").alias("is_earlier"), F.max("is_later").alias("is_later")))
+    parts = (visits.where("is_later").join(sizes, "id").groupBy("shard")
+             .agg(F.ceil((F.sum("size") + 1) / PART_BYTES).alias("parts")))
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    # An earlier document goes to every part of its shard, a later one to its own.
+    visits = (visits.join(parts, "shard").withColumn("own", own_part)
+              .withColumn("part", F.explode(F.when(F.col("is_earlier"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                                            .otherwise(F.array("own"))))
+              .groupBy("id").agg(F.collect_list(F.struct("shard", "part", "is_earlier", (F.col("is_later") & (F.col("part") == F.col("own")))
+                                                         .alias("is_later"))).alias("visits")))
     # Both joins take the texts by id alone, so that Spark moves them there once for both.
     placed = rows.where("id IS NOT NULL")
     ranges = (placed.join(visits, "id").select("id", "text_hash", "text", F.inline("visits"))
-              .groupBy("shard").applyInArrow(_locate, "id long, text_hash long, first long, end long"))
+              .groupBy("shard", "part").applyInArrow(_locate, "id long, text_hash long, first long, end long"))
     cuts = ranges.groupBy("id").agg(F.collect_set(F.struct("text_hash", "first", "end")).alias("ranges"))
     own = F.filter("ranges", lambda x: x["text_hash"] == F.col("text_hash")).alias("ranges")
     return (placed.join(cuts, "id", "left").select("id", "text", own)

@@ -93,7 +93,10 @@ def test_meeting_in_blocks_finds_the_same_links(documents, monkeypatch):
     assert {tuple(r) for r in near_join.join_similar(documents).select("id", "class_id", "n_links").collect()} == whole
 
 
-def test_repeated_passages(documents, empty):
+@pytest.mark.parametrize("bounds", [{}, {"PART_BYTES": 2000, "AUTOMATON_WINDOWS": 7, "SHARD_DOCUMENTS": 3, "ALPHABET": 5}])
+def test_repeated_passages(documents, empty, monkeypatch, bounds):
+    for name, value in bounds.items():
+        monkeypatch.setattr(repeated_phrases, name, value)
     first = {}
     for i, text, *_ in ROWS:
         w = VISIBLE.findall(text or "")
