@@ -11,6 +11,7 @@ import pytest
 
 from riskstream.llm import (decontamination, exact_dedup, language_id, license_scan, mixing, near_join,
                             repeated_phrases, sharding, token_counts, token_table)
+from riskstream.session import materialize
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 VISIBLE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,7 +113,7 @@ def test_repeated_passages(documents, empty, monkeypatch, bounds):
     assert repeated_phrases.remove_repeated(empty).count() == 0
 
 
-def test_contamination(spark, documents, empty):
+def test_contamination(spark, documents, empty, monkeypatch):
     items = [("a", " ".join(words(ROWS[5][1])[3:30])), ("b", "one"), ("c", None), ("d", "?"), ("b", "one")]
     table = spark.createDataFrame(items, "item_id string, text string")
     phrases = {tuple(w[k:k + 13]): name for name, t in items for w in [words(t)] if w for k in range(max(1, len(w) - 12))}
@@ -125,10 +126,15 @@ def test_contamination(spark, documents, empty):
                     hit.update(range(k, k + len(phrase)))
                     found.add(name)
         want[i] = (len(w), len(hit), sorted(found))
+    # One stored index answers every test set.
+    index = materialize(decontamination.build_index(documents), "test")
     for block in (1, 1_000_000):
-        decontamination.BLOCK_WORDS = block
-        got = decontamination.find_contamination(documents, table).collect()
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+        got = decontamination.search_index(index, table).collect()
         assert {r.id: (r.n_words, sum(x["last"] - x["first"] + 1 for x in r.hits), r["items"]) for r in got} == want
+        clean = decontamination.drop_contaminated(documents, table)
+        assert {r.doc_id for r in clean.collect()} == {i for i, (n, hit, _) in want.items() if not hit or 20 * hit < n}
+    assert {r.n_words for r in decontamination.search_index(index, table.where("false")).collect()} == {n for n, *_ in want.values()}
     clean = decontamination.drop_contaminated(documents, table)
     assert clean.columns == documents.columns
     assert {r.doc_id for r in clean.collect()} == {i for i, (n, hit, _) in want.items() if not hit or 20 * hit < n}
