@@ -17,6 +17,7 @@ earlier documents and a share of the later ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from riskstream.session import materialize
 
 WINDOW_WORDS = 13
 # Words are spelled with letters of this alphabet, which keeps the automaton's steps short.
-ALPHABET = 120
+ALPHABET = 250
 # Windows in one automaton (about 2 kB each).
 AUTOMATON_WINDOWS = 50_000
 # Windows compared by one task at a time (about 40 bytes each).
@@ -114,6 +115,11 @@ def _merge(table: pa.Table) -> pa.Table:
     return pa.table({"later": later, "earlier": earlier})
 
 
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which ascending values are among those listed, which ascend too."""
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
 def _automata(words: Words, at: np.ndarray, first: np.ndarray) -> Iterator[tuple[object, str, int]]:
     """Automata of the windows that begin at ``at``, each with the text to stream and its letters per word.
 
@@ -121,16 +127,17 @@ def _automata(words: Words, at: np.ndarray, first: np.ndarray) -> Iterator[tuple
     Words outside these windows are all spelled alike, with a letter of their own, so nothing matches across them.
     """
     import ahocorasick
+    distinct, word = np.unique(words.hashes, return_inverse=True)
     for low in range(0, len(at), AUTOMATON_WINDOWS):
         some, least = at[low:low + AUTOMATON_WINDOWS], first[low:low + AUTOMATON_WINDOWS]
-        known = np.unique(words.hashes[some[:, None] + np.arange(WINDOW_WORDS)])
-        place = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-        number = np.where(known[place] == words.hashes, place, -1)
+        used = np.zeros(len(distinct), bool)
+        used[word[some[:, None] + np.arange(WINDOW_WORDS)]] = True
+        number = np.cumsum(used) - 1
         letters = 1
-        while ALPHABET ** letters < len(known):
+        while ALPHABET ** letters <= number[-1]:
             letters += 1
-        spelled = np.stack([np.where(number < 0, 0, number // ALPHABET ** k % ALPHABET + 1) for k in range(letters)], axis=1)
-        text = spelled.astype(np.uint8).tobytes().decode("ascii")
+        spelling = np.stack([np.where(used, number // ALPHABET ** k % ALPHABET + 1, 0) for k in range(letters)], axis=1)
+        text = spelling.astype(np.uint8)[word].tobytes().decode("latin-1")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for start, value in zip((letters * some).tolist(), least.tolist()):
             automaton.add_word(text[start:start + letters * WINDOW_WORDS], value)
@@ -148,15 +155,17 @@ def _locate(table: pa.Table) -> pa.Table:
     held = np.flatnonzero(earlier[document[at]])
     held = held[np.lexsort((ids[document[at[held]]], hashes[held]))]
     held = held[np.append(True, hashes[held][1:] != hashes[held][:-1])] if len(held) else held
-    recurring = np.sort(held[np.isin(hashes[held], hashes[later[document[at]]])])
+    again = np.sort(hashes[later[document[at]]])
+    recurring = np.sort(held[_among(hashes[held], again)]) if len(again) else held[:0]
     starts = [np.zeros(0, np.int64)]
     for automaton, text, letters in _automata(words, at[recurring], ids[document[at[recurring]]]):
         for row in np.flatnonzero(later):
             first, end = words.first[row], words.first[row + 1]
-            found = np.fromiter((x for match in automaton.iter(text[letters * first:letters * end]) for x in match), np.int64).reshape(-1, 2)
+            found = np.fromiter(chain.from_iterable(automaton.iter(text[letters * first:letters * end])), np.int64).reshape(-1, 2)
             ends = found[(found[:, 1] < ids[row]) & (found[:, 0] % letters == letters - 1), 0]
             starts.append(first + ends // letters - WINDOW_WORDS + 1)
-    starts = np.unique(np.concatenate(starts))
+    starts = np.sort(np.concatenate(starts))
+    starts = starts[np.diff(starts, prepend=-1) > 0]
     # Windows that overlap or touch in one document make one range.
     opens = np.ones(len(starts), bool)
     opens[1:] = (np.diff(starts) > WINDOW_WORDS) | (document[starts[1:]] != document[starts[:-1]])
