@@ -8,6 +8,8 @@ decided in its own row: nothing is shuffled.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,24 @@ def _gate(rules: list[Rule]) -> str:
     # Words that are frequent in any text need the keyword's next word too.
     usual = {"in", "to", "mit", "isc", "license", "licensed", "cc", "the", "all", "do", "what", "under", "nor", "free", "this", "provided", "public", "open",
              "common", "permission", "server", "business", "advertising", "redistribution"}
-    words = sorted(first - usual)
-    longer = sorted({rule.keyword for rule in rules if rule.keyword.split()[0] in usual})
-    return "(?i)(?<![0-9a-z])(?:" + "|".join(words + [x.replace(" ", NOT_WORD) for x in longer]) + ")"
+    words = sorted((first - usual) | {rule.keyword for rule in rules if rule.keyword.split()[0] in usual})
+    # Most words of a text are left at their first letter.
+    letters = {letter: [x[1:].replace(" ", NOT_WORD) for x in own] for letter, own in groupby(words, key=lambda x: x[0])}
+    either = "|".join(f"{letter}(?:{'|'.join(own)})" for letter, own in letters.items())
+    starts = "".join(letters)
+    return f"(?<![0-9A-Za-z])(?=[{starts}{starts.upper()}])(?i:{either})"
+
+
+def _alone(rule: Column) -> Column:
+    """The rule's pattern between blanks."""
+    return F.concat(F.lit("(?<= )("), rule["pattern"], F.lit(")(?= )"))
 
 
 def _found(words: Column, rule: Column) -> Column:
     """The word ranges a rule matches, as structs that sort by start, then longest, then priority."""
-    marked = F.split(F.regexp_replace(words, F.concat(F.lit("(?<= )("), rule["pattern"], F.lit(")(?= )")),
-                                      F.lit(f"{OPEN}$1{CLOSE}")), " ")
-    places = F.transform(marked, lambda word, at: F.struct(word.alias("word"), (at - 1).alias("at")))
-    starts = F.transform(F.filter(places, lambda x: F.startswith(x["word"], F.lit(OPEN))), lambda x: x["at"])
-    ends = F.transform(F.filter(places, lambda x: F.endswith(x["word"], F.lit(CLOSE))), lambda x: x["at"])
+    marked = F.split(F.regexp_replace(words, _alone(rule), F.lit(f"{OPEN}$1{CLOSE}")), " ")
+    starts = F.array_compact(F.transform(marked, lambda word, at: F.when(F.startswith(word, F.lit(OPEN)), at - 1)))
+    ends = F.array_compact(F.transform(marked, lambda word, at: F.when(F.endswith(word, F.lit(CLOSE)), at - 1)))
     return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda x: F.struct(
         x["start"].alias("start"), (-x["end"]).alias("minus_end"), rule["priority"].alias("priority"),
         rule["label"].alias("label")))
@@ -47,8 +55,9 @@ def _matches(words: Column, rules: list[Rule]) -> Column:
     table = F.array(*(F.struct(F.lit(i).alias("priority"), F.lit(x.label).alias("label"),
                                F.lit(f" {x.keyword}").alias("keyword"), F.lit(x.pattern).alias("pattern"))
                       for i, x in enumerate(rules)))
-    return F.flatten(F.transform(F.filter(table, lambda rule: F.contains(words, rule["keyword"])),
-                                 lambda rule: _found(words, rule)))
+    # Places are looked up only for rules that match.
+    matching = F.filter(table, lambda rule: F.contains(words, rule["keyword"]) & F.regexp_like(words, _alone(rule)))
+    return F.flatten(F.transform(matching, lambda rule: _found(words, rule)))
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
