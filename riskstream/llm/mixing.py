@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.llm.ranks import rank_in_group
+from riskstream.llm.sharding import reading_order
 from riskstream.session import materialize
 
 BLOCK_ROWS = 8
@@ -110,7 +111,7 @@ def tempered_weights(documents: DataFrame, power: float = 0.5, source_column: st
 
 
 def interleave(documents: DataFrame, weights: dict[str | None, float] | None = None, source_column: str = "source",
-               id_column: str = "doc_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
+               id_column: str = "doc_id", block_rows: int = BLOCK_ROWS, stored: bool = False) -> DataFrame:
     """The documents with ``mix_block`` and ``mix_position``, by which they are to be read.
 
     All rows are kept.  In every prefix of blocks each unfinished source is
@@ -118,13 +119,18 @@ def interleave(documents: DataFrame, weights: dict[str | None, float] | None = N
     places.  Weights are relative; sources without one get the mean of the others
     (all equal by default), a null source is a source of its own (``None``), and weights must be positive.
     Within a source the order is pseudo-random.  Existing columns with the new names are replaced.
+    ``stored`` says that the documents are a written table: their places in its files
+    are their keys, and no copy of them is made.
     """
     new = ("mix_block", "mix_position")
-    rows = materialize(documents.select(
+    place = reading_order(documents) if stored else None
+    rows = documents.select(
         F.struct(*(documents[f"`{c}`"] for c in documents.columns if c not in new)).alias("_row"),
         F.when(F.col(source_column).isNull(), "").otherwise(F.concat(F.lit("="), F.col(source_column).cast("string")))
         .alias("_source"),
-        F.xxhash64(F.col(id_column), F.monotonically_increasing_id()).alias("_key")), "mix")
+        (F.xxhash64(F.col(id_column), F.monotonically_increasing_id()) if place is None else F.xxhash64(place)).alias("_key"))
+    if place is None:
+        rows = materialize(rows, "mix")
     # One row per source reaches the driver.
     blocks = {name: -(-n // block_rows) for name, n in rows.groupBy("_source").count().collect()}
     given = {"" if name is None else f"={name}": weight for name, weight in (weights or {}).items()}

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from riskstream.session import materialize
 
 
-def rank_in_group(rows: DataFrame, group: str, chunk: Column, order: list[Column], name: str) -> DataFrame:
+def rank_in_group(rows: DataFrame, group: str, chunk: Column, order: list[Column], name: str,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Add the rank (from 0) of each row in its group.
 
     ``chunk`` cuts a group into ascending parts of bounded size: rows are ordered
     by chunk, then by ``order``.  Only the parts are sorted; their sizes give each
     part its first rank, so a group that holds most of the table is still spread
     over many tasks.  The sizes join where the window has put the rows, so these
-    move once, however many groups there are.
+    move once, however many groups there are.  ``keys`` are the same rows with fewer
+    columns, where these are cheaper to count.
     """
-    rows = rows.withColumn("_chunk", chunk)
-    sizes = rows.groupBy(group, "_chunk").agg(F.count("*").alias("_size"))
+    sizes = (rows if keys is None else keys).withColumn("_chunk", chunk).groupBy(group, "_chunk").agg(F.count("*").alias("_size"))
     earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select(group, "_chunk", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     inside = F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(*order)) - 1
-    return (rows.withColumn("_inside", inside).join(before, [group, "_chunk"])
+    return (rows.withColumn("_chunk", chunk).withColumn("_inside", inside).join(before, [group, "_chunk"])
             .withColumn(name, F.col("_before") + F.col("_inside")).drop("_chunk", "_inside", "_before"))
 
 

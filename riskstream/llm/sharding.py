@@ -76,12 +76,13 @@ def reading_order(documents: DataFrame) -> Column | None:
     """
     if not documents.inputFiles():
         return None
-    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
-    return F.shiftleft(F.coalesce(part.try_cast("long"), F.lit(0)), 32) + F.col("_metadata.row_index")
+    place = documents.metadataColumn("_metadata")
+    part = F.regexp_extract(place["file_name"], r"part-(\d+)", 1)
+    return F.shiftleft(F.coalesce(part.try_cast("long"), F.lit(0)), 32) + place["row_index"]
 
 
 def shard_by_bytes(documents: DataFrame, shards: int, size: Column | None = None, order: Column | None = None,
-                   tolerance: float = 0.002) -> DataFrame:
+                   tolerance: float = 0.002, stored: bool = False) -> DataFrame:
     """The documents with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     Shards differ from the mean size by about ``tolerance`` of it, or by one
@@ -89,15 +90,22 @@ def shard_by_bytes(documents: DataFrame, shards: int, size: Column | None = None
     keep: the first rows go to shard 0 and slots ascend with it; equal values
     stay in one shard.  Without it rows are spread evenly.  ``size`` is the bytes a
     row counts for, by default those of ``text`` (none if null) and 16 more.  Columns already named shard or slot are replaced.
+    ``stored`` says that the documents are a written table with an ``order`` that is the same at
+    every read: then only their keys and sizes are copied, and whole rows move once.
     """
     row = F.monotonically_increasing_id()
-    # Written once, so that every count and the exchange see the same keys.
-    rows = materialize(documents.select(
+    rows = documents.select(
         F.struct(*(documents[f"`{c}`"] for c in documents.columns if c not in ("shard", "slot"))).alias("_row"),
         (F.shiftrightunsigned(F.xxhash64(row), 2) if order is None else order).alias("_key"),
-        (row_bytes() if size is None else size).alias("_size")), "shards")
-    bits = max(int(rows.agg(F.max("_key")).first()[0] or 0).bit_length(), 1)
-    cuts = find_cuts(rows, shards, bits, tolerance)
-    placed = rows.withColumn("shard", _shard_of(F.col("_key"), cuts).cast("int"))
-    ranked = rank_in_group(placed, "shard", F.shiftright("_key", max(bits - SLOT_BITS, 0)), [F.col("_key")], "slot")
+        (row_bytes() if size is None else size).alias("_size"))
+    # Written once, so that every count and the exchange see the same keys.
+    if not stored or order is None:
+        rows = materialize(rows, "shards")
+        keys = rows.select("_key", "_size")
+    else:
+        keys = materialize(rows.select("_key", "_size"), "shards")
+    bits = max(int(keys.agg(F.max("_key")).first()[0] or 0).bit_length(), 1)
+    shard = _shard_of(F.col("_key"), find_cuts(keys, shards, bits, tolerance)).cast("int")
+    ranked = rank_in_group(rows.withColumn("shard", shard), "shard", F.shiftright("_key", max(bits - SLOT_BITS, 0)),
+                           [F.col("_key")], "slot", keys=keys.withColumn("shard", shard))
     return ranked.select("_row.*", "shard", "slot")

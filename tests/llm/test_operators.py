@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskstream.llm import (decontamination, exact_dedup, language_id, license_scan, mixing, near_join,
                             repeated_phrases, sharding, token_counts, token_table)
@@ -172,6 +173,22 @@ def test_shards_and_mix(documents, empty):
     assert mixing.interleave(empty).count() == 0
 
 
+def test_a_written_table_is_mixed_and_sharded_without_a_copy(spark, documents, tmp_path):
+    documents.withColumn("_metadata", F.lit("own")).repartition(3).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    mixed = mixing.interleave(stored, {"s0": 3.0, "s1": 1.0, "s2": 1.0}, stored=True)
+    mixed.orderBy("mix_position").write.parquet(f"{tmp_path}/mixed")
+    places = {r.doc_id: r.mix_position for r in spark.read.parquet(f"{tmp_path}/mixed").collect()}
+    assert sorted(places) == [i for i, *_ in ROWS] and len(set(places.values())) == len(ROWS)
+    written = spark.read.parquet(f"{tmp_path}/mixed")
+    got = sharding.shard_by_bytes(written, 4, order=sharding.reading_order(written), stored=True).collect()
+    got.sort(key=lambda r: (r["shard"], r.slot))
+    assert [r.doc_id for r in got] == sorted(places, key=places.get) and {r["_metadata"] for r in got} == {"own"}
+    for shard in range(4):
+        slots = [r.slot for r in got if r["shard"] == shard]
+        assert slots == list(range(len(slots)))
+
+
 def test_weights_follow_tempered_sizes(spark):
     rows = [("a", "x" * 9999), ("b", "x" * 99), ("b", None), (None, None)]
     weights = mixing.tempered_weights(spark.createDataFrame(rows, "source string, text string"))
