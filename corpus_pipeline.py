@@ -37,12 +37,12 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, table_dir: str
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
     """The same documents, written in an order that gives every source its tempered weight as long as it lasts."""
-    return interleave(documents, tempered_weights(documents)).orderBy("mix_position").select(documents.columns)
+    return interleave(documents, tempered_weights(documents), stored=True).orderBy("mix_position").select(documents.columns)
 
 
 def training_shards(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
     """Shards of equal bytes that follow the order of the mix, so each has its shares too."""
-    return shard_by_bytes(documents, SHARDS, order=reading_order(documents))
+    return shard_by_bytes(documents, SHARDS, order=reading_order(documents), stored=True)
 
 
 STAGES = [
