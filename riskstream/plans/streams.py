@@ -160,7 +160,7 @@ def _land(rows: DataFrame, base_dir: str, name: str) -> DataFrame:
     return stream_table(rows.sparkSession, base_dir, name)
 
 
-def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str, periods: int = 4) -> DataFrame:
+def fraud_alert_stream_live_catalog(spark: SparkSession, base_dir: str, periods: int = 2) -> DataFrame:
     """The alert table when catalog edits stream into the product table between the payments.
 
     Payments and edits are replayed period by period, the edits of a period first.
