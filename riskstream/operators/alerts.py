@@ -17,6 +17,9 @@ from riskstream.functions.text import parse_bigint_text
 # would be a five-sigma event.
 APPROX_DISTINCT_RSD = 0.01
 
+# Sketches of 2 ** 14 registers: 0.8% relative error, 16 KB at most.
+SKETCH_BITS = 14
+
 
 def parse_alert_lines(alert_log: DataFrame) -> DataFrame:
     """Typed alerts: list_pos, alert_time (text), user_id (text), click_count (bigint)."""
@@ -97,3 +100,23 @@ def alert_reason_counts(stored_alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("alert_date", "fraud_reason").agg(
         F.sum("n").cast("bigint").alias("alerts"), F.count("user_id").alias("users"))
+
+
+def daily_reach(stored_alerts: DataFrame) -> DataFrame:
+    """Stored payment alerts per UTC day, with a sketch of the alerted users that can be merged with those of other days."""
+    # An empty text would not count, so every id gets a first character.
+    user = F.concat(F.lit("="), "user_id")
+    return (stored_alerts.where(F.col("alert_timestamp").isNotNull()).groupBy(F.to_date("alert_timestamp").alias("alert_date"))
+            .agg(F.count(F.lit(1)).alias("alerts"), F.hll_sketch_agg(user, SKETCH_BITS).alias("users")))
+
+
+def reach_of_ranges(days: DataFrame, lengths: list[int]) -> DataFrame:
+    """Alerts and estimated distinct users in the ``days`` days up to each day with an alert.
+
+    Only the sketches are read, one per day, so a long range costs as little as a short one.
+    """
+    ends = days.select(F.col("alert_date").alias("last_day"))
+    counted = days.select("alerts", "users", "alert_date", F.explode(F.array(*map(F.lit, lengths))).alias("days"))
+    inside = counted.withColumn("last_day", F.explode(F.sequence("alert_date", F.date_add("alert_date", F.col("days") - 1))))
+    return (inside.join(ends, "last_day", "left_semi").groupBy("last_day", "days")
+            .agg(F.sum("alerts").alias("alerts"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate")))

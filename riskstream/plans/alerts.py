@@ -62,6 +62,18 @@ def alert_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alert_ops.alert_reason_counts(tables.read_alert_archive(spark, base_dir))
 
 
+def alert_reach_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """How many different users had payment alerts in the day, week and four weeks up to each day.
+
+    The days' sketches are published as a new version of ``target`` (a fresh folder below the
+    checkpoint root when not given); ``reach_of_ranges`` answers any other range from
+    them, without the alerts.
+    """
+    prepare(spark)
+    days = alert_ops.daily_reach(tables.read_alert_archive(spark, base_dir))
+    return alert_ops.reach_of_ranges(sinks.publish_table(days, target or run_folder(spark, "alert_reach")), [1, 7, 28])
+
+
 def alert_feature_rows(spark: SparkSession, base_dir: str,
                        run_time: datetime | None = None) -> DataFrame:
     """Feature rows from stored payment alerts, all stamped with the run time.

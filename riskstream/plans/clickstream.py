@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.operators import clicks as click_ops
-from riskstream.operators import quality
+from riskstream.operators import quality, shifts
 from riskstream.plans.common import DECODED_CLICKS_SQL, clicks, prepare, with_ctes
 from riskstream.session import run_folder
 from riskstream.sources import messages, sinks, tables
 
+EPOCH = datetime.fromtimestamp(0, timezone.utc)
+
 
 def parse_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed clicks, one per distinct message, strings as sent, with event time."""
@@ -111,6 +115,15 @@ def late_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_ops.late_clicks(clicks(spark, base_dir))
 
 
+def activity_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who suddenly click in far more or far fewer hours than before, and from when: accounts to check for a takeover."""
+    prepare(spark)
+    # One row reaches the driver: the period that the landed topic covers.
+    start, end = tables.read_click_messages(spark, base_dir).agg(F.min("broker_ts"), F.max("broker_ts")).first()
+    nothing = start is None
+    return shifts.activity_shifts(clicks(spark, base_dir), EPOCH if nothing else start, EPOCH if nothing else end)
+
+
 def click_quality_report(spark: SparkSession, base_dir: str,
                          target: str | None = None) -> DataFrame:
     """The three clickstream rules over the valid clicks, plus the overall verdict.
@@ -202,3 +215,28 @@ SELECT 'user_id_not_null' AS rule, 'user_id' AS "column", n AS element_count,
 UNION ALL SELECT 'action_in_set', 'action', n, other_actions, other_actions = 0 FROM counts
 UNION ALL SELECT 'columns_match_ordered', NULL, NULL, NULL, true FROM counts
 UNION ALL SELECT 'overall', NULL, NULL, NULL, null_users = 0 AND other_actions = 0 FROM counts"""
+
+ACTIVITY_SHIFT_JOB_SQL = with_ctes(DECODED_CLICKS_SQL) + """,
+period AS (SELECT min(epoch_us(broker_ts)) // 3600000000 AS first, max(epoch_us(broker_ts)) // 3600000000 AS last FROM click_messages),
+active AS (
+    SELECT DISTINCT user_id, epoch_us(broker_ts) // 3600000000 - first AS hour, last - first + 1 AS hours
+    FROM valid_clicks, period WHERE user_id IS NOT NULL
+),
+-- Every hour of the period is tried as a cut.
+cuts AS (
+    SELECT user_id, cut, hours - cut AS rest, count(*) FILTER (hour < cut) AS a, count(*) FILTER (hour >= cut) AS b, hours
+    FROM active, (SELECT unnest(range(1, last - first + 1)) AS cut FROM period) GROUP BY ALL
+),
+parts AS (
+    SELECT *, unnest([a, cut - a, b, rest - b, a + b, hours - a - b]) AS n, unnest([cut, cut, rest, rest, hours, hours]) AS whole,
+        unnest([1, 1, 1, 1, -1, -1]) AS sign
+    FROM cuts
+),
+gains AS (
+    SELECT user_id, cut, rest, a, b, round(sum(CASE WHEN n > 0 THEN sign * n * ln(n / whole) ELSE 0 END), 6) AS evidence
+    FROM parts GROUP BY user_id, cut, rest, a, b
+)
+SELECT user_id, make_timestamp((cut + first) * 3600000000) AS shift_at, a AS active_before, cut AS hours_before,
+    b AS active_after, rest AS hours_after, evidence
+FROM gains, period WHERE evidence >= 10
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY evidence DESC, cut) = 1"""

@@ -1,7 +1,10 @@
 """Bot-alert list parsing, per-user counts, top suspects and the headline figures."""
 
+import datetime as dt
+
 from riskstream.operators import alerts as alert_ops
 from riskstream.plans import alerts
+from riskstream.sources.tables import SCHEMAS
 
 LOG = "list_pos bigint, line string"
 
@@ -54,3 +57,21 @@ def test_report_job_writes_the_listing_beside_the_figures(spark, scratch):
     listing = spark.read.parquet(f"{scratch}/report/listing").orderBy("list_pos")
     assert [(r.list_pos, r.time, r.user_id, r.clicks) for r in listing.collect()] == [
         (1, "08:00", "a", 11), (3, "2026-05-04 08:00:10", "b", 12), (4, "08:01", "a", 13)]
+
+
+def test_distinct_users_of_day_ranges_come_from_the_stored_sketches(spark, scratch):
+    """Alerts made up for the test: user n has one on day n % 30, some on the next day too; one user is empty, one null."""
+    first = dt.datetime(2026, 4, 1, 12)
+    rows = [(f"u{n}", first + dt.timedelta(days=n % 30 + again)) for n in range(3000) for again in range(1 + n % 2)]
+    rows += [("", first), (None, first), ("u1", None), ("late", first + dt.timedelta(days=90))]
+    spark.createDataFrame([(str(i), user, 6000.0, "lamp", 0.1, "MONTANT_EXTREME", at) for i, (user, at) in enumerate(rows)],
+                          SCHEMAS["alert_archive"]).write.parquet(f"{scratch}/alert_archive.parquet")
+    for _ in range(2):
+        got = {(r.last_day, r.days): (r.alerts, r.users_estimate) for r in
+               alerts.alert_reach_job(spark, scratch, f"{scratch}/reach").collect()}
+    last_days = {at.date() for _, at in rows if at}
+    assert set(got) == {(day, days) for day in last_days for days in (1, 7, 28)}
+    for (day, days), (count, estimate) in got.items():
+        inside = [user for user, at in rows if at and 0 <= (day - at.date()).days < days]
+        exact = len(set(inside) - {None})
+        assert count == len(inside) and abs(estimate - exact) <= 0.05 * exact

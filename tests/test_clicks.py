@@ -3,6 +3,7 @@
 import datetime as dt
 
 from riskstream.operators import clicks as click_ops
+from riskstream.operators import shifts
 
 SCHEMA = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, user_id string, action string, row_time timestamp"
 
@@ -105,3 +106,15 @@ def test_bot_windows_skewed_user(spark):
            for r in click_ops.click_window_counts(clicks_df(spark, rows)).collect()}
     assert got[("hot", _at(0))] == 600 and got[("cold", _at(0))] == 1
     assert sum(v for (u, _), v in got.items() if u == "hot") == 3000
+
+
+def test_a_new_habit_is_found_where_it_begins(spark):
+    """Made-up clicks of 240 hours: one account wakes up, one falls silent, one is steady and one has a single burst."""
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    hours = {"wakes": range(180, 240, 2), "silent": range(0, 90), "steady": range(0, 240, 5), "burst": [100] * 40, None: range(200, 240)}
+    rows = [(user, start + dt.timedelta(hours=h, minutes=n % 60)) for user, own in hours.items() for n, h in enumerate(own)]
+    clicks = spark.createDataFrame(rows, "user_id string, broker_ts timestamp")
+    found = shifts.activity_shifts(clicks, start, start + dt.timedelta(hours=239, minutes=59))
+    got = {r.user_id: (r.hours_before, r.active_before, r.hours_after, r.active_after) for r in found.collect()}
+    assert got == {"wakes": (180, 0, 60, 30), "silent": (90, 90, 150, 0)}
+    assert shifts.activity_shifts(clicks.limit(0), start, start).collect() == []

@@ -39,6 +39,7 @@ JOBS = {
     "alerts_per_user": (alerts.alerts_per_user, alerts.ALERTS_PER_USER_SQL),
     "top_suspects": (alerts.top_suspects, alerts.TOP_SUSPECTS_SQL),
     "alert_report_job": (alerts.alert_report_job, alerts.ALERT_REPORT_JOB_SQL),
+    "activity_shift_job": (clickstream.activity_shift_job, clickstream.ACTIVITY_SHIFT_JOB_SQL),
     "alert_reason_counts": (alerts.alert_reason_counts, alerts.ALERT_REASON_COUNTS_SQL),
     "feature_materialize": (features.feature_materialize, features.FEATURE_MATERIALIZE_SQL),
     "feature_materialize_incremental": (features.feature_materialize_incremental,
