@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,16 @@ def click_window_counts(clicks: DataFrame, window_seconds: int = WINDOW_SECONDS)
                     F.col("window.end").alias("window_end"), "click_count"))
 
 
+def clicks_by_window(clicks: DataFrame, *keys: Column, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Clicks of known users per user, window number and ``keys``: all (``n``) and those with an action (``click_count``).
+
+    Clicks without a time are kept, in a window null.
+    """
+    window = F.floor(F.unix_micros("row_time") / (window_seconds * 1_000_000))
+    return (clicks.where(F.col("user_id").isNotNull()).groupBy("user_id", window.alias("window"), *keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.count("action").alias("click_count")))
+
+
 def bot_windows(clicks: DataFrame, window_seconds: int = WINDOW_SECONDS,
                 max_clicks: int = MAX_CLICKS) -> DataFrame:
     """User windows with more than ``max_clicks`` counted clicks (exactly ``max_clicks`` is not a bot)."""

@@ -16,19 +16,21 @@ TOLERANCE = 0.002
 def spread_risk(users: DataFrame, uses: DataFrame) -> DataFrame:
     """``user_id, is_bot, risk`` for every user.
 
-    ``users`` has ``user_id, is_bot``, and ``uses`` one row per message, ``user_id, link``.
+    ``users`` has ``user_id, is_bot``, and ``uses`` has one row per message, ``user_id, link``, or
+    messages that are counted already: ``n`` in a row.
     Bots have risk 1.  A link's risk is the mean of its users' risks over all messages
     with the link; another user's risk is half the mean of its links' risks over its
     messages, and 0 without links.
 
-    Messages are first counted per user and link.  What bots contribute to a link never
+    Messages are first added up per user and link.  What bots contribute to a link never
     changes and is summed once; then risk passes between links and other users in
     rounds.  A round halves what is still missing, so few are needed however
     large the graph is; each is written and its lineage cut.
     """
     users = materialize(users, "suspicion")
+    messages = F.sum("n") if "n" in uses.columns else F.count(F.lit(1))
     counted = (uses.where(F.col("user_id").isNotNull() & F.col("link").isNotNull())
-               .groupBy("user_id", "link").agg(F.count(F.lit(1)).cast("double").alias("n")))
+               .groupBy("user_id", "link").agg(messages.cast("double").alias("n")))
     edges = materialize(counted.join(users, "user_id"), "suspicion")
     links = materialize(edges.groupBy("link").agg(
         F.sum("n").alias("all"), F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0.0)).alias("bots")), "suspicion")

@@ -45,13 +45,17 @@ def bot_rings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suspect_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How suspicious each user is: bots, and whoever shares addresses or products with them."""
-    clicked, paid = clicks(spark, base_dir), payments(spark, base_dir)
-    bots = click_ops.bot_windows(clicked).select("user_id").distinct().withColumn("is_bot", F.lit(True))
     address = F.when(F.col("ip_address") != "", F.concat(F.lit("address "), "ip_address"))
     product = F.concat(F.lit("product "), F.col("product_id").cast("string"))
-    # Counted by user and link, so that the messages are decoded once.
-    uses = materialize(clicked.select("user_id", address.alias("link")).unionByName(paid.select("user_id", product.alias("link")))
-                       .where(F.col("user_id").isNotNull()), "suspect_links")
+    # Both the bots and the links come from these counts, so each message is decoded once.
+    clicked = click_ops.clicks_by_window(clicks(spark, base_dir), address.alias("link"))
+    paid = (payments(spark, base_dir).where(F.col("user_id").isNotNull())
+            .groupBy("user_id", product.alias("link")).agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(clicked.unionByName(paid, allowMissingColumns=True), "suspect_links")
+    bots = (counts.where(F.col("window").isNotNull()).groupBy("user_id", "window")
+            .agg(F.sum("click_count").alias("click_count")).where(F.col("click_count") > click_ops.MAX_CLICKS)
+            .select("user_id").distinct().withColumn("is_bot", F.lit(True)))
+    uses = counts.select("user_id", "link", "n")
     users = (uses.select("user_id").distinct().join(bots, "user_id", "left")
              .select("user_id", F.coalesce("is_bot", F.lit(False)).alias("is_bot")))
     return suspicion.spread_risk(users, uses)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from riskstream.operators.bot_model import label_payments
@@ -28,6 +29,24 @@ def test_rings_follow_chains_of_shared_addresses(spark):
     assert rings == {**{f"bot{n}": ("bot0", 9) for n in range(9)}, "alone": ("alone", 1), "other": ("other", 1)}
 
 
+def test_risk_reads_each_click_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = burst("bot", ["ip1"]) + burst("friend", ["ip1", None], clicks=10) + [("idle", None, "", None, T0), (None, T0, "ip1", "click", T0)]
+    clicks = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), CLICKS)
+    monkeypatch.setattr(suspects, "clicks", lambda *_: clicks)
+    monkeypatch.setattr(suspects, "payments", lambda *_: spark.createDataFrame([], "user_id string, product_id int"))
+    found = {r.user_id: (r.is_bot, r.risk) for r in suspects.suspect_risk_job(spark, "").collect()}
+    assert read.value == len(rows)
+    # The friend shares ip1: r = (12 + 5 r) / 17 / 2.
+    assert found["bot"] == (True, 1.0) and found["idle"] == (False, 0.0)
+    assert found["friend"] == (False, pytest.approx(12 / 29, rel=0.01)) and len(found) == 3
+
+
 def test_no_bots_no_rings(spark):
     assert bot_rings(spark.createDataFrame([], CLICKS)).isEmpty()
 
