@@ -83,6 +83,7 @@ def bot_payment_model_job(spark: SparkSession, base_dir: str, cut: datetime = MO
     else:
         model = sinks.version_path(f"{target}/model")
         bot_model.train_bot_model(past).write().save(model)
+        sinks.mark_complete(spark, model)
         # As stored, the model does not carry its training summary to the executors.
         scored = bot_model.score_payments(new, PipelineModel.load(model))
     scored = scored.select("kafka_partition", "kafka_offset", "transaction_id", "is_bot", "score")

@@ -76,6 +76,12 @@ def publish_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Mark a version that consists of several folders, such as a model, as Spark marks the tables it has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
 def current_version(spark: SparkSession, table: str) -> str:
     """The folder of the newest complete version of ``table``: Spark marks a finished write with ``_SUCCESS``."""
     versions = sorted((x for x in child_names(spark, table) if x.startswith("version=")), reverse=True)
