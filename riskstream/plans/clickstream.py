@@ -119,7 +119,7 @@ def activity_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who suddenly click in far more or far fewer hours than before, and from when: accounts to check for a takeover."""
     prepare(spark)
     # One row reaches the driver: the period that the landed topic covers.
-    start, end = tables.read_click_messages(spark, base_dir).agg(F.min("broker_ts"), F.max("broker_ts")).first()
+    start, end = tables.read_table(spark, base_dir, "click_messages").agg(F.min("broker_ts"), F.max("broker_ts")).first()
     nothing = start is None
     return shifts.activity_shifts(clicks(spark, base_dir), EPOCH if nothing else start, EPOCH if nothing else end)
 

@@ -8,6 +8,8 @@ only materialises the columns a plan asks for.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,8 +110,23 @@ def spread_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.repartition(cores, *(keys or MESSAGE_KEY))
 
 
+# Finding the copies of a message sorts the messages of a task, at some 300 bytes each.
+MESSAGES_PER_TASK = 500_000
+
+
+def by_message(df: DataFrame, per_task: int = MESSAGES_PER_TASK) -> DataFrame:
+    """Deal messages by their key over so many tasks that each gets about ``per_task``, whatever the topic's size.
+
+    Landed files are compressed well, so one input split can hold millions of
+    messages.  Copies of a message meet in one task, so removing them needs no
+    further shuffle.  Counting reads no column.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / per_task))
+    return df.repartition(tasks, *MESSAGE_KEY)
+
+
 def read_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, base_dir, "click_messages"))
+    return by_message(read_table(spark, base_dir, "click_messages"))
 
 
 def read_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Size-checked broadcast and scan spreading."""
 
+from pyspark.sql import functions as F
+
 from riskstream.operators.broadcast import broadcast_if_small
-from riskstream.sources.tables import spread_scan
+from riskstream.sources.tables import by_message, spread_scan
 
 
 def _plan(df):
@@ -28,6 +30,16 @@ def test_spread_only_when_the_scan_has_fewer_splits_than_cores(spark):
     assert spread_scan(many) is many
 
 
+def test_a_task_gets_no_more_messages_when_the_topic_grows(spark):
+    for size in (1_000, 20_000):
+        topic = spark.range(0, size, numPartitions=8).selectExpr("0 AS kafka_partition", "id AS kafka_offset")
+        dealt = by_message(topic.unionByName(topic), per_task=500)
+        assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_000
+        # Copies are found where they are.
+        assert str(dealt.dropDuplicates()._jdf.queryExecution().executedPlan()).count("Exchange") == 1
+        assert dealt.dropDuplicates().count() == size
+
+
 def test_copies_are_removed_with_their_block(spark):
     import os
 
