@@ -11,7 +11,9 @@ ignored.  Invalid messages get a reason:
 Each payload is parsed once, inside the JVM, with ``from_json`` into a struct
 whose fields are ``VARIANT``: a variant keeps the JSON type of the value, so a
 string ``"7"`` and a number ``7`` stay distinguishable, and Spark's JSON reader
-accepts the bare ``NaN`` that payment producers write.  No Python runs per row.
+accepts the bare ``NaN`` that payment producers write.  Where only strings are
+declared, most payloads are flat objects of plain strings; these are recognised
+by their text and read as strings, which takes half the time.  No Python runs per row.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ BAD_TYPE = "bad_type"
 
 _CORRUPT = "_corrupt_record"
 _PARSED = "_parsed"
+_PLAIN = "_plain"
+_STRINGS = "_strings"
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -85,17 +89,20 @@ def _typed_value(value: Column, declared: str) -> tuple[Column, Column]:
 
 _STRICT = {"allowSingleQuotes": "false"}
 
+# A whole payload that is a JSON object of up to 30 strings and nulls, without escapes.
+_PLAIN_STRINGS = (r'^\{(?:"[^"\\\x00-\x1F]{0,200}+": ?+(?:"[^"\\\x00-\x1F]*+"|null)(?:, ?+(?=")|(?=\}))){1,30}+\}\z')
+
 
 def _nothing_follows(payload: Column) -> Column:
     """Whether a payload that begins with a JSON object ends with it.
 
-    The parser stops after the first object.  Without inner braces nothing can
-    follow; other payloads are parsed again, once as the first of two array elements
+    The parser stops after the first object.  Nothing can follow when the first closing
+    brace ends the payload; other payloads are parsed again, once as the first of two array elements
     and once as the first of two object members.  Text after the object would have
     to begin like another array element or end the array to pass the first test,
     and like another member to pass the second, so none passes both.
     """
-    plain = payload.rlike(r"^\s*\{[^{}]*\}\s*$")
+    plain = F.instr(payload, "}") == F.length(payload)
     element = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<variant>", _STRICT)
     member = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit(',"end":0}')), f"v variant, end int, {_CORRUPT} string",
                          {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
@@ -114,14 +121,20 @@ def decode_messages(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     """
     parsed = F.from_json(F.col("payload"), _payload_struct(fields),
                          {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = messages.select(*messages.columns, parsed.alias(_PARSED))
-    is_object = (F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
-                 & _nothing_follows(F.col("payload")))
+    only_strings = set(fields.values()) == {"string"}
+    plain = F.coalesce(F.col("payload").rlike(_PLAIN_STRINGS), F.lit(False)) if only_strings else F.lit(False)
+    strings = F.from_json(F.col("payload"), ", ".join(f"`{name}` string" for name in fields))
+    df = (messages.select(*messages.columns, plain.alias(_PLAIN))
+          .select(*messages.columns, _PLAIN, F.when(F.col(_PLAIN), strings).alias(_STRINGS),
+                  F.when(~F.col(_PLAIN), parsed).alias(_PARSED)))
+    is_object = F.col(_PLAIN) | (F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+                                 & _nothing_follows(F.col("payload")))
     cols = [F.col(c) for c in messages.columns] + [is_object.alias("is_object")]
     ok_cols = []
     for name, declared in fields.items():
         conforms, typed = _typed_value(F.col(f"{_PARSED}.{name}"), declared)
-        cols.append(F.when(is_object, typed).alias(name))
+        conforms = F.col(_PLAIN) | conforms
+        cols.append(F.when(F.col(_PLAIN), F.col(f"{_STRINGS}.{name}").cast(declared)).when(is_object, typed).alias(name))
         cols.append(F.when(is_object, conforms).alias(f"ok_{name}"))
         ok_cols.append(conforms)
     all_ok = ok_cols[0]

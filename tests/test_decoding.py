@@ -125,3 +125,16 @@ def test_only_one_strict_json_object_is_valid(spark):
     }
     decoded = messages.decode_messages(_messages(spark, list(cases)), messages.CLICK_FIELDS)
     assert {r.payload: r.reason is None for r in decoded.collect()} == cases
+
+
+def test_plain_payloads_decode_like_all_others(spark, monkeypatch):
+    # Made-up payloads on both sides of what counts as plain.
+    bodies = ['"user_id": "a"', '"user_id":"a","action":null', '"user_id": "a", "user_id": "b"', '"user_id": "a", "user_id": null',
+              '"user_id": "a",', '"user_id": "a\\tb"', '"user_id": "a\tb"', '"user_id": 7', '"user_id": "7"', '"user_id" : "a"', '"user_id": "a" "action": "b"',
+              '"other": "{}", "action": "é}"', '"user_id": "a"}, {"action": "b"', '"timestamp": "2031-02-11 21:05:00"', "", '"user_id": nul',
+              ", ".join(f'"k{n}": "v"' for n in range(40)), f'"{"k" * 60_000}": "v"']
+    payloads = [text for body in bodies for text in (f"{{{body}}}", f"{{{body}}}\n", f"{{{body}}} x", f" {{{body}}}", f"{{{body}")] + [None]
+    rows = spark.createDataFrame([(0, n, None, text) for n, text in enumerate(payloads)], MESSAGE_SCHEMA)
+    fast = messages.decode_messages(rows, messages.CLICK_FIELDS).collect()
+    monkeypatch.setattr(messages, "_PLAIN_STRINGS", "(?!)")
+    assert fast == messages.decode_messages(rows, messages.CLICK_FIELDS).collect()
