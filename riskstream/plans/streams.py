@@ -73,7 +73,7 @@ def burst_payment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "burst_payments")
     _finish(activity.start_burst_payments(
         stream_table(spark, base_dir, "payment_messages", FILES_PER_BATCH), stream_table(spark, base_dir, "click_messages", FILES_PER_BATCH),
-        f"{folder}/caught", f"{folder}/checkpoint", partitions=_state_partitions(spark)))
+        f"{folder}/caught", f"{folder}/checkpoint"))
     return activity.read_burst_payments(spark, f"{folder}/caught")
 
 

@@ -1,8 +1,8 @@
 """Streams that read clicks and payments together: payments during click bursts, and visits.
 
-Only messages that reach the broker within TIMELY of their own time take part, so a
-watermark of twice that never drops one, however the topics are cut into
-micro-batches and whichever runs ahead.
+Only messages that reach the broker within TIMELY of their own time take part.  For visits, a
+watermark of twice that then drops none of a topic that arrives in the broker's order.  Payments
+during bursts are found whatever the order, as every message that takes part is stored.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from riskstream.functions.text import millis_to_timestamp, parse_event_time
 from riskstream.operators.clicks import MAX_CLICKS
 from riskstream.sources.messages import CLICK_FIELDS, MESSAGE_KEY, PAYMENT_FIELDS, decode_messages
 from riskstream.streaming import tables as delta
-from riskstream.streaming.schemas import BURST_PAYMENT_SCHEMA, VISIT_PART_SCHEMA
+from riskstream.streaming.schemas import ARRIVAL_SCHEMA, BURST_PAYMENT_SCHEMA, VISIT_PART_SCHEMA
 
 TIMELY_SECONDS = 600
 WATERMARK = "20 minutes"
@@ -48,44 +48,89 @@ def timely_payments(messages: DataFrame) -> DataFrame:
         *MESSAGE_KEY, "transaction_id", "user_id", "product_id", "amount", _TIME)
 
 
-def start_burst_payments(payments: DataFrame, clicks: DataFrame, caught: str, checkpoint: str, trigger: dict | None = None,
-                         partitions: int | None = None) -> StreamingQuery:
+def _arrivals(decoded: DataFrame, time: Column, is_click: bool) -> DataFrame:
+    """Decoded messages of either topic in one layout, with what tells whether they take part."""
+    paid = [F.lit(None).cast(ARRIVAL_SCHEMA[x].dataType).alias(x) if is_click else F.col(x) for x in ("transaction_id", "product_id", "amount")]
+    counts = F.col("reason").isNull() & (F.col("action").isNotNull() if is_click else F.lit(True))
+    return decoded.select(*MESSAGE_KEY, "user_id", *paid, time.alias(_TIME), F.lit(is_click).alias("is_click"), "broker_ts", counts.alias("counts"))
+
+
+def start_burst_payments(payments: DataFrame, clicks: DataFrame, caught: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Join each payment with its user's clicks of the ten seconds up to it, as both streams run.
 
-    A pair is found as soon as both sides have arrived.  Each micro-batch adds
-    its numbers of pairs to the table, so a payment is caught in the batch that brings its
-    eleventh click.  Besides the user, the sides meet on ten-second slots, which spreads a busy user.
+    Each micro-batch stores its messages, however old they are, and adds the payments that
+    it completes to the table.  Only stored messages near its own times are read for that.
     """
-    slot = F.floor(F.unix_micros(_TIME) / (BURST_SECONDS * 1_000_000))
-    made = timely_clicks(clicks).where(F.col("action").isNotNull()).select(
-        F.col("user_id").alias("clicker"), F.col(_TIME).alias("click_time"), slot.alias("click_slot"))
-    paid = timely_payments(payments).withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    pairs = paid.join(made, (F.col("user_id") == F.col("clicker")) & (F.col("slot") == F.col("click_slot"))
-                      & (F.col("click_time") > F.col(_TIME) - F.expr(f"INTERVAL {BURST_SECONDS} SECONDS"))
-                      & (F.col("click_time") <= F.col(_TIME)))
+    spark = payments.sparkSession
+    rows = (_arrivals(decode_messages(payments, PAYMENT_FIELDS), millis_to_timestamp("timestamp"), False)
+            .unionByName(_arrivals(decode_messages(clicks, CLICK_FIELDS), parse_event_time("timestamp"), True)))
+    near = F.abs(F.unix_micros("broker_ts") - F.unix_micros(_TIME)) <= TIMELY_SECONDS * 1_000_000
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         if delta.time_to_compact(batch_id):
-            delta.compact(batch.sparkSession, caught, BURST_PAYMENT_SCHEMA, _summed_clicks)
-        columns = [x for x in BURST_PAYMENT_SCHEMA.fieldNames() if x != "burst_clicks"]
-        delta.write_batch(batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("burst_clicks")), caught, batch_id)
+            delta.compact_log(spark, _arrived(caught), ARRIVAL_SCHEMA)
+            delta.compact(spark, caught, BURST_PAYMENT_SCHEMA, _most_clicks)
+        taking_part = batch.where(F.col("counts") & F.col("user_id").isNotNull() & near)
+        delta.write_batch(taking_part.select(*ARRIVAL_SCHEMA.fieldNames()), _arrived(caught), batch_id)
+        found = _new_catches(spark, caught, batch_id, at_once=JOINED_AT_ONCE)
+        if found is not None:
+            delta.write_batch(found, caught, batch_id)
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
+    return delta.start(writer, spark, trigger, None)
+
+
+# So many stored messages are joined with every micro-batch.  When an old topic is replayed out of order, each
+# micro-batch lies near all messages before it; they then wait until they make up half of them.
+JOINED_AT_ONCE = 5_000_000
 
-    writer = pairs.writeStream.outputMode("append").foreachBatch(count).option("checkpointLocation", checkpoint)
-    return delta.start(writer, payments.sparkSession, trigger, partitions)
 
+def _arrived(caught: str) -> str:
+    return f"{caught}/arrived"
 
-def _summed_clicks(rows: DataFrame) -> DataFrame:
-    """One row per payment: its clicks found in all batches, and the latest of these."""
+
+def _new_catches(spark: SparkSession, caught: str, before: int | None = None, at_once: int | None = None) -> DataFrame | None:
+    """Payments with their clicks, as far as messages that arrived after the last catch (before batch ``before``) touch them.
+
+    None when there are no such messages, or when joining them can wait (see ``JOINED_AT_ONCE``).
+    """
+    rows = delta.read_rows(spark, _arrived(caught), ARRIVAL_SCHEMA)
+    waiting = rows.where(F.col(delta.BATCH_COLUMN) > delta.latest_batch(spark, caught, before))
+    sent = F.unix_micros(_TIME)
+    *ends, count = waiting.agg(F.min(sent), F.max(sent), F.count(F.lit(1))).first()
+    if not count:
+        return None
+    first, last = (F.timestamp_micros(F.lit(x)) for x in ends)
+    burst = F.expr(f"INTERVAL {BURST_SECONDS} SECONDS")
+    near = rows.where((F.col(_TIME) >= first - burst) & (F.col(_TIME) <= last + burst))
+    if at_once is not None and near.count() > max(at_once, 2 * count):
+        return None
+    # Besides the user, the sides meet on ten-second slots, which spreads a busy user.
+    slot = F.floor(sent / (BURST_SECONDS * 1_000_000))
+    made = near.where("is_click").select(F.col("user_id").alias("clicker"), F.col(_TIME).alias("click_time"), slot.alias("click_slot"),
+                                         F.struct(*MESSAGE_KEY).alias("click"))
+    paid = near.where(~F.col("is_click") & (F.col(_TIME) >= first)).withColumn("slot", F.explode(F.array(slot, slot - 1)))
+    pairs = paid.join(made, (F.col("user_id") == F.col("clicker")) & (F.col("slot") == F.col("click_slot"))
+                      & (F.col("click_time") > F.col(_TIME) - burst) & (F.col("click_time") <= F.col(_TIME)))
+    # A message that landed twice counts once.
     columns = [x for x in BURST_PAYMENT_SCHEMA.fieldNames() if x not in (*MESSAGE_KEY, "burst_clicks")]
-    return (rows.groupBy(*MESSAGE_KEY).agg(F.first(F.struct(*columns)).alias("payment"), F.sum("burst_clicks").alias("burst_clicks"),
-                                           F.max(delta.BATCH_COLUMN).alias(delta.BATCH_COLUMN))
-            .select(*MESSAGE_KEY, "payment.*", "burst_clicks", delta.BATCH_COLUMN))
+    return (pairs.groupBy(*MESSAGE_KEY, "click").agg(F.first(F.struct(*columns)).alias("payment"))
+            .groupBy(*MESSAGE_KEY).agg(F.first("payment").alias("payment"), F.count(F.lit(1)).alias("burst_clicks"))
+            .select(*MESSAGE_KEY, "payment.*", "burst_clicks"))
+
+
+def _most_clicks(rows: DataFrame) -> DataFrame:
+    """One row per payment: its latest catch counts the most clicks."""
+    return delta.latest_per_key(rows, MESSAGE_KEY, ["burst_clicks", delta.BATCH_COLUMN])
 
 
 def read_burst_payments(spark: SparkSession, caught: str, max_clicks: int = MAX_CLICKS) -> DataFrame:
     """Payments caught so far: those with more than ``max_clicks`` clicks of their user in the ten seconds up to them."""
-    rows = _summed_clicks(delta.read_rows(spark, caught, BURST_PAYMENT_SCHEMA))
-    return rows.where(F.col("burst_clicks") > max_clicks).select(*BURST_PAYMENT_SCHEMA.fieldNames())
+    rows = delta.read_rows(spark, caught, BURST_PAYMENT_SCHEMA)
+    waiting = _new_catches(spark, caught)
+    if waiting is not None:
+        rows = rows.unionByName(waiting.withColumn(delta.BATCH_COLUMN, F.lit(None).cast("long")))
+    return _most_clicks(rows).where(F.col("burst_clicks") > max_clicks).select(*BURST_PAYMENT_SCHEMA.fieldNames())
 
 
 def start_visit_parts(messages: DataFrame, parts: str, checkpoint: str, trigger: dict | None = None,

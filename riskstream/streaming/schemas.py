@@ -93,6 +93,9 @@ BURST_PAYMENT_SCHEMA = T.StructType([
     T.StructField("burst_clicks", T.LongType()),
 ])
 
+# A click or payment that can be part of a burst; clicks have no transaction, product or amount.
+ARRIVAL_SCHEMA = T.StructType([x for x in BURST_PAYMENT_SCHEMA if x.name != "burst_clicks"] + [T.StructField("is_click", T.BooleanType())])
+
 # What a user did within half an hour, as far as one micro-batch tells.
 VISIT_PART_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),

@@ -79,6 +79,15 @@ def read_deltas(spark: SparkSession, table: str, schema: T.StructType, after: in
     return _newest_attempts(rows.drop(*GROUPS))
 
 
+def latest_batch(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """The newest batch (before batch ``before``) that has written to the table completely, or -1."""
+    for folder in _batches(spark, delta_path(table)):
+        batch_id = int(folder.rpartition("=")[2])
+        if (before is None or batch_id < before) and any("_SUCCESS" in child_names(spark, f"{folder}/{x}") for x in child_names(spark, folder)):
+            return batch_id
+    return -1
+
+
 COMPACTION_SCHEMA = "upto long, folder string"
 
 

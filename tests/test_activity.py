@@ -43,6 +43,34 @@ def messages():
     return landed(clicks + burst), landed(payments + paid)
 
 
+def test_catches_do_not_depend_on_the_order_of_old_messages(spark, scratch, monkeypatch):
+    clicks, payments = messages()
+    found = []
+    for at_once in (1_000_000, 0):                        # with every micro-batch, and when enough are waiting
+        monkeypatch.setattr(activity, "JOINED_AT_ONCE", at_once)
+        folder = f"{scratch}/{at_once}"
+        for name, rows in (("click_messages", clicks), ("payment_messages", payments)):
+            for part in (4, 2, 0, 3, 1):                  # the latest messages land first
+                some = rows[len(rows) * part // 5:len(rows) * (part + 1) // 5]
+                spark.createDataFrame(some, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        activity.start_burst_payments(stream_table(spark, folder, "payment_messages", 1), stream_table(spark, folder, "click_messages", 1),
+                                      f"{folder}/caught", f"{folder}/checkpoint").awaitTermination()
+        found.append({r.transaction_id: r.burst_clicks for r in activity.read_burst_payments(spark, f"{folder}/caught", 0).collect()})
+    sent = {}
+    for _, _, _, text in dict.fromkeys(clicks):
+        body = json.loads(text)
+        if body["action"] and body["user_id"]:
+            sent.setdefault(body["user_id"], []).append(dt.datetime.fromisoformat(body["timestamp"]).timestamp())
+    expected = {}
+    for _, _, _, text in dict.fromkeys(payments):
+        body = json.loads(text)
+        at = body["timestamp"] / 1000
+        if n := sum(at - 10 < x <= at for x in sent.get(body["user_id"], [])):
+            expected[body["transaction_id"]] = n
+    expected.pop("late")
+    assert found == [expected, expected]
+
+
 def test_catches_and_visits_do_not_depend_on_batches(spark, scratch):
     clicks, payments = messages()
     found = []
